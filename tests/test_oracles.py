@@ -11,7 +11,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
 from tracewright import jobs
-from tracewright.plans import capacity, classes, correlations, placement, rankings
+from tracewright.plans import capacity, classes, constraints, correlations, lifecycle, machines, placement, rankings, usage
 
 CASES = {
     "cpu_capacity_distribution": capacity.CPU_CAPACITY_DISTRIBUTION_SQL,
@@ -41,6 +41,30 @@ CASES = {
     "top_cpu_tasks": rankings.TOP_CPU_TASKS_SQL,
     "top_memory_tasks": rankings.TOP_MEMORY_TASKS_SQL,
     "top_consumer_overlap": rankings.TOP_CONSUMER_OVERLAP_SQL,
+    "usage_request_ratio_by_class": correlations.USAGE_REQUEST_RATIO_BY_CLASS_SQL,
+    "task_lifecycle": lifecycle.TASK_LIFECYCLE_SQL,
+    "job_outcomes": lifecycle.JOB_OUTCOMES_SQL,
+    "scheduling_delay_by_class": lifecycle.SCHEDULING_DELAY_BY_CLASS_SQL,
+    "job_duration_histogram": lifecycle.JOB_DURATION_HISTOGRAM_SQL,
+    "logical_job_reruns": lifecycle.LOGICAL_JOB_RERUNS_SQL,
+    "machine_state_current": machines.MACHINE_STATE_CURRENT_SQL,
+    "machine_state_history": machines.MACHINE_STATE_HISTORY_SQL,
+    "cluster_capacity_hourly": machines.CLUSTER_CAPACITY_HOURLY_SQL,
+    "capacity_downtime_fraction": machines.CAPACITY_DOWNTIME_FRACTION_SQL,
+    "capacity_rollup_by_platform": machines.CAPACITY_ROLLUP_BY_PLATFORM_SQL,
+    "machine_usage_hourly": usage.MACHINE_USAGE_HOURLY_SQL,
+    "anomalous_machine_hours": usage.ANOMALOUS_MACHINE_HOURS_SQL,
+    "user_cpu_seconds": usage.USER_CPU_SECONDS_SQL,
+    "top_users_by_cpu": usage.TOP_USERS_BY_CPU_SQL,
+    "job_cpu_seconds": usage.JOB_CPU_SECONDS_SQL,
+    "cpi_by_platform": usage.CPI_BY_PLATFORM_SQL,
+    "memory_over_request": usage.MEMORY_OVER_REQUEST_SQL,
+    "invalid_usage_intervals": usage.INVALID_USAGE_INTERVALS_SQL,
+    "task_usage_gaps": usage.TASK_USAGE_GAPS_SQL,
+    "task_run_segments": usage.TASK_RUN_SEGMENTS_SQL,
+    "machine_attribute_snapshot": constraints.MACHINE_ATTRIBUTE_SNAPSHOT_SQL,
+    "constraint_counts_by_operator": constraints.CONSTRAINT_COUNTS_BY_OPERATOR_SQL,
+    "constraint_eligible_machines": constraints.CONSTRAINT_ELIGIBLE_MACHINES_SQL,
 }
 
 

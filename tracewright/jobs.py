@@ -12,7 +12,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewright.plans import capacity, classes, correlations, placement, rankings
+from tracewright.plans import (
+    capacity,
+    classes,
+    constraints,
+    correlations,
+    lifecycle,
+    machines,
+    placement,
+    rankings,
+    usage,
+)
 from tracewright.sources.tables import read_table
 
 
@@ -178,3 +188,135 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_memory_tasks": top_memory_tasks,
     "top_consumer_overlap": top_consumer_overlap,
 }
+
+
+# Lifecycles.
+def task_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.task_lifecycle(_t(spark, root, "task_events"))
+
+
+def job_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.job_outcomes(_t(spark, root, "job_events"), _t(spark, root, "task_events"))
+
+
+def scheduling_delay_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.scheduling_delay_by_class(_t(spark, root, "task_events"))
+
+
+def job_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.job_duration_histogram(_t(spark, root, "job_events"), _t(spark, root, "task_events"))
+
+
+def logical_job_reruns(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.logical_job_reruns(_t(spark, root, "job_events"))
+
+
+# Machine state.
+def machine_state_current(spark: SparkSession, root: str) -> DataFrame:
+    return machines.machine_state_current(_t(spark, root, "machine_events"))
+
+
+def machine_state_history(spark: SparkSession, root: str) -> DataFrame:
+    return machines.machine_state_history(_t(spark, root, "machine_events"))
+
+
+def cluster_capacity_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return machines.cluster_capacity_hourly(_t(spark, root, "machine_events"))
+
+
+def capacity_downtime_fraction(spark: SparkSession, root: str) -> DataFrame:
+    return machines.capacity_downtime_fraction(_t(spark, root, "machine_events"))
+
+
+def capacity_rollup_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    return machines.capacity_rollup_by_platform(_t(spark, root, "machine_events"))
+
+
+def machine_overcommit(spark: SparkSession, root: str) -> DataFrame:
+    return machines.machine_overcommit(_t(spark, root, "task_events"), _t(spark, root, "machine_events"))
+
+
+# Usage.
+def machine_usage_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return usage.machine_usage_hourly(_t(spark, root, "task_usage"))
+
+
+def anomalous_machine_hours(spark: SparkSession, root: str) -> DataFrame:
+    return usage.anomalous_machine_hours(_t(spark, root, "task_usage"))
+
+
+def user_cpu_seconds(spark: SparkSession, root: str) -> DataFrame:
+    return usage.user_cpu_seconds(_t(spark, root, "task_events"), _t(spark, root, "task_usage"))
+
+
+def top_users_by_cpu(spark: SparkSession, root: str) -> DataFrame:
+    return usage.top_users_by_cpu(_t(spark, root, "task_events"), _t(spark, root, "task_usage"))
+
+
+def job_cpu_seconds(spark: SparkSession, root: str) -> DataFrame:
+    return usage.job_cpu_seconds(_t(spark, root, "task_usage"))
+
+
+def cpi_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    return usage.cpi_by_platform(_t(spark, root, "task_usage"), _t(spark, root, "machine_events"))
+
+
+def memory_over_request(spark: SparkSession, root: str) -> DataFrame:
+    return usage.memory_over_request(_t(spark, root, "task_events"), _t(spark, root, "task_usage"))
+
+
+def invalid_usage_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return usage.invalid_usage_intervals(_t(spark, root, "task_usage"))
+
+
+def task_usage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return usage.task_usage_gaps(_t(spark, root, "task_usage"))
+
+
+def task_run_segments(spark: SparkSession, root: str) -> DataFrame:
+    return usage.task_run_segments(_t(spark, root, "task_usage"))
+
+
+# Attributes and constraints.
+def machine_attribute_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return constraints.machine_attribute_snapshot(_t(spark, root, "machine_attributes"))
+
+
+def constraint_counts_by_operator(spark: SparkSession, root: str) -> DataFrame:
+    return constraints.constraint_counts_by_operator(_t(spark, root, "task_constraints"))
+
+
+def constraint_eligible_machines(spark: SparkSession, root: str) -> DataFrame:
+    return constraints.constraint_eligible_machines(
+        _t(spark, root, "task_constraints"), _t(spark, root, "machine_attributes"), _t(spark, root, "machine_events")
+    )
+
+
+JOBS.update(
+    {
+        "task_lifecycle": task_lifecycle,
+        "job_outcomes": job_outcomes,
+        "scheduling_delay_by_class": scheduling_delay_by_class,
+        "job_duration_histogram": job_duration_histogram,
+        "logical_job_reruns": logical_job_reruns,
+        "machine_state_current": machine_state_current,
+        "machine_state_history": machine_state_history,
+        "cluster_capacity_hourly": cluster_capacity_hourly,
+        "capacity_downtime_fraction": capacity_downtime_fraction,
+        "capacity_rollup_by_platform": capacity_rollup_by_platform,
+        "machine_overcommit": machine_overcommit,
+        "machine_usage_hourly": machine_usage_hourly,
+        "anomalous_machine_hours": anomalous_machine_hours,
+        "user_cpu_seconds": user_cpu_seconds,
+        "top_users_by_cpu": top_users_by_cpu,
+        "job_cpu_seconds": job_cpu_seconds,
+        "cpi_by_platform": cpi_by_platform,
+        "memory_over_request": memory_over_request,
+        "invalid_usage_intervals": invalid_usage_intervals,
+        "task_usage_gaps": task_usage_gaps,
+        "task_run_segments": task_run_segments,
+        "machine_attribute_snapshot": machine_attribute_snapshot,
+        "constraint_counts_by_operator": constraint_counts_by_operator,
+        "constraint_eligible_machines": constraint_eligible_machines,
+    }
+)

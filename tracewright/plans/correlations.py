@@ -145,3 +145,17 @@ def usage_request_ratio_by_class(task_events: DataFrame, task_usage: DataFrame)
         F.avg("ratio").alias("mean_ratio"),
         F.avg((F.col("ratio") > 1).cast("double")).alias("share_over_request"),
     )
+
+
+USAGE_REQUEST_RATIO_BY_CLASS_SQL = f"""
+WITH c AS (SELECT job_id, task_index,
+                  arg_min_null(scheduling_class, (time, event_type, scheduling_class IS NOT NULL,
+                                                  coalesce(scheduling_class, 0))) AS first_class,
+                  avg(cpu_request) AS mean_cpu_request
+           FROM task_events GROUP BY job_id, task_index),
+u AS (SELECT job_id, task_index, avg(cpu_rate) AS mean_cpu_rate FROM task_usage GROUP BY job_id, task_index),
+r AS (SELECT first_class, mean_cpu_rate / mean_cpu_request AS ratio FROM c JOIN u USING (job_id, task_index)
+      WHERE mean_cpu_rate IS NOT NULL AND mean_cpu_request IS NOT NULL AND mean_cpu_request > 0)
+SELECT first_class, count(*) AS n_tasks, avg(ratio) AS mean_ratio, avg(CASE WHEN ratio > 1 THEN 1.0 ELSE 0.0 END) AS share_over_request
+FROM r GROUP BY first_class
+"""
