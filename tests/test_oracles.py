@@ -11,6 +11,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
 from tracewright import jobs
+from tracewright.sources import lines
 from tracewright.plans import capacity, classes, constraints, correlations, lifecycle, machines, placement, rankings, usage
 
 CASES = {
@@ -65,6 +66,13 @@ CASES = {
     "machine_attribute_snapshot": constraints.MACHINE_ATTRIBUTE_SNAPSHOT_SQL,
     "constraint_counts_by_operator": constraints.CONSTRAINT_COUNTS_BY_OPERATOR_SQL,
     "constraint_eligible_machines": constraints.CONSTRAINT_ELIGIBLE_MACHINES_SQL,
+    "parse_machine_event_lines": lines.PARSE_MACHINE_EVENT_LINES_SQL,
+    "parse_task_event_lines": lines.PARSE_TASK_EVENT_LINES_SQL,
+    "parse_job_event_lines": lines.PARSE_JOB_EVENT_LINES_SQL,
+    "parse_task_usage_lines": lines.PARSE_TASK_USAGE_LINES_SQL,
+    "quarantine_trace_lines": lines.QUARANTINE_TRACE_LINES_SQL,
+    "audit_required_fields": lines.AUDIT_REQUIRED_FIELDS_SQL,
+    "merge_landed_task_events": lines.MERGE_LANDED_TASK_EVENTS_SQL,
 }
 
 

@@ -16,6 +16,7 @@ from tracewright.plans import (
     capacity,
     classes,
     constraints,
+    ingest,
     correlations,
     lifecycle,
     machines,
@@ -320,3 +321,45 @@ JOBS.update(
         "constraint_eligible_machines": constraint_eligible_machines,
     }
 )
+
+
+# Landed lines.
+def parse_machine_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.parse_machine_event_lines(_t(spark, root, "trace_lines"))
+
+
+def parse_task_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.parse_task_event_lines(_t(spark, root, "trace_lines"))
+
+
+def parse_job_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.parse_job_event_lines(_t(spark, root, "trace_lines"))
+
+
+def parse_task_usage_lines(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.parse_task_usage_lines(_t(spark, root, "trace_lines"))
+
+
+def quarantine_trace_lines(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.quarantine_trace_lines(_t(spark, root, "trace_lines"))
+
+
+def audit_required_fields(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.audit_required_fields(_t(spark, root, "trace_lines"))
+
+
+def merge_landed_task_events(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.merge_landed_task_events(_t(spark, root, "task_events"), _t(spark, root, "trace_lines"))
+
+
+JOBS.update(
+    {
+        "parse_machine_event_lines": parse_machine_event_lines,
+        "parse_task_event_lines": parse_task_event_lines,
+        "parse_job_event_lines": parse_job_event_lines,
+        "parse_task_usage_lines": parse_task_usage_lines,
+        "quarantine_trace_lines": quarantine_trace_lines,
+        "audit_required_fields": audit_required_fields,
+        "merge_landed_task_events": merge_landed_task_events,
+    }
+)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracewright.schemas import SCHEMAS
+from tracewright.sources.paths import exists
+from tracewright.sources.shards import read_shards
 
 
 def table_path(root: str, name: str) -> str:
@@ -12,13 +14,18 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` and keep the catalog columns in catalog order.
+    """Read a trace table by exact name and keep the catalog columns in catalog order.
 
-    Only the columns a plan uses are read: Catalyst prunes the projection and
-    pushes filters into the Parquet scan.
+    ``<root>/<name>.parquet`` is read when it exists; otherwise the table's
+    headerless CSV shards under ``<root>/<name>/``. From Parquet only the
+    columns a plan uses are read: Catalyst prunes the projection and pushes
+    filters into the scan.
     """
     schema = SCHEMAS.get(name)
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if schema is not None and name != "trace_lines" and not exists(spark, path):
+        return read_shards(spark, root, name)
+    df = spark.read.parquet(path)
     if schema is None:
         return df
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
