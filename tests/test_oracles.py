@@ -12,6 +12,7 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_rows
 from tracewright import jobs
 from tracewright.sources import lines
+from tracewright.streaming import windows
 from tracewright.plans import capacity, classes, constraints, correlations, lifecycle, machines, placement, rankings, usage
 
 CASES = {
@@ -73,6 +74,10 @@ CASES = {
     "quarantine_trace_lines": lines.QUARANTINE_TRACE_LINES_SQL,
     "audit_required_fields": lines.AUDIT_REQUIRED_FIELDS_SQL,
     "merge_landed_task_events": lines.MERGE_LANDED_TASK_EVENTS_SQL,
+    "stream_machine_cpu_windows": windows.STREAM_MACHINE_CPU_WINDOWS_SQL,
+    "stream_eviction_counts": windows.STREAM_EVICTION_COUNTS_SQL,
+    "stream_job_state": windows.STREAM_JOB_STATE_SQL,
+    "stream_ingest_trace_lines": lines.LINE_TALLIES_SQL,
 }
 
 

@@ -8,6 +8,7 @@ the command line in ``tracewright.cli``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,10 @@ from tracewright.plans import (
     rankings,
     usage,
 )
-from tracewright.sources.tables import read_table
+from tracewright.sources.paths import is_dir
+from tracewright.sources.tables import read_table, table_path, work_dir
+from tracewright.streaming import ingest as stream_ingest
+from tracewright.streaming import windows
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -363,3 +367,47 @@ JOBS.update(
         "merge_landed_task_events": merge_landed_task_events,
     }
 )
+
+
+# Streams: each run ingests everything available under the root into a fresh
+# sink and checkpoint below the session's shared work folder, then reads back.
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = f"{work_dir(spark)}/streams/{name}-{uuid.uuid4().hex}"
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _stream_source(spark: SparkSession, root: str, name: str) -> str:
+    path = table_path(root, name)
+    if is_dir(spark, path):
+        return path
+    return f"{root.rstrip('/')}/{name}.[p]arquet"
+
+
+def stream_machine_cpu_windows(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_machine_cpu_windows")
+    return windows.run_stream(spark, "stream_machine_cpu_windows", _stream_source(spark, root, "task_usage"), out, ckpt)
+
+
+def stream_eviction_counts(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_eviction_counts")
+    return windows.run_stream(spark, "stream_eviction_counts", _stream_source(spark, root, "task_events"), out, ckpt)
+
+
+def stream_job_state(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_job_state")
+    return windows.run_stream(spark, "stream_job_state", _stream_source(spark, root, "job_events"), out, ckpt)
+
+
+def stream_ingest_trace_lines(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_ingest_trace_lines")
+    return stream_ingest.run_ingest(spark, _stream_source(spark, root, "trace_lines"), out, ckpt)
+
+
+JOBS.update(
+    {
+        "stream_machine_cpu_windows": stream_machine_cpu_windows,
+        "stream_eviction_counts": stream_eviction_counts,
+        "stream_job_state": stream_job_state,
+        "stream_ingest_trace_lines": stream_ingest_trace_lines,
+    }
+)

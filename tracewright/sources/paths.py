@@ -24,3 +24,8 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     if statuses is None:
         return []
     return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
