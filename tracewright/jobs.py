@@ -14,14 +14,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tracewright.plans import (
+    approx,
     capacity,
     classes,
     constraints,
     ingest,
     correlations,
+    learning,
     lifecycle,
     machines,
     placement,
+    programs,
     rankings,
     usage,
 )
@@ -411,3 +414,45 @@ JOBS.update(
         "stream_ingest_trace_lines": stream_ingest_trace_lines,
     }
 )
+
+
+# Estimates, samples, graphs and models.
+def approx_cpu_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_cpu_rate_quantiles(_t(spark, root, "task_usage"))
+
+
+def approx_distinct_tasks_daily(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_tasks_daily(_t(spark, root, "task_usage"))
+
+
+def approx_heavy_jobs(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_jobs(_t(spark, root, "task_usage"))
+
+
+def user_program_components(spark: SparkSession, root: str) -> DataFrame:
+    return programs.user_program_components(_t(spark, root, "job_events"))
+
+
+def predict_eviction(spark: SparkSession, root: str) -> DataFrame:
+    return learning.predict_eviction(_t(spark, root, "task_events"))
+
+
+def predict_task_cpu(spark: SparkSession, root: str) -> DataFrame:
+    return learning.predict_task_cpu(_t(spark, root, "task_events"), _t(spark, root, "task_usage"))
+
+
+def usage_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learning.usage_profile_clusters(_t(spark, root, "task_usage"))
+
+
+JOBS.update(
+    {
+        "approx_cpu_rate_quantiles": approx_cpu_rate_quantiles,
+        "approx_distinct_tasks_daily": approx_distinct_tasks_daily,
+        "approx_heavy_jobs": approx_heavy_jobs,
+        "user_program_components": user_program_components,
+        "predict_eviction": predict_eviction,
+        "predict_task_cpu": predict_task_cpu,
+        "usage_profile_clusters": usage_profile_clusters,
+    }
+)

@@ -324,3 +324,22 @@ def machine_overcommit(task_events: DataFrame, machine_events: DataFrame) -> Dat
         "capacity_cpus",
         (F.col("peak_requested_cpus") > F.col("capacity_cpus")).alias("overcommitted"),
     )
+
+
+MACHINE_OVERCOMMIT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM task_events),
+e AS (SELECT *, min(CASE WHEN event_type BETWEEN 2 AND 6 THEN time END) OVER (
+                  PARTITION BY job_id, task_index ORDER BY time, event_type
+                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS end_time
+      FROM d),
+p AS (SELECT machine_id, time AS s, end_time AS e, coalesce(cpu_request, 0) AS r
+      FROM e WHERE event_type = 1 AND machine_id IS NOT NULL),
+inst AS (SELECT DISTINCT machine_id, s AS t FROM p),
+lvl AS (SELECT i.machine_id, i.t, coalesce(sum(p.r), 0) AS level
+        FROM inst i LEFT JOIN p ON p.machine_id = i.machine_id AND p.s <= i.t AND (p.e IS NULL OR p.e > i.t)
+        GROUP BY i.machine_id, i.t),
+peak AS (SELECT machine_id, max(level)::DOUBLE AS peak_requested_cpus FROM lvl GROUP BY machine_id),
+cap AS (SELECT machine_id, cpus AS capacity_cpus FROM ({MACHINE_STATE_CURRENT_SQL}))
+SELECT machine_id, peak_requested_cpus, capacity_cpus, peak_requested_cpus > capacity_cpus AS overcommitted
+FROM peak LEFT JOIN cap USING (machine_id)
+"""
