@@ -9,7 +9,7 @@ order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.functions.columns import first_by, last_by, nulls_first_key
@@ -17,41 +17,46 @@ from tracewright.schemas import END_OF_TRACE, EVICT, SCHEDULE, SUBMIT, TASK_KEY,
 
 
 
-def first_class_expr() -> Column:
-    """Scheduling class of the task's row lowest by (time, event_type, class), NULL class first."""
-    return first_by(F.col("scheduling_class"), F.col("time"), F.col("event_type"), *nulls_first_key("scheduling_class"))
-
-
-def first_priority_expr() -> Column:
-    """Priority of the task's row lowest by (time, event_type, priority)."""
-    return first_by(F.col("priority"), F.col("time"), F.col("event_type"), *nulls_first_key("priority"))
-
-
 def task_summary(task_events: DataFrame) -> DataFrame:
     """One row per task with every per-task fact the analyses need.
 
-    Columns a caller does not select are pruned by Catalyst, so each analysis
-    pays only for the aggregates it uses.
+    Two aggregates, no distinct-aggregate expansion: the first collapses each
+    task's rows per instant (time, event_type), which folds repeated rows
+    map-side and turns "distinct times of a type" into plain counts; the second
+    combines the instants of each task. Sums and counts travel instead of means,
+    so repeated rows still weigh in the means. Columns a caller does not select
+    are pruned by Catalyst from both aggregates.
     """
-    _et, _time = F.col("event_type"), F.col("time")
-    evict_time = F.when(_et == EVICT, _time)
-    schedule_time = F.when(_et == SCHEDULE, _time)
-    return task_events.groupBy(*TASK_KEY).agg(
-        F.count(F.lit(1)).alias("n_events"),
-        first_class_expr().alias("first_class"),
-        first_priority_expr().alias("priority"),
-        F.max(_et == EVICT).alias("evicted"),
-        F.count_distinct(evict_time).alias("n_evict_events"),
-        F.count_distinct(schedule_time).alias("n_schedules"),
-        F.min(F.when((_et == SUBMIT) & (_time < F.lit(END_OF_TRACE)), _time)).alias("submit_time"),
-        F.min(schedule_time).alias("first_schedule_time"),
-        F.max(F.when(_et.isin(*TERMINAL_EVENTS), _time)).alias("last_end_time"),
-        last_by(_et, _time, _et).alias("final_event_type"),
-        F.avg("cpu_request").alias("mean_cpu_request"),
-        F.avg("memory_request").alias("mean_memory_request"),
-        F.avg("disk_space_request").alias("mean_disk_space_request"),
-        F.max("memory_request").alias("max_memory_request"),
-        F.min("user").alias("user"),
+    per_instant = task_events.groupBy(*TASK_KEY, "time", "event_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        first_by(F.col("scheduling_class"), *nulls_first_key("scheduling_class")).alias("cls"),
+        first_by(F.col("priority"), *nulls_first_key("priority")).alias("pri"),
+        F.sum("cpu_request").alias("s_cpu"),
+        F.count("cpu_request").alias("n_cpu"),
+        F.sum("memory_request").alias("s_mem"),
+        F.count("memory_request").alias("n_mem"),
+        F.sum("disk_space_request").alias("s_disk"),
+        F.count("disk_space_request").alias("n_disk"),
+        F.max("memory_request").alias("max_mem"),
+        F.min("user").alias("min_user"),
+    )
+    et, time = F.col("event_type"), F.col("time")
+    return per_instant.groupBy(*TASK_KEY).agg(
+        F.sum("n").cast("bigint").alias("n_events"),
+        first_by(F.col("cls"), time, et, *nulls_first_key("cls")).alias("first_class"),
+        first_by(F.col("pri"), time, et, *nulls_first_key("pri")).alias("priority"),
+        F.max(et == EVICT).alias("evicted"),
+        F.count_if(et == EVICT).alias("n_evict_events"),
+        F.count_if(et == SCHEDULE).alias("n_schedules"),
+        F.min(F.when((et == SUBMIT) & (time < F.lit(END_OF_TRACE)), time)).alias("submit_time"),
+        F.min(F.when(et == SCHEDULE, time)).alias("first_schedule_time"),
+        F.max(F.when(et.isin(*TERMINAL_EVENTS), time)).alias("last_end_time"),
+        last_by(et, time, et).alias("final_event_type"),
+        F.try_divide(F.sum("s_cpu"), F.sum("n_cpu")).alias("mean_cpu_request"),
+        F.try_divide(F.sum("s_mem"), F.sum("n_mem")).alias("mean_memory_request"),
+        F.try_divide(F.sum("s_disk"), F.sum("n_disk")).alias("mean_disk_space_request"),
+        F.max("max_mem").alias("max_memory_request"),
+        F.min("min_user").alias("user"),
     )
 
 

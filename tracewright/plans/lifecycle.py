@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.functions.columns import last_by
+from tracewright.operators.quantiles import lower_median_by
 from tracewright.operators.tasks import task_summary
 from tracewright.schemas import MICROS_PER_SECOND, SUBMIT, TASK_KEY, TERMINAL_EVENTS
 
@@ -101,7 +102,7 @@ def scheduling_delay_by_class(task_events: DataFrame) -> DataFrame:
     """How long tasks wait for their first placement, by first scheduling class.
 
     The median is the lower median (position ceil(n/2) in ascending order),
-    computed exactly with ``percentile_disc``.
+    computed exactly by ranking only a sketch-bracketed sliver of each class.
     """
     t = task_summary(task_events)
     wait = F.when(
@@ -111,12 +112,19 @@ def scheduling_delay_by_class(task_events: DataFrame) -> DataFrame:
         F.col("first_schedule_time") - F.col("submit_time"),
     )
     waits = t.select("first_class", wait.alias("wait")).where(F.col("wait").isNotNull())
-    return waits.groupBy("first_class").agg(
+    summary = waits.groupBy("first_class").agg(
         F.count(F.lit(1)).alias("n_tasks"),
         F.avg(F.col("wait") / F.lit(float(MICROS_PER_SECOND))).alias("mean_wait_seconds"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY wait)").cast("bigint").alias("median_wait_micros"),
         F.max("wait").alias("max_wait_micros"),
     )
+    median = lower_median_by(waits, "first_class", "wait")
+    return summary.join(median, summary["first_class"].eqNullSafe(median["first_class"]), "left").select(
+        summary["first_class"],
+        "n_tasks",
+        "mean_wait_seconds",
+        median["median"].cast("bigint").alias("median_wait_micros"),
+        "max_wait_micros",
+    )
 
 
 SCHEDULING_DELAY_BY_CLASS_SQL = """

@@ -301,22 +301,47 @@ def placements(task_events: DataFrame) -> DataFrame:
     )
 
 
+def running_peak(deltas: DataFrame, key: str, time_col: str, value: str, bucket_width: int) -> DataFrame:
+    """Per key, the largest running total of ``value`` over ``time_col`` order.
+
+    Deltas are netted per instant and cut into time buckets. Within a
+    (key, bucket) a window gives the local running totals and their maximum;
+    across the buckets of a key (a handful, bounded by the trace length) a
+    second window gives each bucket's starting level. The peak is the largest
+    starting level plus local maximum. A key with most of the rows is thereby
+    spread over many buckets instead of one window partition.
+    """
+    bucket = F.floor(F.col(time_col) / F.lit(bucket_width)).cast("bigint")
+    per_instant = deltas.groupBy(key, bucket.alias("_b"), F.col(time_col).alias("_t")).agg(F.sum(value).alias("_d"))
+    local = Window.partitionBy(key, "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bucket = (
+        per_instant.select(key, "_b", F.sum("_d").over(local).alias("_run"), "_d")
+        .groupBy(key, "_b")
+        .agg(F.max("_run").alias("_peak"), F.sum("_d").alias("_total"))
+    )
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("_total").over(before), F.lit(0).cast(per_bucket.schema["_total"].dataType))
+    return per_bucket.select(key, (start + F.col("_peak")).alias("_level")).groupBy(key).agg(
+        F.max("_level").alias("peak")
+    )
+
+
 def machine_overcommit(task_events: DataFrame, machine_events: DataFrame) -> DataFrame:
     """Per machine: the peak CPU requested by placements in force at one instant, against capacity.
 
     A sweep over each machine's placement starts and ends: requests are added
     at a start and removed at an end, netted per instant (so an end and a start
     at the same instant never overlap), and the running total's maximum is the
-    peak. Totals are exact decimals.
+    peak. Totals are exact decimals; the sweep is split by hour so that a busy
+    machine is not one window partition.
     """
     p = placements(task_events)
     req = F.col("request").cast(EXACT)
     starts = p.select("machine_id", F.col("start_time").alias("t"), req.alias("d"))
     ends = p.where(F.col("end_time").isNotNull()).select("machine_id", F.col("end_time").alias("t"), (-req).alias("d"))
-    per_instant = starts.unionByName(ends).groupBy("machine_id", "t").agg(F.sum("d").alias("d"))
-    w = Window.partitionBy("machine_id").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_instant.select("machine_id", F.sum("d").over(w).alias("level"))
-    peaks = running.groupBy("machine_id").agg(F.max("level").cast("double").alias("peak_requested_cpus"))
+    peaks = running_peak(starts.unionByName(ends), "machine_id", "t", "d", MICROS_PER_HOUR).select(
+        "machine_id", F.col("peak").cast("double").alias("peak_requested_cpus")
+    )
     capacity = machine_state_current(machine_events).select("machine_id", F.col("cpus").alias("capacity_cpus"))
     return peaks.join(capacity, "machine_id", "left").select(
         "machine_id",
