@@ -92,13 +92,19 @@ def _reason(source: str) -> Column:
 
 
 def classified_lines(trace_lines: DataFrame) -> DataFrame:
-    """Distinct lines with their trimmed fields and the first reason each fails, NULL when well-formed."""
-    lines = distinct_lines(trace_lines).withColumn("fields", split_trimmed(F.col("line")))
-    reason = F.lit(None).cast("string")
-    for source in reversed(LINE_SOURCES):
-        reason = F.when(F.col("source") == source, _reason(source)).otherwise(reason)
-    unknown = ~F.col("source").isin(*LINE_SOURCES)
-    return lines.withColumn("reason", F.when(unknown, F.lit("source")).otherwise(reason))
+    """Distinct lines with their trimmed fields and the first reason each fails, NULL when well-formed.
+
+    Each source is classified by its own branch over its own rows, so every
+    branch carries only that source's rules; the branches are unioned.
+    """
+    branches = []
+    for source in LINE_SOURCES:
+        lines = distinct_lines(trace_lines.where(F.col("source") == source))
+        with_fields = lines.withColumn("fields", split_trimmed(F.col("line")))
+        branches.append(with_fields.withColumn("reason", _reason(source)))
+    other = distinct_lines(trace_lines.where(~F.col("source").isin(*LINE_SOURCES)))
+    branches.append(other.withColumn("fields", split_trimmed(F.col("line"))).withColumn("reason", F.lit("source")))
+    return reduce(DataFrame.unionByName, branches)
 
 
 def parse_lines(trace_lines: DataFrame, source: str) -> DataFrame:
