@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.functions.columns import parse_boolean, parse_double, parse_long
@@ -52,6 +52,11 @@ def split_positional(line: Column) -> Column:
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, ",", -1))
 
 
+def read_text_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files (a path or glob; gzip by suffix) as lines split positionally into ``fields``."""
+    return spark.read.text(path).select(F.col("value").alias("line"), split_positional(F.col("value")).alias("fields"))
+
+
 def _typed(text: Column, kind: str) -> Column:
     if kind == "int":
         return parse_long(text)

@@ -43,6 +43,16 @@ def _text_schema(name: str) -> StructType:
     )
 
 
+def read_csv(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
+    """Read headerless CSV files (a path, glob or list; plain or gzip by suffix) as trace table ``name``."""
+    raw = spark.read.schema(_text_schema(name)).option("header", "false").option("mode", "PERMISSIVE").csv(path)
+    cols = []
+    for f in schema(name).fields:
+        c = F.col(f.name)
+        cols.append((parse_boolean(c) if f.dataType.typeName() == "boolean" else c).alias(f.name))
+    return raw.select(*cols)
+
+
 def read_shards(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a trace table by exact name from ``<root>/<name>/`` shards, typed by the catalog.
 
@@ -50,13 +60,7 @@ def read_shards(spark: SparkSession, root: str, name: str) -> DataFrame:
     false; an empty field is NULL. Gzip shards are not splittable, so each is
     one task; plain shards split by ``spark.sql.files.maxPartitionBytes``.
     """
-    files = shard_files(spark, root, name)
-    raw = spark.read.schema(_text_schema(name)).option("header", "false").option("mode", "PERMISSIVE").csv(files)
-    cols = []
-    for f in schema(name).fields:
-        c = F.col(f.name)
-        cols.append((parse_boolean(c) if f.dataType.typeName() == "boolean" else c).alias(f.name))
-    return raw.select(*cols)
+    return read_csv(spark, shard_files(spark, root, name), name)
 
 
 def write_shards(df: DataFrame, root: str, name: str, n_shards: int, compression: str | None = None) -> str:
