@@ -55,6 +55,8 @@ CASES = {
     "capacity_downtime_fraction": machines.CAPACITY_DOWNTIME_FRACTION_SQL,
     "capacity_rollup_by_platform": machines.CAPACITY_ROLLUP_BY_PLATFORM_SQL,
     "machine_overcommit": machines.MACHINE_OVERCOMMIT_SQL,
+    "machine_downtime_intervals": machines.MACHINE_DOWNTIME_INTERVALS_SQL,
+    "eviction_reschedule_delay": lifecycle.EVICTION_RESCHEDULE_DELAY_SQL,
     "machine_usage_hourly": usage.MACHINE_USAGE_HOURLY_SQL,
     "anomalous_machine_hours": usage.ANOMALOUS_MACHINE_HOURS_SQL,
     "user_cpu_seconds": usage.USER_CPU_SECONDS_SQL,

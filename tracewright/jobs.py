@@ -456,3 +456,20 @@ JOBS.update(
         "usage_profile_clusters": usage_profile_clusters,
     }
 )
+
+
+# Added analyses of availability and rescheduling.
+def machine_downtime_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return machines.machine_downtime_intervals(_t(spark, root, "machine_events"))
+
+
+def eviction_reschedule_delay(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.eviction_reschedule_delay(_t(spark, root, "task_events"))
+
+
+JOBS.update(
+    {
+        "machine_downtime_intervals": machine_downtime_intervals,
+        "eviction_reschedule_delay": eviction_reschedule_delay,
+    }
+)

@@ -9,7 +9,7 @@ order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.functions.columns import first_by, last_by, nulls_first_key
@@ -17,6 +17,11 @@ from tracewright.schemas import END_OF_TRACE, EVICT, SCHEDULE, SUBMIT, TASK_KEY,
 
 
 
+def _least_nulls_first(c: str) -> Column:
+    """The least value of a group with NULL below every value, from plain (hash-aggregatable) aggregates."""
+    return F.when(F.count_if(F.col(c).isNull()) == 0, F.min(c))
+
+
 def task_summary(task_events: DataFrame) -> DataFrame:
     """One row per task with every per-task fact the analyses need.
 
@@ -29,8 +34,8 @@ def task_summary(task_events: DataFrame) -> DataFrame:
     """
     per_instant = task_events.groupBy(*TASK_KEY, "time", "event_type").agg(
         F.count(F.lit(1)).alias("n"),
-        first_by(F.col("scheduling_class"), *nulls_first_key("scheduling_class")).alias("cls"),
-        first_by(F.col("priority"), *nulls_first_key("priority")).alias("pri"),
+        _least_nulls_first("scheduling_class").alias("cls"),
+        _least_nulls_first("priority").alias("pri"),
         F.sum("cpu_request").alias("s_cpu"),
         F.count("cpu_request").alias("n_cpu"),
         F.sum("memory_request").alias("s_mem"),

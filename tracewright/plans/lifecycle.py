@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewright.functions.columns import last_by
 from tracewright.operators.quantiles import lower_median_by
 from tracewright.operators.tasks import task_summary
-from tracewright.schemas import MICROS_PER_SECOND, SUBMIT, TASK_KEY, TERMINAL_EVENTS
+from tracewright.schemas import EVICT, MICROS_PER_SECOND, SCHEDULE, SUBMIT, TASK_KEY, TERMINAL_EVENTS
 
 
 def task_lifecycle(task_events: DataFrame) -> DataFrame:
@@ -189,3 +189,55 @@ SELECT logical_job_name, count(DISTINCT job_id) AS n_jobs, count(DISTINCT user)
        max(CASE WHEN event_type = 0 THEN time END) AS last_submit
 FROM job_events WHERE logical_job_name IS NOT NULL GROUP BY logical_job_name
 """
+
+
+def eviction_reschedule_delay(task_events: DataFrame) -> DataFrame:
+    """Per eviction of a placed task: when the task was scheduled again, after how long, and where.
+
+    An eviction is a distinct (task, time) of type-2 rows with a machine; its
+    reschedule is the task's first schedule row strictly later in time (ties
+    by machine). ``same_machine`` tells whether the task went back to the
+    machine that evicted it; both are NULL when it never came back. One window
+    per task over its distinct evictions and schedules.
+    """
+    rows = (
+        task_events.where(F.col("event_type").isin(SCHEDULE, EVICT) & F.col("machine_id").isNotNull())
+        .select(*TASK_KEY, "time", "event_type", "machine_id")
+        .distinct()
+    )
+    w = Window.partitionBy(*TASK_KEY).orderBy(F.col("time").desc(), F.col("event_type").desc(), F.col("machine_id").desc())
+    # Walking backwards in time, the latest schedule seen so far at a strictly later time is the next one.
+    later = w.rowsBetween(Window.unboundedPreceding, -1)
+    next_schedule = F.min_by(
+        F.struct(F.col("time").alias("t"), F.col("machine_id").alias("m")),
+        F.when(F.col("event_type") == SCHEDULE, F.struct("time", "machine_id")),
+    ).over(later)
+    marked = rows.select("*", next_schedule.alias("_next"))
+    per_eviction = marked.where(F.col("event_type") == EVICT).groupBy(*TASK_KEY, "time").agg(
+        F.min("machine_id").alias("evicted_machine"),
+        F.min_by("_next", F.col("machine_id")).alias("_next"),
+    )
+    back = F.when(F.col("_next.t") > F.col("time"), F.col("_next"))
+    out = per_eviction.select(*TASK_KEY, F.col("time").alias("evicted_at"), "evicted_machine", back.alias("_n"))
+    return out.select(
+        *TASK_KEY,
+        "evicted_at",
+        "evicted_machine",
+        F.col("_n.t").alias("rescheduled_at"),
+        (F.col("_n.t") - F.col("evicted_at")).alias("delay_micros"),
+        (F.col("_n.m") == F.col("evicted_machine")).alias("same_machine"),
+    )
+
+
+EVICTION_RESCHEDULE_DELAY_SQL = """
+WITH e AS (SELECT job_id, task_index, time AS evicted_at, min(machine_id) AS evicted_machine FROM task_events
+           WHERE event_type = 2 AND machine_id IS NOT NULL GROUP BY job_id, task_index, time),
+s AS (SELECT DISTINCT job_id, task_index, time, machine_id FROM task_events
+      WHERE event_type = 1 AND machine_id IS NOT NULL),
+n AS (SELECT e.*, (SELECT min({'t': s.time, 'm': s.machine_id}) FROM s
+                   WHERE s.job_id = e.job_id AND s.task_index = e.task_index AND s.time > e.evicted_at) AS nx
+      FROM e)
+SELECT job_id, task_index, evicted_at, evicted_machine, nx.t AS rescheduled_at, nx.t - evicted_at AS delay_micros,
+       nx.m = evicted_machine AS same_machine
+FROM n
+"""

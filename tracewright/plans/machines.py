@@ -368,3 +368,46 @@ cap AS (SELECT machine_id, cpus AS capacity_cpus FROM ({MACHINE_STATE_CURRENT_SQ
 SELECT machine_id, peak_requested_cpus, capacity_cpus, peak_requested_cpus > capacity_cpus AS overcommitted
 FROM peak LEFT JOIN cap USING (machine_id)
 """
+
+
+def machine_downtime_intervals(machine_events: DataFrame) -> DataFrame:
+    """Each stretch a machine spent removed: from its removal to the next event that brings it back.
+
+    Consecutive removal rows of a machine form one stretch, which starts at the
+    first of them; a stretch still open at the end has NULL ``down_to`` and
+    ``down_micros``. ``lost_cpus`` is the machine's last known CPU capacity at
+    the removal (NULL if never known). Built from ``machine_state_history``
+    with one window per machine, whose size is the machine's event count.
+    """
+    hist = machine_state_history(machine_events)
+    w = Window.partitionBy("machine_id").orderBy("seq")
+    starts = F.coalesce(F.lag("is_up").over(w), F.lit(True)) != F.col("is_up")
+    runs = hist.select("*", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
+    down = runs.where(~F.col("is_up"))
+    stretches = down.groupBy("machine_id", "run").agg(
+        F.min("valid_from").alias("down_from"),
+        F.max_by("valid_to", "seq").alias("down_to"),
+        F.min_by("cpus", "seq").alias("lost_cpus"),
+        F.count(F.lit(1)).alias("n_removal_events"),
+    )
+    return stretches.select(
+        "machine_id",
+        "down_from",
+        "down_to",
+        (F.col("down_to") - F.col("down_from")).alias("down_micros"),
+        "lost_cpus",
+        "n_removal_events",
+    )
+
+
+MACHINE_DOWNTIME_INTERVALS_SQL = f"""
+WITH h AS ({MACHINE_STATE_HISTORY_SQL}),
+c AS (SELECT *, CASE WHEN coalesce(lag(is_up) OVER (PARTITION BY machine_id ORDER BY seq), true) <> is_up
+                     THEN 1 ELSE 0 END AS starts FROM h),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY machine_id ORDER BY seq
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM c)
+SELECT machine_id, min(valid_from) AS down_from, arg_max_null(valid_to, seq) AS down_to,
+       arg_max_null(valid_to, seq) - min(valid_from) AS down_micros, arg_min_null(cpus, seq) AS lost_cpus,
+       count(*) AS n_removal_events
+FROM r WHERE NOT is_up GROUP BY machine_id, run
+"""
