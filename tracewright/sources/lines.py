@@ -179,10 +179,13 @@ def audit_required_fields(trace_lines: DataFrame) -> DataFrame:
     counts = exploded.groupBy("source", F.col("c.column_name").alias("column_name")).agg(
         F.count_if(missing).alias("n_missing")
     )
-    spine = trace_lines.sparkSession.createDataFrame(
-        [(s, name) for s in LINE_SOURCES for name, _ in FIELDS[s] if name in LINE_REQUIRED[s]],
-        "source string, column_name string",
-    )
+    pairs = [
+        F.struct(F.lit(s).alias("source"), F.lit(name).alias("column_name"))
+        for s in LINE_SOURCES
+        for name, _ in FIELDS[s]
+        if name in LINE_REQUIRED[s]
+    ]
+    spine = trace_lines.sparkSession.range(1).select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
     return (
         F.broadcast(spine)
         .join(counts, ["source", "column_name"], "left")
