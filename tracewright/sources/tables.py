@@ -37,7 +37,7 @@ def work_dir(spark: SparkSession) -> str:
     Jobs that write intermediate tables or stream checkpoints put them below
     this folder so that every executor, and a restarted job, sees them.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if conf:
         return conf.rstrip("/")
     raise RuntimeError(
