@@ -86,7 +86,7 @@ def test_ingest_stream_equals_batch_after_restart_and_replay(spark, data_dir):
     got = ingest.run_ingest(spark, source, out, ckpt, max_files=1)
     expected = lines.line_tallies(src.unionByName(redelivered))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
-    typed = spark.read.parquet(os.path.join(out, "typed", "task_events")).drop("epoch")
+    typed = ingest.typed_table(spark, out, "task_events")
     batch = lines.parse_lines(src, "task_events")
     assert typed.count() == batch.count()
     assert typed.select("shard", "line_number").distinct().count() == batch.count()

@@ -3,9 +3,10 @@
 The stream needs no operator state: each micro-batch is de-duplicated on the
 line key (shard, line_number), anti-joined against the keys already taken in
 earlier batches, classified, and appended. Every output of batch ``e`` goes
-to an ``epoch=e`` folder written with overwrite, and earlier keys are read
-only from epochs below ``e``, so a batch replayed after a failure rewrites
-exactly its own output: nothing is lost or written twice. Lines that land
+to a fresh ``epoch=e/attempt=<id>`` folder; readers take one committed
+attempt per epoch and earlier keys are read only from epochs below ``e``, so
+a batch replayed after a failure is neither lost nor counted twice, and no
+earlier output is ever deleted. Lines that land
 days late are simply taken in the batch that sees them.
 """
 
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tracewright.schemas import SCHEMAS
 from tracewright.sources import lines
-from tracewright.sources.paths import exists
+from tracewright.sources.attempts import read_committed, write_attempt
 
 
-def _epoch_path(out_dir: str, part: str, epoch_id: int) -> str:
-    return f"{out_dir.rstrip('/')}/{part}/epoch={epoch_id:012d}"
+def _part(out_dir: str, part: str) -> str:
+    return f"{out_dir.rstrip('/')}/{part}"
 
 
 def ingest_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
@@ -31,28 +32,25 @@ def ingest_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         deliveries = batch.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
-        deliveries.write.mode("overwrite").parquet(_epoch_path(out_dir, "deliveries", epoch_id))
+        write_attempt(deliveries, _part(out_dir, "deliveries"), epoch_id)
         fresh = lines.distinct_lines(batch).drop("n_deliveries")
-        seen_dir = f"{out_dir.rstrip('/')}/seen"
-        if exists(spark, seen_dir):
-            seen = spark.read.parquet(seen_dir).where(F.col("epoch") < epoch_id).select("shard", "line_number")
-            fresh = fresh.join(seen, ["shard", "line_number"], "left_anti")
+        seen = read_committed(spark, _part(out_dir, "seen"))
+        if seen is not None:
+            earlier = seen.where(F.col("epoch") < epoch_id).select("shard", "line_number")
+            fresh = fresh.join(earlier, ["shard", "line_number"], "left_anti")
         classified = lines.classified_lines(
             fresh.select("landed_at", "source", "shard", "line_number", "line")
         ).persist()
         try:
-            classified.select("source", "shard", "line_number").write.mode("overwrite").parquet(
-                _epoch_path(out_dir, "seen", epoch_id)
-            )
-            classified.where(F.col("reason").isNotNull()).select(
-                "source", "shard", "line_number", "line", "reason"
-            ).write.mode("overwrite").parquet(_epoch_path(out_dir, "quarantine", epoch_id))
+            write_attempt(classified.select("source", "shard", "line_number"), _part(out_dir, "seen"), epoch_id)
+            bad = classified.where(F.col("reason").isNotNull()).select("source", "shard", "line_number", "line", "reason")
+            write_attempt(bad, _part(out_dir, "quarantine"), epoch_id)
             for source in lines.LINE_SOURCES:
                 values, _, _ = lines.checked_fields(source)
                 typed = classified.where((F.col("source") == source) & F.col("reason").isNull()).select(
                     "shard", "line_number", "landed_at", *values
                 )
-                typed.write.mode("overwrite").parquet(_epoch_path(out_dir, f"typed/{source}", epoch_id))
+                write_attempt(typed, _part(out_dir, f"typed/{source}"), epoch_id)
         finally:
             classified.unpersist()
 
@@ -73,12 +71,23 @@ def start_ingest(spark: SparkSession, source_path: str, out_dir: str, checkpoint
     )
 
 
+def typed_table(spark: SparkSession, out_dir: str, source: str) -> DataFrame | None:
+    """The typed rows ingested so far for one source, or None before any batch."""
+    rows = read_committed(spark, _part(out_dir, f"typed/{source}"))
+    return None if rows is None else rows.drop("epoch")
+
+
 def ingest_tallies(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per source: distinct lines, well-formed, quarantined and redelivered rows, from the stream's tables."""
-    root = out_dir.rstrip("/")
-    seen = spark.read.parquet(f"{root}/seen").groupBy("source").agg(F.count(F.lit(1)).alias("n_lines"))
-    bad = spark.read.parquet(f"{root}/quarantine").groupBy("source").agg(F.count(F.lit(1)).alias("n_quarantined"))
-    rows = spark.read.parquet(f"{root}/deliveries").groupBy("source").agg(F.sum("n_rows").alias("n_rows"))
+    seen = read_committed(spark, _part(out_dir, "seen"))
+    bad = read_committed(spark, _part(out_dir, "quarantine"))
+    rows = read_committed(spark, _part(out_dir, "deliveries"))
+    if seen is None or bad is None or rows is None:
+        schema = "source string, n_lines bigint, n_valid bigint, n_quarantined bigint, n_redelivered bigint"
+        return spark.createDataFrame([], schema)
+    seen = seen.groupBy("source").agg(F.count(F.lit(1)).alias("n_lines"))
+    bad = bad.groupBy("source").agg(F.count(F.lit(1)).alias("n_quarantined"))
+    rows = rows.groupBy("source").agg(F.sum("n_rows").alias("n_rows"))
     return (
         seen.join(bad, "source", "left")
         .join(rows, "source", "left")

@@ -3,9 +3,9 @@
 Each stream reads a table folder with Structured Streaming, drops repeated
 rows with exactly-once state, aggregates in update mode, and hands every
 micro-batch of changed keys to ``foreachBatch``. The sink writes each batch to
-its own ``epoch=<id>`` folder with overwrite, so a batch replayed after a
-failure replaces its own output and is never counted twice; readers take the
-newest value of every key. No watermark is used: a row arriving late, after
+its own ``epoch=<id>/attempt=<id>`` folder, and readers take one committed
+attempt per epoch, so a batch replayed after a failure is never counted twice
+and nothing is deleted; readers take the newest value of every key. No watermark is used: a row arriving late, after
 later windows were seen, still updates its own window, and nothing is dropped.
 
 Deduplication state grows with the distinct rows seen; on a cluster, use the
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tracewright.functions.columns import cpu_seconds
 from tracewright.schemas import EVICT, MICROS_PER_HOUR, TASK_KEY, schema
-from tracewright.sources.paths import exists
+from tracewright.sources.attempts import read_committed, write_attempt
 
 TEN_MINUTES = 600_000_000
 
@@ -81,17 +81,19 @@ def job_state(job_events: DataFrame) -> DataFrame:
 
 
 def epoch_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink writing each micro-batch of changed keys to ``epoch=<id>``."""
+    """A ``foreachBatch`` sink writing each micro-batch of changed keys to its own epoch attempt folder."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/epoch={epoch_id:012d}")
+        write_attempt(batch, out_dir, epoch_id)
 
     return write
 
 
-def latest_by_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest written value of every key across the epoch folders of a sink."""
-    changes = spark.read.parquet(out_dir)
+def latest_by_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame | None:
+    """The newest written value of every key across the committed epochs of a sink."""
+    changes = read_committed(spark, out_dir)
+    if changes is None:
+        return None
     w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
     newest = changes.select("*", F.row_number().over(w).alias("_n")).where(F.col("_n") == 1)
     return newest.drop("_n", "epoch")
@@ -125,9 +127,10 @@ def run_stream(
     table, build, keys = STREAMS[name]
     aggregated = build(read_stream(spark, source_path, table, max_files))
     run_to_table(aggregated, out_dir, checkpoint).awaitTermination()
-    if not exists(spark, out_dir):
+    latest = latest_by_key(spark, out_dir, keys)
+    if latest is None:
         return spark.createDataFrame([], aggregated.schema)
-    return latest_by_key(spark, out_dir, keys)
+    return latest
 
 
 STREAM_MACHINE_CPU_WINDOWS_SQL = """
