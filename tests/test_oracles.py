@@ -56,6 +56,8 @@ CASES = {
     "capacity_rollup_by_platform": machines.CAPACITY_ROLLUP_BY_PLATFORM_SQL,
     "machine_overcommit": machines.MACHINE_OVERCOMMIT_SQL,
     "machine_downtime_intervals": machines.MACHINE_DOWNTIME_INTERVALS_SQL,
+    "platform_removal_rates": machines.PLATFORM_REMOVAL_RATES_SQL,
+    "job_task_stragglers": usage.JOB_TASK_STRAGGLERS_SQL,
     "eviction_reschedule_delay": lifecycle.EVICTION_RESCHEDULE_DELAY_SQL,
     "machine_usage_hourly": usage.MACHINE_USAGE_HOURLY_SQL,
     "anomalous_machine_hours": usage.ANOMALOUS_MACHINE_HOURS_SQL,

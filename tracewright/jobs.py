@@ -473,3 +473,14 @@ JOBS.update(
         "eviction_reschedule_delay": eviction_reschedule_delay,
     }
 )
+
+
+def platform_removal_rates(spark: SparkSession, root: str) -> DataFrame:
+    return machines.platform_removal_rates(_t(spark, root, "machine_events"))
+
+
+def job_task_stragglers(spark: SparkSession, root: str) -> DataFrame:
+    return usage.job_task_stragglers(_t(spark, root, "task_usage"))
+
+
+JOBS.update({"platform_removal_rates": platform_removal_rates, "job_task_stragglers": job_task_stragglers})

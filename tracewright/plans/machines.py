@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewright.schemas import MACHINE_REMOVE, MICROS_PER_HOUR, MICROS_PER_SECOND, SCHEDULE, TASK_KEY, TERMINAL_EVENTS
+from tracewright.schemas import (
+    MACHINE_REMOVE,
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    MICROS_PER_SECOND,
+    SCHEDULE,
+    TASK_KEY,
+    TERMINAL_EVENTS,
+)
 
 EXACT = "decimal(38,18)"
 
@@ -411,3 +419,42 @@ SELECT machine_id, min(valid_from) AS down_from, arg_max_null(valid_to, seq) AS
        count(*) AS n_removal_events
 FROM r WHERE NOT is_up GROUP BY machine_id, run
 """
+
+
+def platform_removal_rates(machine_events: DataFrame) -> DataFrame:
+    """Removals per day of machine uptime, by current platform, to compare hardware generations.
+
+    Per machine, each distinct row holds until the next (the last until T, the
+    largest time in the table); time under rows other than removals is uptime.
+    Removals are the machine's distinct removal times. Machines are grouped by
+    their current platform (NULL is a group); the rate is NULL without uptime.
+    """
+    hist = machine_state_history(machine_events)
+    end_of_window = machine_events.select(F.max("time")).scalar()
+    held = F.coalesce(F.col("valid_to"), end_of_window) - F.col("valid_from")
+    per_machine = hist.groupBy("machine_id").agg(
+        F.sum(F.when(F.col("is_up"), held).otherwise(F.lit(0))).alias("up_micros"),
+        F.count_distinct(F.when(~F.col("is_up"), F.col("valid_from"))).alias("n_removals"),
+    )
+    platforms = machine_state_current(machine_events).select("machine_id", "platform_id")
+    per_platform = per_machine.join(platforms, "machine_id").groupBy("platform_id").agg(
+        F.count(F.lit(1)).alias("n_machines"),
+        F.sum("n_removals").cast("bigint").alias("n_removals"),
+        (F.sum("up_micros").cast("double") / F.lit(float(MICROS_PER_DAY))).alias("up_days"),
+    )
+    return per_platform.withColumn("removals_per_up_day", F.try_divide(F.col("n_removals"), F.col("up_days")))
+
+
+PLATFORM_REMOVAL_RATES_SQL = f"""
+WITH h AS ({MACHINE_STATE_HISTORY_SQL}),
+m AS (SELECT machine_id,
+             sum(CASE WHEN is_up THEN coalesce(valid_to, (SELECT max(time) FROM machine_events)) - valid_from ELSE 0 END)
+               AS up_micros,
+             count(DISTINCT CASE WHEN NOT is_up THEN valid_from END) AS n_removals
+      FROM h GROUP BY machine_id),
+p AS (SELECT machine_id, platform_id FROM ({MACHINE_STATE_CURRENT_SQL}))
+SELECT platform_id, count(*) AS n_machines, sum(n_removals)::BIGINT AS n_removals,
+       sum(up_micros) / 86400000000.0 AS up_days,
+       sum(n_removals) / nullif(sum(up_micros) / 86400000000.0, 0) AS removals_per_up_day
+FROM m JOIN p USING (machine_id) GROUP BY platform_id
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewright.functions.columns import cpu_seconds
+from tracewright.operators.quantiles import lower_median_by
 from tracewright.operators.tasks import task_summary
 from tracewright.operators.topk import ranked
 from tracewright.plans.machines import MACHINE_STATE_CURRENT_SQL, machine_state_current
@@ -305,3 +306,32 @@ SELECT job_id, task_index, segment::BIGINT AS segment, min(machine_id) AS machin
        max(end_time) AS segment_end, count(*) AS n_windows
 FROM e GROUP BY job_id, task_index, segment
 """
+
+
+def job_task_stragglers(task_usage: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Tasks whose usage span is more than ``factor`` times their job's median task span.
+
+    A task's span runs from its first window's start to its last window's end.
+    The job's median is the lower median of its tasks' spans, taken exactly
+    without gathering a job's tasks into one task (see ``lower_median_by``);
+    jobs with a zero median report no stragglers.
+    """
+    spans = task_usage.groupBy(*TASK_KEY).agg((F.max("end_time") - F.min("start_time")).alias("span_micros"))
+    medians = lower_median_by(spans, "job_id", "span_micros").withColumnRenamed("median", "job_median_span_micros")
+    ratio = F.col("span_micros").cast("double") / F.col("job_median_span_micros").cast("double")
+    return (
+        spans.join(medians, "job_id")
+        .where((F.col("job_median_span_micros") > 0) & (ratio > F.lit(factor)))
+        .select(*TASK_KEY, "span_micros", "job_median_span_micros", ratio.alias("ratio"))
+    )
+
+
+JOB_TASK_STRAGGLERS_SQL = """
+WITH s AS (SELECT job_id, task_index, max(end_time) - min(start_time) AS span_micros FROM task_usage
+           GROUP BY job_id, task_index),
+m AS (SELECT job_id, quantile_disc(span_micros, 0.5) AS job_median_span_micros FROM s GROUP BY job_id)
+SELECT job_id, task_index, span_micros, job_median_span_micros,
+       span_micros::DOUBLE / job_median_span_micros AS ratio
+FROM s JOIN m USING (job_id)
+WHERE job_median_span_micros > 0 AND span_micros::DOUBLE / job_median_span_micros > 2.0
+"""
