@@ -63,7 +63,7 @@ def predict_eviction(task_events: DataFrame, seed: int = 11) -> DataFrame:
         stages=[
             VectorAssembler(inputCols=SUBMISSION_FEATURES, outputCol="features"),
             RandomForestClassifier(
-                labelCol="label", featuresCol="features", numTrees=300, maxDepth=5, minInstancesPerNode=10, seed=seed
+                labelCol="label", featuresCol="features", numTrees=300, maxDepth=6, minInstancesPerNode=20, seed=seed
             ),
         ]
     ).fit(data.where(_is_training()))
