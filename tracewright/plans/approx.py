@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tracewright.schemas import MICROS_PER_DAY, TASK_KEY
 
-# Accuracy of the quantile sketch: rank error about n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of the quantile sketch: rank error about n / accuracy, ten times inside a 1% bound.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_cpu_rate_quantiles(task_usage: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
