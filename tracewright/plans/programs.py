@@ -19,9 +19,10 @@ def user_program_components(job_events: DataFrame, max_rounds: int = 200) -> Dat
 
     Labels start as each user's own name and spread by alternating minima:
     a name takes the least label of its users, a user the least label of its
-    names. Labels only fall, and they stop changing once every user holds the
-    least user of its component; the number of rounds is bounded by the
-    component diameter, not the data size. Each round's labels are
+    names, and then the label of its label (pointer jumping). Labels only
+    fall, and they stop changing once every user holds the least user of its
+    component; the number of rounds grows with the component diameter, not
+    the data size. Each round's labels are
     checkpointed into the shared checkpoint folder to cut the lineage.
     """
     edges = (
@@ -35,9 +36,18 @@ def user_program_components(job_events: DataFrame, max_rounds: int = 200) -> Dat
     for _ in range(max_rounds):
         by_name = edges.join(labels, "user").groupBy("logical_job_name").agg(F.min("label").alias("label"))
         spread = edges.join(by_name, "logical_job_name").groupBy("user").agg(F.min("label").alias("new"))
-        step = labels.join(spread, "user", "left").select(
-            "user", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
+        spread_labels = labels.join(spread, "user", "left").select(
+            "user",
+            F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
             (F.col("new") < F.col("label")).alias("moved"),
+        )
+        # Pointer jumping: a user's label is itself a user of the same component,
+        # whose own label may already be lower; following it halves long chains.
+        hop = spread_labels.select(F.col("user").alias("label"), F.col("label").alias("hop"))
+        step = spread_labels.join(hop, "label", "left").select(
+            "user",
+            F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
+            (F.col("moved") | F.coalesce(F.col("hop") < F.col("label"), F.lit(False))).alias("moved"),
         ).checkpoint()
         labels = step.select("user", "label")
         if step.where(F.col("moved")).isEmpty():
