@@ -22,3 +22,14 @@ def test_known_name_runs(spark, data_dir, capsys):
 def test_missing_argument_exits():
     with pytest.raises(SystemExit):
         main(["capacity_lost"])
+
+
+def test_result_committed_as_table_version(spark, data_dir, capsys):
+    import tempfile
+
+    from tracewright.sources.versioned import read_latest
+
+    table = os.path.join(tempfile.mkdtemp(prefix="cli-"), "quarantine")
+    assert main(["quarantine_trace_lines", os.path.join(data_dir, "sf0.001"), "--table", table]) == 0
+    assert "version=" in capsys.readouterr().out
+    assert read_latest(spark, table).count() >= 0
