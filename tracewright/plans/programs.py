@@ -22,8 +22,8 @@ def user_program_components(job_events: DataFrame, max_rounds: int = 200) -> Dat
     names, and then the label of its label (pointer jumping). Labels only
     fall, and they stop changing once every user holds the least user of its
     component; the number of rounds grows with the component diameter, not
-    the data size. Each round's labels are
-    checkpointed into the shared checkpoint folder to cut the lineage.
+    the data size. Each round's labels are checkpointed into the shared
+    checkpoint folder to cut the lineage.
     """
     edges = (
         job_events.where(F.col("user").isNotNull() & F.col("logical_job_name").isNotNull())

@@ -6,8 +6,8 @@ earlier batches, classified, and appended. Every output of batch ``e`` goes
 to a fresh ``epoch=e/attempt=<id>`` folder; readers take one committed
 attempt per epoch and earlier keys are read only from epochs below ``e``, so
 a batch replayed after a failure is neither lost nor counted twice, and no
-earlier output is ever deleted. Lines that land
-days late are simply taken in the batch that sees them.
+earlier output is ever deleted. Lines that land days late are simply taken in
+the batch that sees them.
 """
 
 from __future__ import annotations
