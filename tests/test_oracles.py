@@ -58,6 +58,7 @@ CASES = {
     "machine_downtime_intervals": machines.MACHINE_DOWNTIME_INTERVALS_SQL,
     "platform_removal_rates": machines.PLATFORM_REMOVAL_RATES_SQL,
     "job_task_stragglers": usage.JOB_TASK_STRAGGLERS_SQL,
+    "hourly_load_eviction_correlation": usage.HOURLY_LOAD_EVICTION_CORRELATION_SQL,
     "eviction_reschedule_delay": lifecycle.EVICTION_RESCHEDULE_DELAY_SQL,
     "machine_usage_hourly": usage.MACHINE_USAGE_HOURLY_SQL,
     "anomalous_machine_hours": usage.ANOMALOUS_MACHINE_HOURS_SQL,

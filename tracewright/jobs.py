@@ -376,6 +376,10 @@ def job_task_stragglers(spark: SparkSession, root: str) -> DataFrame:
     return usage.job_task_stragglers(_t(spark, root, "task_usage"))
 
 
+def hourly_load_eviction_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return usage.hourly_load_eviction_correlation(_t(spark, root, "task_events"), _t(spark, root, "task_usage"))
+
+
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cpu_capacity_distribution": cpu_capacity_distribution,
     "capacity_lost": capacity_lost,
@@ -452,4 +456,5 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "eviction_reschedule_delay": eviction_reschedule_delay,
     "platform_removal_rates": platform_removal_rates,
     "job_task_stragglers": job_task_stragglers,
+    "hourly_load_eviction_correlation": hourly_load_eviction_correlation,
 }

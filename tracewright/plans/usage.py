@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewright.functions.columns import cpu_seconds
+from tracewright.functions.columns import cpu_seconds, pearson
 from tracewright.operators.quantiles import lower_median_by
 from tracewright.operators.tasks import task_summary
 from tracewright.operators.topk import ranked
 from tracewright.plans.machines import MACHINE_STATE_CURRENT_SQL, machine_state_current
-from tracewright.schemas import MICROS_PER_HOUR, MICROS_PER_SECOND, TASK_KEY, USAGE_MEASURES
+from tracewright.schemas import EVICT, MICROS_PER_HOUR, MICROS_PER_SECOND, TASK_KEY, USAGE_MEASURES
 
 
 def machine_usage_hourly(task_usage: DataFrame) -> DataFrame:
@@ -335,3 +335,45 @@ SELECT job_id, task_index, span_micros, job_median_span_micros,
 FROM s JOIN m USING (job_id)
 WHERE job_median_span_micros > 0 AND span_micros::DOUBLE / job_median_span_micros > 2.0
 """
+
+
+def hourly_load_eviction_correlation(task_events: DataFrame, task_usage: DataFrame, busy: float = 0.5) -> DataFrame:
+    """Does heavy load on a machine go with evictions on it? Measured per machine-hour.
+
+    Each machine-hour with usage or evictions gets its mean CPU in use (from
+    ``machine_usage_hourly``, 0 without usage) and its distinct evictions
+    (task, time), 0 without any. One row: the machine-hours, the Pearson r of
+    load against evictions, and the mean evictions per hour in busy hours
+    (load at least ``busy`` of a machine) against the rest.
+    """
+    hour = F.floor(F.col("time") / F.lit(MICROS_PER_HOUR)).cast("bigint")
+    evictions = (
+        task_events.where((F.col("event_type") == EVICT) & F.col("machine_id").isNotNull())
+        .groupBy("machine_id", hour.alias("hour"))
+        .agg(F.count_distinct(*TASK_KEY, "time").alias("n_evictions"))
+    )
+    load = machine_usage_hourly(task_usage).select("machine_id", "hour", "cpu_used")
+    hours = load.join(evictions, ["machine_id", "hour"], "full_outer").select(
+        F.coalesce("cpu_used", F.lit(0.0)).alias("cpu_used"),
+        F.coalesce("n_evictions", F.lit(0)).cast("double").alias("n_evictions"),
+    )
+    is_busy = F.col("cpu_used") >= F.lit(busy)
+    return hours.agg(
+        F.count(F.lit(1)).alias("n_machine_hours"),
+        pearson("cpu_used", "n_evictions").alias("corr_load_evictions"),
+        F.avg(F.when(is_busy, F.col("n_evictions"))).alias("evictions_per_busy_hour"),
+        F.avg(F.when(~is_busy, F.col("n_evictions"))).alias("evictions_per_other_hour"),
+    )
+
+
+HOURLY_LOAD_EVICTION_CORRELATION_SQL = f"""
+WITH e AS (SELECT machine_id, time // 3600000000 AS hour, count(DISTINCT (job_id, task_index, time)) AS n_evictions
+           FROM task_events WHERE event_type = 2 AND machine_id IS NOT NULL GROUP BY ALL),
+l AS (SELECT machine_id, hour, cpu_used FROM ({MACHINE_USAGE_HOURLY_SQL})),
+h AS (SELECT coalesce(cpu_used, 0.0) AS x, coalesce(n_evictions, 0)::DOUBLE AS y
+      FROM l FULL OUTER JOIN e USING (machine_id, hour))
+SELECT count(*) AS n_machine_hours, covar_pop(x, y) / nullif(stddev_pop(x) * stddev_pop(y), 0) AS corr_load_evictions,
+       avg(CASE WHEN x >= 0.5 THEN y END) AS evictions_per_busy_hour,
+       avg(CASE WHEN x < 0.5 THEN y END) AS evictions_per_other_hour
+FROM h
+"""
