@@ -130,3 +130,15 @@ def test_usage_clusters_cover_tasks(spark, data_dir):
     assert clusters.count() == usage.where("cpu_rate IS NOT NULL AND canonical_memory_usage IS NOT NULL").select(
         "job_id", "task_index"
     ).distinct().count()
+
+
+def test_usage_clusters_explain_most_variance(spark, data_dir):
+    usage = read_table(spark, os.path.join(data_dir, "sf0.01"), "task_usage")
+    clusters = learning.usage_profile_clusters(usage, k=4).toPandas()
+    feats = clusters[["mean_cpu_rate", "mean_canonical_memory"]]
+    z = (feats - feats.mean()) / feats.std(ddof=0)
+    total = float((z**2).sum().sum())
+    within = 0.0
+    for _, group in z.groupby(clusters["cluster"]):
+        within += float(((group - group.mean()) ** 2).sum().sum())
+    assert within < 0.5 * total

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tracewright.operators import steps
 from tracewright.operators.tasks import task_mean_requests, task_mean_usage
 from tracewright.operators.topk import top_by_metric
-from tracewright.plans import rankings
+from tracewright.plans import correlations, rankings
 from tracewright.schemas import EVICT, MACHINE_REMOVE, REQUIRED, TASK_KEY
 from tracewright.sources.lines import distinct_lines, split_positional
 from tracewright.sources.tables import read_table
@@ -401,4 +401,7 @@ STEP_SQL = {
     "top_k": TOP_K_SQL,
     "join_top_sets": JOIN_TOP_SETS_SQL,
     "required_field_nulls": REQUIRED_FIELD_NULLS_SQL,
+    "top_fraction": rankings.HOT_MACHINE_RATE_PAIRS_SQL,
+    "join_hot_machines": rankings.HOT_MACHINE_EVICTED_TASKS_SQL,
+    "pearson": correlations.REQUEST_USAGE_CORRELATION_SQL,
 }
