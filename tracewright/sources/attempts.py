@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tracewright.sources.paths import hadoop_path
 
 
-def write_attempt(df: DataFrame, root: str, epoch_id: int) -> str:
+def write_attempt(df: DataFrame, root: str, epoch_id: int, partition_by: list[str] | None = None) -> str:
+    """Write one attempt of batch ``epoch_id`` under ``root``, optionally partitioned by columns."""
     path = f"{root.rstrip('/')}/epoch={epoch_id:012d}/attempt=a{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

@@ -1,0 +1,80 @@
+"""CPU-seconds per machine and hour from the usage stream, de-duplicated without operator state.
+
+Usage is the largest table, so keeping every distinct row in a state store
+does not scale. Instead each micro-batch is de-duplicated on its own, then
+anti-joined against the rows already taken, which live in a shared table
+partitioned by hour: only the hours the batch touches are read (a batch of
+fresh windows reads the latest hours; a late row reads its own hour). The
+new rows are added to that table and their per-(machine, hour) sums are
+written as deltas; the result is the sum of the deltas. Every output of a
+batch goes to its own attempt folder (see ``sources.attempts``), so a
+replayed batch is neither lost nor counted twice, and late rows still update
+their own hour.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tracewright.functions.columns import cpu_seconds
+from tracewright.schemas import MICROS_PER_HOUR
+from tracewright.sources.attempts import read_committed, write_attempt
+
+
+def _hour() -> F.Column:
+    return F.floor(F.col("start_time") / F.lit(MICROS_PER_HOUR)).cast("bigint")
+
+
+def window_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function: take the batch's new distinct rows, record them, write their sums."""
+    seen_dir, delta_dir = f"{out_dir.rstrip('/')}/seen", f"{out_dir.rstrip('/')}/deltas"
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates().withColumn("hour", _hour()).persist()
+        try:
+            # The hours of one batch are bounded by the span of the trace.
+            hours = [r.hour for r in rows.select("hour").distinct().collect()]
+            seen = read_committed(spark, seen_dir)
+            fresh = rows
+            if seen is not None and hours:
+                earlier = seen.where((F.col("epoch") < epoch_id) & F.col("hour").isin(hours)).drop("epoch")
+                same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(earlier[c]) for c in rows.columns])
+                fresh = rows.join(earlier, same, "left_anti")
+            fresh = fresh.persist()
+            try:
+                write_attempt(fresh, seen_dir, epoch_id, partition_by=["hour"])
+                deltas = fresh.groupBy("machine_id", "hour").agg(
+                    F.sum(cpu_seconds()).alias("cpu_seconds"), F.count(F.lit(1)).alias("n_rows")
+                )
+                write_attempt(deltas, delta_dir, epoch_id)
+            finally:
+                fresh.unpersist()
+        finally:
+            rows.unpersist()
+
+    return handle
+
+
+def current_windows(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """CPU-seconds and rows per (machine, hour) so far: the sum of the committed deltas."""
+    deltas = read_committed(spark, f"{out_dir.rstrip('/')}/deltas")
+    if deltas is None:
+        return None
+    return deltas.groupBy("machine_id", "hour").agg(
+        F.sum("cpu_seconds").alias("cpu_seconds"), F.sum("n_rows").cast("bigint").alias("n_rows")
+    )
+
+
+def start(stream: DataFrame, out_dir: str, checkpoint: str):
+    """Start the window stream over a streaming usage DataFrame; it stops when caught up."""
+    return (
+        stream.writeStream.foreachBatch(window_batch(out_dir))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
