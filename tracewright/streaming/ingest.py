@@ -2,7 +2,8 @@
 
 The stream needs no operator state: each micro-batch is de-duplicated on the
 line key (shard, line_number), anti-joined against the keys already taken in
-earlier batches, classified, and appended. Every output of batch ``e`` goes
+earlier batches (stored by a hash bucket of the shard, so only the buckets of
+the batch's shards are read), classified, and appended. Every output of batch ``e`` goes
 to a fresh ``epoch=e/attempt=<id>`` folder; readers take one committed
 attempt per epoch and earlier keys are read only from epochs below ``e``, so
 a batch replayed after a failure is neither lost nor counted twice, and no
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.schemas import SCHEMAS
@@ -22,10 +23,19 @@ from tracewright.sources import lines
 from tracewright.sources.attempts import read_committed, write_attempt
 
 
+# Keys taken so far are partitioned by a hash bucket of their shard, so a batch
+# reads back only the buckets of the shards it carries.
+SHARD_BUCKETS = 256
+
+
 def _part(out_dir: str, part: str) -> str:
     return f"{out_dir.rstrip('/')}/{part}"
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("shard"), F.lit(SHARD_BUCKETS)).cast("int")
+
+
 def ingest_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of the ingestion stream."""
 
@@ -33,16 +43,18 @@ def ingest_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
         deliveries = batch.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
         write_attempt(deliveries, _part(out_dir, "deliveries"), epoch_id)
-        fresh = lines.distinct_lines(batch).drop("n_deliveries")
+        fresh = lines.distinct_lines(batch).drop("n_deliveries").withColumn("bucket", _bucket())
         seen = read_committed(spark, _part(out_dir, "seen"))
         if seen is not None:
-            earlier = seen.where(F.col("epoch") < epoch_id).select("shard", "line_number")
-            fresh = fresh.join(earlier, ["shard", "line_number"], "left_anti")
+            buckets = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+            earlier = seen.where((F.col("epoch") < epoch_id) & F.col("bucket").isin(buckets))
+            fresh = fresh.join(earlier.select("bucket", "shard", "line_number"), ["bucket", "shard", "line_number"], "left_anti")
         classified = lines.classified_lines(
             fresh.select("landed_at", "source", "shard", "line_number", "line")
         ).persist()
         try:
-            write_attempt(classified.select("source", "shard", "line_number"), _part(out_dir, "seen"), epoch_id)
+            keys = classified.select("source", "shard", "line_number", _bucket().alias("bucket"))
+            write_attempt(keys, _part(out_dir, "seen"), epoch_id, partition_by=["bucket"])
             bad = classified.where(F.col("reason").isNotNull()).select("source", "shard", "line_number", "line", "reason")
             write_attempt(bad, _part(out_dir, "quarantine"), epoch_id)
             for source in lines.LINE_SOURCES:

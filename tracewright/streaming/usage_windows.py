@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.functions.columns import cpu_seconds
@@ -25,7 +25,7 @@ from tracewright.schemas import MICROS_PER_HOUR
 from tracewright.sources.attempts import read_committed, write_attempt
 
 
-def _hour() -> F.Column:
+def _hour() -> Column:
     return F.floor(F.col("start_time") / F.lit(MICROS_PER_HOUR)).cast("bigint")
 
 
