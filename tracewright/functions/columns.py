@@ -10,8 +10,6 @@ from tracewright.schemas import MICROS_PER_SECOND
 # A base-10 integer, optionally signed, and a decimal number with an optional exponent.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Text accepted as a boolean, compared case-insensitively.
-BOOLEAN_WORDS = ("0", "1", "true", "false")
 
 
 def col_of(c: Column | str) -> Column:
@@ -66,18 +64,6 @@ def parse_boolean(text: Column) -> Column:
     return F.when(low.isin("1", "true"), F.lit(True)).when(low.isin("0", "false"), F.lit(False))
 
 
-def is_integer_text(text: Column) -> Column:
-    return F.coalesce(parse_long(text).isNotNull(), F.lit(False))
-
-
-def is_decimal_text(text: Column) -> Column:
-    return F.coalesce(parse_double(text).isNotNull(), F.lit(False))
-
-
-def is_boolean_text(text: Column) -> Column:
-    return F.coalesce(F.lower(text).isin(*BOOLEAN_WORDS), F.lit(False))
-
-
 def nulls_first_key(c: str) -> list[Column]:
     """Sort key parts that order NULL before every value, for use inside a struct."""
     return [F.col(c).isNotNull(), F.col(c)]
