@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.sources.tables import work_dir
-
-
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{work_dir(df.sparkSession)}/rdd-checkpoints")
+from tracewright.sources.tables import reliable_checkpoint
 
 
 def user_program_components(job_events: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -22,17 +16,16 @@ def user_program_components(job_events: DataFrame, max_rounds: int = 200) -> Dat
     names, and then the label of its label (pointer jumping). Labels only
     fall, and they stop changing once every user holds the least user of its
     component; the number of rounds grows with the component diameter, not
-    the data size. Each round's labels are checkpointed into the shared
-    checkpoint folder to cut the lineage.
+    the data size. Each round's labels are written as a table in the shared
+    work folder and read back, which cuts the lineage.
     """
     edges = (
         job_events.where(F.col("user").isNotNull() & F.col("logical_job_name").isNotNull())
         .select("user", "logical_job_name")
         .distinct()
     )
-    _ensure_checkpoint_dir(edges)
-    edges = edges.checkpoint()
-    labels = edges.select("user").distinct().withColumn("label", F.col("user")).checkpoint()
+    edges = reliable_checkpoint(edges, "program_edges")
+    labels = reliable_checkpoint(edges.select("user").distinct().withColumn("label", F.col("user")), "user_labels")
     for _ in range(max_rounds):
         by_name = edges.join(labels, "user").groupBy("logical_job_name").agg(F.min("label").alias("label"))
         spread = edges.join(by_name, "logical_job_name").groupBy("user").agg(F.min("label").alias("new"))
@@ -48,7 +41,8 @@ def user_program_components(job_events: DataFrame, max_rounds: int = 200) -> Dat
             "user",
             F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
             (F.col("moved") | F.coalesce(F.col("hop") < F.col("label"), F.lit(False))).alias("moved"),
-        ).checkpoint()
+        )
+        step = reliable_checkpoint(step, "user_labels")
         labels = step.select("user", "label")
         if step.where(F.col("moved")).isEmpty():
             break

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracewright.operators import tasks as per_task
 from tracewright.operators.topk import DIRECT_LIMIT, fraction_size, top_by_metric
 from tracewright.schemas import EVICT, TASK_KEY
+from tracewright.sources.tables import reliable_checkpoint
 
 HOT_PAIR_FRACTION = 0.0001
 
@@ -22,9 +23,11 @@ def hot_rate_pairs(task_usage: DataFrame, fraction: float = HOT_PAIR_FRACTION) -
 
     Pairs are de-duplicated first and then ordered by rate descending (NULL
     last) and machine ascending, so the cut is deterministic. k grows with the
-    data, so it is computed from one count of the distinct pairs.
+    data, so it is computed from one count of the distinct pairs; the pairs
+    are written once to the shared work folder, since the count, the
+    quantile cut and the ranking all read them.
     """
-    pairs = rate_pairs(task_usage)
+    pairs = reliable_checkpoint(rate_pairs(task_usage), "rate_pairs")
     n_pairs = pairs.count()
     k = fraction_size(n_pairs, fraction)
     hot = top_by_metric(pairs, "cpu_rate", ["machine_id"], k, rank_col="rank")
@@ -142,7 +145,7 @@ def top_consumer_overlap(task_usage: DataFrame, k_cpu: int = 1000, k_memory: int
     means = per_task.task_mean_usage(task_usage).select(*TASK_KEY, "mean_cpu_rate", "mean_canonical_memory")
     top_cpu = top_by_metric(means, "mean_cpu_rate", TASK_KEY, k_cpu).select(*TASK_KEY)
     top_mem = top_by_metric(means, "mean_canonical_memory", TASK_KEY, k_memory).select(*TASK_KEY)
-    if min(k_cpu, k_memory) <= DIRECT_LIMIT:
+    if k_memory <= DIRECT_LIMIT:
         top_mem = F.broadcast(top_mem)
     both = top_cpu.join(top_mem, TASK_KEY, "inner")
     return both.agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracewright.schemas import SCHEMAS
@@ -44,3 +46,18 @@ def work_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; set it to a folder shared by the cluster "
         "before running jobs that write intermediate tables"
     )
+
+
+def reliable_checkpoint(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    Used where one intermediate result feeds several passes (counts, sketches
+    and a final plan) or an iterative loop: it is computed once, its lineage
+    is cut, it survives lost executors, and later plans scan it as columnar
+    files with pushdown. Each call writes a new folder, so nothing is
+    overwritten.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
