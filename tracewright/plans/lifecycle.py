@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracewright.functions.columns import last_by
 from tracewright.operators.quantiles import lower_median_by
 from tracewright.operators.tasks import task_summary
+from tracewright.sources.tables import reliable_checkpoint
 from tracewright.schemas import EVICT, MICROS_PER_SECOND, SCHEDULE, SUBMIT, TASK_KEY, TERMINAL_EVENTS
 
 
@@ -111,7 +112,10 @@ def scheduling_delay_by_class(task_events: DataFrame) -> DataFrame:
         & (F.col("submit_time") > 0),
         F.col("first_schedule_time") - F.col("submit_time"),
     )
-    waits = t.select("first_class", wait.alias("wait")).where(F.col("wait").isNotNull())
+    # One row per waiting task, written once: the summary, the median bracket and its check all read it.
+    waits = reliable_checkpoint(
+        t.select("first_class", wait.alias("wait")).where(F.col("wait").isNotNull()), "task_waits"
+    )
     summary = waits.groupBy("first_class").agg(
         F.count(F.lit(1)).alias("n_tasks"),
         F.avg(F.col("wait") / F.lit(float(MICROS_PER_SECOND))).alias("mean_wait_seconds"),

@@ -18,6 +18,7 @@ from tracewright.operators.tasks import task_summary
 from tracewright.operators.topk import ranked
 from tracewright.plans.machines import MACHINE_STATE_CURRENT_SQL, machine_state_current
 from tracewright.schemas import EVICT, MICROS_PER_HOUR, MICROS_PER_SECOND, TASK_KEY, USAGE_MEASURES
+from tracewright.sources.tables import reliable_checkpoint
 
 
 def machine_usage_hourly(task_usage: DataFrame) -> DataFrame:
@@ -316,7 +317,10 @@ def job_task_stragglers(task_usage: DataFrame, factor: float = 2.0) -> DataFrame
     without gathering a job's tasks into one task (see ``lower_median_by``);
     jobs with a zero median report no stragglers.
     """
-    spans = task_usage.groupBy(*TASK_KEY).agg((F.max("end_time") - F.min("start_time")).alias("span_micros"))
+    spans = reliable_checkpoint(
+        task_usage.groupBy(*TASK_KEY).agg((F.max("end_time") - F.min("start_time")).alias("span_micros")),
+        "task_spans",
+    )
     medians = lower_median_by(spans, "job_id", "span_micros").withColumnRenamed("median", "job_median_span_micros")
     ratio = F.col("span_micros").cast("double") / F.col("job_median_span_micros").cast("double")
     return (
