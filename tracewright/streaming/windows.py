@@ -8,11 +8,11 @@ attempt per epoch, so a batch replayed after a failure is never counted twice
 and nothing is deleted; readers take the newest value of every key. No watermark is used: a row arriving late, after
 later windows were seen, still updates its own window, and nothing is dropped.
 
-For events and jobs, de-duplication state grows with the distinct rows seen;
-on a cluster, use the RocksDB state store provider so that state lives on
-local disk and in the checkpoint rather than on the JVM heap. Usage, the
-largest table, is de-duplicated against a shared table instead of state
-(see ``usage_windows``).
+De-duplication state grows with the distinct rows seen, but each micro-batch
+costs only point lookups for its own rows, however long the history. On a
+cluster, use the RocksDB state store provider (with changelog checkpointing)
+so that state lives on executors' local disks and only changes are uploaded
+to the checkpoint.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from tracewright.functions.columns import cpu_seconds
 from tracewright.schemas import EVICT, MICROS_PER_HOUR, TASK_KEY, schema
 from tracewright.sources.attempts import read_committed, write_attempt
-from tracewright.streaming import usage_windows
 
 TEN_MINUTES = 600_000_000
 
@@ -39,11 +38,7 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
 
 
 def machine_cpu_windows(usage: DataFrame) -> DataFrame:
-    """CPU-seconds and rows per (machine, hour of start time) over distinct usage rows.
-
-    The streaming job computes the same result without de-duplication state
-    (see ``usage_windows``); this form serves batch runs and checks.
-    """
+    """CPU-seconds and rows per (machine, hour of start time) over distinct usage rows."""
     hour = F.floor(F.col("start_time") / F.lit(MICROS_PER_HOUR)).cast("bigint")
     return (
         usage.dropDuplicates()
@@ -132,12 +127,6 @@ def run_stream(
 ) -> DataFrame:
     """Run one named stream over what is available at ``source_path`` and return its current result."""
     table, build, keys = STREAMS[name]
-    if name == "stream_machine_cpu_windows":
-        usage_windows.start(read_stream(spark, source_path, table, max_files), out_dir, checkpoint).awaitTermination()
-        current = usage_windows.current_windows(spark, out_dir)
-        if current is None:
-            return spark.createDataFrame([], "machine_id bigint, hour bigint, cpu_seconds double, n_rows bigint")
-        return current
     aggregated = build(read_stream(spark, source_path, table, max_files))
     run_to_table(aggregated, out_dir, checkpoint).awaitTermination()
     latest = latest_by_key(spark, out_dir, keys)
