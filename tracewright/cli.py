@@ -33,7 +33,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.print_usage(sys.stderr)
         print(f"unknown analysis {args.name!r}; known: {', '.join(sorted(JOBS))}", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName(f"tracewright-{args.name}").getOrCreate()
+    # The web UI stays off unless the cluster's own configuration turns it on.
+    spark = (
+        SparkSession.builder.appName(f"tracewright-{args.name}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = JOBS[args.name](spark, args.root)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
