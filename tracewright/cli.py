@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.print_usage(sys.stderr)
         print(f"unknown analysis {args.name!r}; known: {', '.join(sorted(JOBS))}", file=sys.stderr)
         return 2
-    # The web UI stays off unless the cluster's own configuration turns it on.
+    # Batch runs need no interactive server, so the web UI stays off.
     spark = (
         SparkSession.builder.appName(f"tracewright-{args.name}")
         .config("spark.ui.enabled", "false")
