@@ -73,9 +73,16 @@ def task_class_eviction(task_events: DataFrame) -> DataFrame:
 
 
 def task_mean_requests(task_events: DataFrame) -> DataFrame:
-    """Per task: event count and the mean of each resource request, each skipping its NULLs."""
-    return task_summary(task_events).select(
-        *TASK_KEY, "n_events", "mean_cpu_request", "mean_memory_request", "mean_disk_space_request"
+    """Per task: event count and the mean of each resource request, each skipping its NULLs.
+
+    Means need no ordering, so this is a single hash aggregate (one shuffle)
+    rather than the two-stage summary.
+    """
+    return task_events.groupBy(*TASK_KEY).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.avg("cpu_request").alias("mean_cpu_request"),
+        F.avg("memory_request").alias("mean_memory_request"),
+        F.avg("disk_space_request").alias("mean_disk_space_request"),
     )
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tracewright.functions.columns import cpu_seconds, pearson
 from tracewright.operators.quantiles import lower_median_by
-from tracewright.operators.tasks import task_summary
 from tracewright.operators.topk import ranked
 from tracewright.plans.machines import MACHINE_STATE_CURRENT_SQL, machine_state_current
 from tracewright.schemas import EVICT, MICROS_PER_HOUR, MICROS_PER_SECOND, TASK_KEY, USAGE_MEASURES
@@ -186,7 +185,7 @@ WHERE cycles_per_instruction IS NOT NULL GROUP BY platform_id
 
 def memory_over_request(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     """Tasks whose peak memory use exceeded their largest memory request, with the excess."""
-    req = task_summary(task_events).select(*TASK_KEY, F.col("max_memory_request").alias("memory_request"))
+    req = task_events.groupBy(*TASK_KEY).agg(F.max("memory_request").alias("memory_request"))
     peak = task_usage.groupBy(*TASK_KEY).agg(F.max("maximum_memory_usage").alias("peak_memory"))
     return (
         req.join(peak, TASK_KEY, "inner")
