@@ -15,7 +15,7 @@ def odd_texts(seed: int = 7) -> list[tuple[int | None, str | None]]:
     words = ["".join(rng.choice("abcdeéñ") for _ in range(rng.randint(1, 7))) for _ in range(300)]
     prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
     shared, line = prose(60), "A line that many documents hold."
-    texts: list[tuple[int | None, str | None]] = [(None, "no id here\\n" + line), (None, None), (1, None), (2, ""), (3, "\n\n"), (4, " \t\n x"), (5, "one"), (6, "one two three four")]
+    texts: list[tuple[int | None, str | None]] = [(None, "no id here\n" + line), (None, None), (1, None), (2, ""), (3, "\n\n"), (4, " \t\n x"), (5, "one"), (6, "one two three four")]
     texts += [(10 + i, f"{prose(rng.randint(1, 120))}\n{line if i % 3 else line.upper()}  \n{prose(15)}") for i in range(40)]
     base = prose(150)
     texts += [(60 + i, base) for i in range(4)]

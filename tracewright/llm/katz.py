@@ -44,7 +44,7 @@ def discounts(count_of_counts: dict[int, int], largest: int = LARGEST_DISCOUNTED
     slope = np.polyfit(np.log(known), np.log([count_of_counts[r] for r in known]), 1)[0] if len(known) > 1 else 0.0
     tail = (largest + 1.0) ** (slope + 1)
     factors = {r: ((1 + 1 / r) ** (slope + 1) - tail) / (1 - tail) for r in range(1, largest + 1)} if slope < -1 else {}
-    return factors if factors and min(factors.values()) > 0 else {r: 1 - 0.5 / r for r in range(1, largest + 1)}
+    return {r: float(f) for r, f in factors.items()} if factors and min(factors.values()) > 0 else {r: 1 - 0.5 / r for r in range(1, largest + 1)}
 
 
 def _discounted(count: Column, table: DataFrame) -> Column:
