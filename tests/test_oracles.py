@@ -45,6 +45,7 @@ CASES = {
     "top_consumer_overlap": rankings.TOP_CONSUMER_OVERLAP_SQL,
     "usage_request_ratio_by_class": correlations.USAGE_REQUEST_RATIO_BY_CLASS_SQL,
     "task_lifecycle": lifecycle.TASK_LIFECYCLE_SQL,
+    "task_resubmission_chains": lifecycle.TASK_RESUBMISSION_CHAINS_SQL,
     "job_outcomes": lifecycle.JOB_OUTCOMES_SQL,
     "scheduling_delay_by_class": lifecycle.SCHEDULING_DELAY_BY_CLASS_SQL,
     "job_duration_histogram": lifecycle.JOB_DURATION_HISTOGRAM_SQL,

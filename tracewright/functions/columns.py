@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tracewright.schemas import MICROS_PER_SECOND
 
 # A base-10 integer, optionally signed, and a decimal number with an optional exponent.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -38,14 +38,15 @@ def cpu_seconds(rate: str = "cpu_rate", start: str = "start_time", end: str = "e
     )
 
 
-def pearson(x: Column | str, y: Column | str) -> Column:
-    """Population Pearson correlation as an aggregate; NULL when either side has no variance.
+#: A deviation below this share of the largest value is rounding: means of equal numbers can differ in the last digit.
+ROUNDING = 1e-12
+
 
-    ``corr`` would raise under ANSI mode on a constant column; dividing with
-    ``try_divide`` turns that case into NULL instead.
-    """
+def pearson(x: Column | str, y: Column | str) -> Column:
+    """Population Pearson correlation as an aggregate; NULL when either side has no variance beyond rounding."""
     x, y = col_of(x), col_of(y)
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    varies = [F.stddev_pop(c) > ROUNDING * F.max(F.abs(c)) for c in (x, y)]
+    return F.when(varies[0] & varies[1], F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def parse_long(text: Column) -> Column:

@@ -410,6 +410,11 @@ def approx_heavy_jobs(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_heavy_jobs(_t(spark, root, "task_usage"))
 
 
+def task_resubmission_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Every placement of every task, in order, with its machine and how it ended."""
+    return lifecycle.task_resubmission_chains(_t(spark, root, "task_events"))
+
+
 def user_program_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of the user / logical-job-name graph, labelled by their least user."""
     return programs.user_program_components(_t(spark, root, "job_events"))
@@ -525,6 +530,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_distinct_tasks_daily": approx_distinct_tasks_daily,
     "approx_heavy_jobs": approx_heavy_jobs,
     "user_program_components": user_program_components,
+    "task_resubmission_chains": task_resubmission_chains,
     "predict_eviction": predict_eviction,
     "predict_task_cpu": predict_task_cpu,
     "usage_profile_clusters": usage_profile_clusters,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.functions.columns import flag, nulls_first_key, percent
+from tracewright.functions.columns import flag, nulls_first_key, parse_double, percent
 from tracewright.operators.stats import correlate
 
 
@@ -128,7 +128,7 @@ def first_rows(df: DataFrame, order: list[Column], n: int = 20) -> DataFrame:
 # Scalar columns.
 def with_numeric(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """Text to a double; text that is not a number gives NULL."""
-    return df.withColumn(name or column, F.col(column).try_cast("double"))
+    return df.withColumn(name or column, parse_double(F.col(column)))
 
 
 def with_flag(df: DataFrame, predicate: Column, name: str = "flag") -> DataFrame:

@@ -131,6 +131,46 @@ def scheduling_delay_by_class(task_events: DataFrame) -> DataFrame:
     )
 
 
+def task_resubmission_chains(task_events: DataFrame) -> DataFrame:
+    """Per task, its placements in order, with the machine and how each one ended.
+
+    An event that ends a placement belongs to the latest one that began by then.
+    Rows are reduced to one per task, time and event type first, so repeated rows
+    and their order change nothing; the windows hold one task's events.
+    """
+    moments = task_events.where(F.col("event_type").between(1, 6)).groupBy(*TASK_KEY, "time", "event_type").agg(F.min("machine_id").alias("machine_id"))
+    begins = F.col("event_type") == 1
+    task = Window.partitionBy(*TASK_KEY)
+    numbered = moments.withColumn("attempt", F.sum(F.when(begins, 1).otherwise(0)).over(task.orderBy("time"))).where("attempt > 0")
+    attempts = numbered.groupBy(*TASK_KEY, "attempt").agg(
+        F.max(F.when(begins, F.col("machine_id"))).alias("machine_id"),
+        F.max(F.when(begins, F.col("time"))).alias("start_time"),
+        F.min(F.when(~begins, F.struct("time", "event_type"))).alias("end"),
+    )
+    evicted = F.when(F.col("end.event_type") == 2, 1).otherwise(0)
+    earlier = task.orderBy("attempt").rowsBetween(Window.unboundedPreceding, -1)
+    return attempts.select(
+        *TASK_KEY, "attempt", "machine_id", "start_time",
+        F.col("end.time").alias("end_time"), F.col("end.event_type").alias("end_event_type"),
+        F.coalesce(F.sum(evicted).over(earlier), F.lit(0)).cast("bigint").alias("prior_evictions"),
+    )
+
+
+TASK_RESUBMISSION_CHAINS_SQL = """
+WITH a AS (SELECT job_id, task_index, time AS start_time, min(machine_id) AS machine_id,
+                  row_number() OVER (PARTITION BY job_id, task_index ORDER BY time) AS attempt,
+                  lead(time) OVER (PARTITION BY job_id, task_index ORDER BY time) AS next_start
+           FROM task_events WHERE event_type = 1 GROUP BY job_id, task_index, time),
+e AS (SELECT a.job_id, a.task_index, attempt, min((t.time, t.event_type)) AS ended
+      FROM a JOIN task_events t ON t.job_id = a.job_id AND t.task_index = a.task_index AND t.event_type BETWEEN 2 AND 6
+           AND t.time >= start_time AND (next_start IS NULL OR t.time < next_start) GROUP BY ALL)
+SELECT job_id, task_index, attempt, machine_id, start_time, ended[1] AS end_time, ended[2] AS end_event_type,
+       coalesce(sum((ended[2] = 2)::INT) OVER (PARTITION BY job_id, task_index ORDER BY attempt
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS prior_evictions
+FROM a LEFT JOIN e USING (job_id, task_index, attempt)
+"""
+
+
 SCHEDULING_DELAY_BY_CLASS_SQL = """
 WITH t AS (
   SELECT job_id, task_index,

@@ -5,51 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.sources.tables import reliable_checkpoint
+from tracewright.operators.components import connected_components
 
 
-def user_program_components(job_events: DataFrame, max_rounds: int = 200) -> DataFrame:
+def user_program_components(job_events: DataFrame) -> DataFrame:
     """Connected components of the user / logical-job-name graph, labelled by their least user.
 
-    Labels start as each user's own name and spread by alternating minima:
-    a name takes the least label of its users, a user the least label of its
-    names, and then the label of its label (pointer jumping). Labels only
-    fall, and they stop changing once every user holds the least user of its
-    component; the number of rounds grows with the component diameter, not
-    the data size. Each round's labels are written as a table in the shared
-    work folder and read back, which cuts the lineage.
+    Each user is linked to the least user of every program they run, which
+    connects the same users as the programs do, with one edge per row.
     """
-    edges = (
-        job_events.where(F.col("user").isNotNull() & F.col("logical_job_name").isNotNull())
-        .select("user", "logical_job_name")
-        .distinct()
-    )
-    edges = reliable_checkpoint(edges, "program_edges")
-    labels = reliable_checkpoint(edges.select("user").distinct().withColumn("label", F.col("user")), "user_labels")
-    for _ in range(max_rounds):
-        by_name = edges.join(labels, "user").groupBy("logical_job_name").agg(F.min("label").alias("label"))
-        spread = edges.join(by_name, "logical_job_name").groupBy("user").agg(F.min("label").alias("new"))
-        spread_labels = labels.join(spread, "user", "left").select(
-            "user",
-            F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
-            (F.col("new") < F.col("label")).alias("moved"),
-        )
-        # Pointer jumping: a user's label is itself a user of the same component,
-        # whose own label may already be lower; following it halves long chains.
-        hop = spread_labels.select(F.col("user").alias("label"), F.col("label").alias("hop"))
-        step = spread_labels.join(hop, "label", "left").select(
-            "user",
-            F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
-            (F.col("moved") | F.coalesce(F.col("hop") < F.col("label"), F.lit(False))).alias("moved"),
-        )
-        step = reliable_checkpoint(step, "user_labels")
-        labels = step.select("user", "label")
-        if step.where(F.col("moved")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_users"))
-    return labels.join(sizes, "label").select("user", F.col("label").alias("component"), "n_users")
+    runs = job_events.where("user is not null and logical_job_name is not null").select("user", "logical_job_name").distinct()
+    least = runs.groupBy("logical_job_name").agg(F.min("user").alias("b"))
+    labels = connected_components(runs.join(least, "logical_job_name").select(F.col("user").alias("a"), "b"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_users"))
+    return labels.join(sizes, "component").select(F.col("node").alias("user"), "component", "n_users")
 
 
 USER_PROGRAM_COMPONENTS_SQL = """

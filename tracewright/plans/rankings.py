@@ -139,10 +139,11 @@ TOP_MEMORY_TASKS_SQL = _top_tasks_sql("canonical_memory_usage", "mean_canonical_
 def top_consumer_overlap(task_usage: DataFrame, k_cpu: int = 1000, k_memory: int = 1000) -> DataFrame:
     """How many tasks are both in the top k by mean CPU rate and the top k by mean canonical memory.
 
-    One per-task aggregate feeds both rankings; each top set holds at most k
+    One per-task aggregate, stored, feeds both rankings; each top set holds at most k
     rows, so their join is bounded by k and broadcast.
     """
     means = per_task.task_mean_usage(task_usage).select(*TASK_KEY, "mean_cpu_rate", "mean_canonical_memory")
+    means = reliable_checkpoint(means, "task_means")
     top_cpu = top_by_metric(means, "mean_cpu_rate", TASK_KEY, k_cpu).select(*TASK_KEY)
     top_mem = top_by_metric(means, "mean_canonical_memory", TASK_KEY, k_memory).select(*TASK_KEY)
     if k_memory <= DIRECT_LIMIT:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewright.functions.columns import cpu_seconds, pearson
+from tracewright.functions.columns import ROUNDING, cpu_seconds, pearson
 from tracewright.operators.quantiles import lower_median_by
 from tracewright.operators.topk import ranked
 from tracewright.plans.machines import MACHINE_STATE_CURRENT_SQL, machine_state_current
@@ -70,7 +70,7 @@ def anomalous_machine_hours(task_usage: DataFrame, threshold: float = 3.0) -> Da
     s = F.stddev_pop("cpu_used").over(w)
     scored = hourly.select("machine_id", "hour", "cpu_used", m.alias("m"), s.alias("s"))
     return scored.where(
-        (F.col("s") > 0) & (F.col("cpu_used") > F.col("m") + F.lit(threshold) * F.col("s"))
+        (F.col("s") > ROUNDING * F.col("m")) & (F.col("cpu_used") > F.col("m") + F.lit(threshold) * F.col("s"))
     ).select("machine_id", "hour", "cpu_used", ((F.col("cpu_used") - F.col("m")) / F.col("s")).alias("z"))
 
 

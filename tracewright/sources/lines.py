@@ -40,7 +40,7 @@ def distinct_lines(trace_lines: DataFrame) -> DataFrame:
 def split_trimmed(line: Column) -> Column:
     """Fields of a line: one trailing carriage return dropped, split at every comma, spaces trimmed,
     empty text and NA turned into NULL."""
-    raw = F.split(F.regexp_replace(line, "\r$", ""), ",", -1)
+    raw = F.split(F.regexp_replace(line, r"\r\z", ""), ",", -1)
     trimmed = F.transform(raw, lambda x: F.trim(x))
     return F.transform(trimmed, lambda x: F.when((x == "") | (x == "NA"), F.lit(None)).otherwise(x))
 
@@ -48,7 +48,7 @@ def split_trimmed(line: Column) -> Column:
 def split_positional(line: Column) -> Column:
     """Fields of a line split as a plain positional splitter does: no quoting, no trimming,
     trailing empty fields dropped, and an empty line giving no fields."""
-    body = F.regexp_replace(F.regexp_replace(line, "\r$", ""), ",+$", "")
+    body = F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), r",+\z", "")
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, ",", -1))
 
 
@@ -99,17 +99,13 @@ def _reason(source: str) -> Column:
 def classified_lines(trace_lines: DataFrame) -> DataFrame:
     """Distinct lines with their trimmed fields and the first reason each fails, NULL when well-formed.
 
-    Each source is classified by its own branch over its own rows, so every
-    branch carries only that source's rules; the branches are unioned.
+    The lines are read and de-duplicated once; each source's rules apply to its own rows.
     """
-    branches = []
+    lines = distinct_lines(trace_lines).withColumn("fields", split_trimmed(F.col("line")))
+    reason = F.lit("source")
     for source in LINE_SOURCES:
-        lines = distinct_lines(trace_lines.where(F.col("source") == source))
-        with_fields = lines.withColumn("fields", split_trimmed(F.col("line")))
-        branches.append(with_fields.withColumn("reason", _reason(source)))
-    other = distinct_lines(trace_lines.where(~F.col("source").isin(*LINE_SOURCES)))
-    branches.append(other.withColumn("fields", split_trimmed(F.col("line"))).withColumn("reason", F.lit("source")))
-    return reduce(DataFrame.unionByName, branches)
+        reason = F.when(F.col("source") == source, _reason(source)).otherwise(reason)
+    return lines.withColumn("reason", reason)
 
 
 def parse_lines(trace_lines: DataFrame, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ object stores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,6 +17,16 @@ from tracewright.sources.paths import list_files
 from tracewright.schemas import REQUIRED, SCHEMAS, schema
 
 
+#: Reads unquoted empty fields as NULL and leaves quoted ones empty; no field can hold it.
+_NO_VALUE = "\0"
+
+
+def _one_line(name: str) -> Column:
+    """A text column, failing on a line break, which would split a row of a shard in two."""
+    message = F.lit(f"{name} holds a line break, which a CSV shard cannot keep")
+    return F.when(F.col(name).rlike(r"[\r\n]"), F.raise_error(message).cast("string")).otherwise(F.col(name))
+
+
 def shard_files(spark: SparkSession, root: str, name: str) -> list[str]:
     """The shards of a table: every ``.csv.gz`` plus every ``.csv`` without a gzip twin.
 
@@ -45,7 +55,7 @@ def _text_schema(name: str) -> StructType:
 
 def read_csv(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
     """Read headerless CSV files (a path, glob or list; plain or gzip by suffix) as trace table ``name``."""
-    raw = spark.read.schema(_text_schema(name)).option("header", "false").option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.schema(_text_schema(name)).option("header", "false").option("mode", "PERMISSIVE").option("nullValue", _NO_VALUE).csv(path)
     cols = []
     for f in schema(name).fields:
         c = F.col(f.name)
@@ -71,10 +81,11 @@ def write_shards(df: DataFrame, root: str, name: str, n_shards: int, compression
     """
     folder = f"{root.rstrip('/')}/{name}"
     cols = [
-        (F.col(f.name).cast("int") if f.dataType.typeName() == "boolean" else F.col(f.name)).alias(f.name)
+        {"boolean": F.col(f.name).cast("int"), "string": _one_line(f.name)}.get(f.dataType.typeName(), F.col(f.name)).alias(f.name)
         for f in SCHEMAS[name].fields
     ]
     writer = df.select(*cols).repartition(n_shards).write.mode("errorifexists").option("header", "false")
+    writer = writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(folder)

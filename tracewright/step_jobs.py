@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracewright.functions.columns import first_by as first_value
+from tracewright.functions.columns import flag, nulls_first_key
 from tracewright.operators import steps
 from tracewright.operators.tasks import task_mean_requests, task_mean_usage
 from tracewright.operators.topk import top_by_metric
 from tracewright.plans import correlations, rankings
 from tracewright.schemas import EVICT, MACHINE_REMOVE, REQUIRED, TASK_KEY
 from tracewright.sources.lines import distinct_lines, split_positional
-from tracewright.sources.tables import read_table
+from tracewright.sources.tables import read_table, reliable_checkpoint
 
 
 def _machine_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -187,9 +189,9 @@ FROM task_events GROUP BY job_id, task_index
 def rate_by(spark: SparkSession, root: str) -> DataFrame:
     """Eviction rate per first scheduling class, from per-task flags."""
     events = read_table(spark, root, "task_events")
-    flags = steps.any_by(events, TASK_KEY, F.col("event_type") == EVICT, "evicted")
-    first = steps.first_by(events, TASK_KEY, "scheduling_class", ["time", "event_type"], "first_class")
-    return steps.rate_by(first.join(flags, TASK_KEY), ["first_class"], "evicted")
+    first = first_value(F.col("scheduling_class"), F.col("time"), F.col("event_type"), *nulls_first_key("scheduling_class"))
+    tasks = events.groupBy(*TASK_KEY).agg(first.alias("first_class"), F.max(flag(F.col("event_type") == EVICT)).alias("evicted"))
+    return steps.rate_by(tasks, ["first_class"], "evicted")
 
 
 RATE_BY_SQL = f"""
@@ -284,6 +286,7 @@ def join_top_sets(spark: SparkSession, root: str) -> DataFrame:
     means = task_mean_usage(read_table(spark, root, "task_usage")).select(
         *TASK_KEY, "mean_cpu_rate", "mean_canonical_memory"
     )
+    means = reliable_checkpoint(means, "task_means")
     cpu = top_by_metric(means, "mean_cpu_rate", TASK_KEY, 1000).select(*TASK_KEY)
     mem = top_by_metric(means, "mean_canonical_memory", TASK_KEY, 1000).select(*TASK_KEY)
     return cpu.join(F.broadcast(mem), TASK_KEY, "inner")
