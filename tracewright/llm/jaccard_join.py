@@ -14,7 +14,7 @@ Inside a region, documents become pivots in turn and their distance to the
 others is computed from whole texts. A document within reach of a pivot is linked
 to it. It leaves the region unless, by the triangle inequality, it could reach
 one that is not; those near the border are replicated into the next region. Regions
-are divided again, by eight times as many pivots each time, until none holds two
+are divided again, by four times as many pivots each time, until none holds two
 documents. A group of copies thus costs one comparison per document, not all pairs.
 
 Documents with equal shingle sets count as one throughout.
@@ -178,8 +178,10 @@ def near_duplicate_links(texts: DataFrame, regions: DataFrame) -> DataFrame:
     reach, slack = 1 - MIN_PERCENT / 100, 1e-9  # distances are quotients
     n_pivots = 1
     while True:
-        crowded = regions.groupBy("region").agg(F.count("*").alias("size")).where("size > 1").select("region")
-        regions = stored(regions.join(crowded, "region"), "regions")
+        # Regions with the same documents settle the same pairs, so one of them is enough.
+        members = regions.groupBy("region").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("one"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("two"))
+        distinct = members.where("size > 1").groupBy("size", "one", "two").agg(F.min("region").alias("region")).select("region")
+        regions = stored(regions.join(distinct, "region"), "regions")
         if regions.isEmpty():
             return links
         pivots = regions.groupBy("region", F.pmod(F.xxhash64("set_id"), F.lit(n_pivots))).agg(F.min(F.struct("set_id", "n")).alias("p")).select("region", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("pivot_n"))
@@ -196,7 +198,7 @@ def near_duplicate_links(texts: DataFrame, regions: DataFrame) -> DataFrame:
         inner = distances.where("near").join(border, ["region", "pivot"]).where(F.col("nearest_out").isNull() | (F.col("nearest_out") > F.col("d") + reach + slack))
         settled = inner.select("region", "set_id").unionByName(pivots.select("region", F.col("pivot").alias("set_id"))).distinct()
         regions = regions.join(settled, ["region", "set_id"], "left_anti")
-        n_pivots *= 8
+        n_pivots *= 4
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
