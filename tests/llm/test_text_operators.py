@@ -83,6 +83,23 @@ def test_near_duplicates(spark, root, rows):
     assert jaccard_join.near_duplicate_report(spark, f"{root[0]}/empty").count() == 0
 
 
+@pytest.mark.parametrize("block_documents", [8, 4096])
+def test_many_edited_copies(spark, block_documents):
+    """Copies of one text with few to many edits, so that some are linked only through others and some not at all."""
+    rng = random.Random(5)
+    base = [f"word{i}" for i in range(150)]
+    rows = []
+    for i in range(60):
+        words = list(base)
+        for _ in range(rng.randint(1, 7)):
+            words[rng.randrange(150)] = f"edit{rng.randint(0, 9)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = jaccard_join.near_duplicates(docs, block_documents).select("doc_id", "n_shingles", "component_id").collect()
+    assert 1 < len({r.component_id for r in found}) < 60
+    same(found, brute.near_groups(rows))
+
+
 def test_repetition(spark, docs, no_docs, rows):
     found = quality.repetition_measures(docs)
     same(found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed").collect(), brute.repetition(rows))

@@ -10,12 +10,16 @@ any other document, can't be linked and are out. For the rest, the shingles of
 the most common passages come last in the order, so that a license line makes no
 region of its own.
 
-Inside a region, documents become pivots in turn and their distance to the
-others is computed from whole texts. A document within reach of a pivot is linked
-to it. It leaves the region unless, by the triangle inequality, it could reach
-one that is not; those near the border are replicated into the next region. Regions
-are divided again, by four times as many pivots each time, until none holds two
-documents. A group of copies thus costs one comparison per document, not all pairs.
+Inside a region, one document becomes the pivot, and the others are compared with
+it from whole texts. Links found so far connect most copies of a text, and a
+region whose documents are all connected is closed. In an open one, only pairs
+that aren't connected yet matter. The triangle inequality settles most of those
+unseen: documents are represented by how many shingles fall into each of 256
+bins, and these profiles are never further apart than the sets themselves. What
+they leave open is compared from whole texts: first the closest partner of each
+document, which connects most of the rest, and then, in the regions that are still
+open, every pair left. Large regions are divided into blocks of documents, and
+each pair of blocks is a task's unit of work.
 
 Documents with equal shingle sets count as one throughout.
 """
@@ -40,6 +44,10 @@ MIN_PERCENT = 80
 MARGIN = 16
 #: Shingles that come last in the order of regions: at most so many, the most common ones.
 COMMON_SHINGLES = 1 << 18
+#: Bins of a document's profile.
+BINS = 256
+#: Documents of a region that are held side by side; larger regions are divided into blocks.
+BLOCK_DOCUMENTS = 4096
 
 
 def shingle_sets(texts: Texts, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -168,40 +176,102 @@ def _similarities(batch: pa.RecordBatch) -> Iterator[dict]:
     yield {"set_id": batch.column("set_id"), "pivot": batch.column("pivot"), "shared": both, "joint": joint}
 
 
-def near_duplicate_links(texts: DataFrame, regions: DataFrame) -> DataFrame:
+def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Of the pairs ``a`` and ``b`` of set ids, those within reach, from whole texts."""
+    sides = pairs.select(F.col("a").alias("set_id"), F.col("b").alias("pivot"))
+    compared = sides.join(texts, "set_id").join(texts.select(F.col("set_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    measured = map_arrow(compared.select("set_id", "pivot", "text", "pivot_text"), _similarities, "set_id long, pivot long, shared long, joint long")
+    near = measured.where(F.col("shared") * 100 >= F.col("joint") * MIN_PERCENT)
+    return stored(near.select(F.col("set_id").alias("a"), F.col("pivot").alias("b")), "near-pairs")
+
+
+def _profiles(batch: pa.RecordBatch) -> Iterator[dict]:
+    """How many shingles of each text fall into each bin, one byte a bin; more than 255 count as 255."""
+    for texts in blocks(batch.column("text")):
+        hashes, offsets = shingle_sets(texts)
+        bins = (hashes >> np.uint64(20)).astype(np.int64) % BINS
+        counts = np.bincount(owners(offsets) * BINS + bins, minlength=len(texts) * BINS)
+        profiles = np.minimum(counts, 255).astype(np.uint8).tobytes()
+        yield {
+            "set_id": batch.column("set_id")[texts.first : texts.first + len(texts)],
+            "profile": pa.array([profiles[i : i + BINS] for i in range(0, len(profiles), BINS)], pa.binary()),
+        }
+
+
+def _open_pairs(part: pa.Table, closest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one part of a region that may be linked and aren't connected; with ``closest``, one for each document at most."""
+    set_id, n, component, block = (part.column(c).to_numpy() for c in ("set_id", "n", "component", "block"))
+    profiles = np.frombuffer(b"".join(part.column("profile").to_pylist()), np.uint8).reshape(-1, BINS)
+    names, component, sizes = np.unique(component, return_inverse=True, return_counts=True)
+    across = block.min() != block.max()
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in np.flatnonzero(component != sizes.argmax()) if len(names) > 1 else ():
+        others = (component != component[i]) & (np.minimum(n, n[i]) * 100 >= np.maximum(n, n[i]) * MIN_PERCENT)
+        if across:
+            others &= block != block[i]
+        others = np.flatnonzero(others)
+        apart = (np.maximum(profiles[others], profiles[i]) - np.minimum(profiles[others], profiles[i])).sum(1, dtype=np.int64)
+        # Linked sets differ in (100 - MIN_PERCENT) / (100 + MIN_PERCENT) of their joint size at most.
+        within_reach = apart * (100 + MIN_PERCENT) <= (n[others] + n[i]) * (100 - MIN_PERCENT)
+        others, apart = others[within_reach], apart[within_reach]
+        if closest and len(others):
+            others = others[[apart.argmin()]]
+        left.append(np.full(len(others), set_id[i]))
+        right.append(set_id[others])
+    a, b = np.concatenate(left), np.concatenate(right)
+    return np.minimum(a, b), np.maximum(a, b)
+
+
+def _pairs_of_parts(batches: Iterator[pa.RecordBatch], closest: bool) -> Iterator[pa.RecordBatch]:
+    """:func:`_open_pairs` of each part, from rows sorted by part."""
+
+    def pairs(group: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(side) for side in _open_pairs(pa.Table.from_batches(group), closest)], names=["a", "b"])
+
+    held: list[pa.RecordBatch] = []  # rows of the last part, which may go on in the next batch
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        part = batch.column("part").to_numpy()
+        edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+        for low, high in zip(edges, edges[1:]):
+            if held and held[0].column("part")[0].as_py() != part[low]:
+                yield pairs(held)
+                held = []
+            held.append(batch.slice(low, high - low))
+    if held:
+        yield pairs(held)
+
+
+def near_duplicate_links(texts: DataFrame, regions: DataFrame, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """Links that connect every two documents of a region within reach of each other, directly or through others.
 
     ``texts`` has ``set_id`` and ``text``; ``regions`` has ``region``, ``set_id`` and
     ``n``, the size of the set. Returns ``a`` and ``b``.
     """
-    links = regions.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
-    reach, slack = 1 - MIN_PERCENT / 100, 1e-9  # distances are quotients
-    n_pivots = 1
-    while True:
-        # Regions with the same documents settle the same pairs, so one of them is enough.
-        members = regions.groupBy("region").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("one"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("two"))
-        distinct = members.where("size > 1").groupBy("size", "one", "two").agg(F.min("region").alias("region")).select("region")
-        regions = stored(regions.join(distinct, "region"), "regions")
-        if regions.isEmpty():
-            return links
-        pivots = regions.groupBy("region", F.pmod(F.xxhash64("set_id"), F.lit(n_pivots))).agg(F.min(F.struct("set_id", "n")).alias("p")).select("region", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("pivot_n"))
-        # Sets of very different size are further apart than two reaches, which settles them unseen.
-        placed = regions.join(pivots, "region").where(F.least("n", "pivot_n") >= (1 - 2 * reach - slack) * F.greatest("n", "pivot_n")).select("region", "set_id", "pivot")
-        pairs = placed.where("set_id != pivot").select("set_id", "pivot").distinct()
-        compared = pairs.join(texts, "set_id").join(texts.select(F.col("set_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
-        measured = stored(map_arrow(compared.select("set_id", "pivot", "text", "pivot_text"), _similarities, "set_id long, pivot long, shared long, joint long"), "similarities")
-        near = F.col("shared") * 100 >= F.col("joint") * MIN_PERCENT
-        links = links.unionByName(measured.where(near).select(F.col("set_id").alias("a"), F.col("pivot").alias("b")))
-
-        distances = placed.join(measured.select("set_id", "pivot", near.alias("near"), (1 - F.col("shared") / F.col("joint")).alias("d")), ["set_id", "pivot"])
-        border = distances.groupBy("region", "pivot").agg(F.min(F.when(~F.col("near"), F.col("d"))).alias("nearest_out"))
-        inner = distances.where("near").join(border, ["region", "pivot"]).where(F.col("nearest_out").isNull() | (F.col("nearest_out") > F.col("d") + reach + slack))
-        settled = inner.select("region", "set_id").unionByName(pivots.select("region", F.col("pivot").alias("set_id"))).distinct()
-        regions = regions.join(settled, ["region", "set_id"], "left_anti")
-        n_pivots *= 4
-
-
-def near_duplicates(docs: DataFrame) -> DataFrame:
+    regions = stored(regions, "regions")
+    # Regions with the same documents settle the same pairs, so one of them is enough.
+    members = regions.groupBy("region").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("one"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("two"), F.min(F.struct("set_id", "n")).alias("pivot"))
+    distinct = members.where("size > 1").groupBy("size", "one", "two").agg(F.min(F.struct("region", "pivot")).alias("r")).select("r.region", "size", F.col("r.pivot.set_id").alias("pivot"), F.col("r.pivot.n").alias("pivot_n"))
+    regions = stored(regions.join(distinct, "region"), "regions")
+    to_pivot = regions.where((F.col("set_id") != F.col("pivot")) & (F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * MIN_PERCENT))
+    links = _near(to_pivot.select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct(), texts)
+
+    profiles = stored(map_arrow(texts, _profiles, "set_id long, profile binary"), "profiles")
+    n_blocks = F.ceil(F.col("size") / block_documents)
+    for closest in (True, False):
+        groups = connected_components(links).select(F.col("node").alias("set_id"), "component")
+        placed = stored(regions.select("region", "set_id", "n", "size").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "open-regions")
+        still_open = placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("region")
+        blocked = placed.join(still_open, "region").withColumn("block", F.pmod(F.xxhash64("set_id"), n_blocks))
+        parts = blocked.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1))).withColumn("part", F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")))
+        work = parts.join(profiles, "set_id").select("part", "set_id", "n", "component", "block", "profile").repartition("part").sortWithinPartitions("part")
+        pairs = work.mapInArrow(lambda batches, closest=closest: _pairs_of_parts(batches, closest), "a long, b long").distinct()
+        links = links.unionByName(_near(pairs, texts))
+    return links
+
+
+def near_duplicates(docs: DataFrame, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``version``, ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest id that links lead to, the document itself
@@ -221,7 +291,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     common = shared.groupBy("region").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "region").limit(COMMON_SHINGLES).select("region").toArrow()["region"].to_numpy()
     enough = shared.groupBy("set_id").agg(F.count("*").alias("n_met")).join(sets, "set_id").where(F.col("n_met") * 100 >= F.col("n_shingles") * MIN_PERCENT).select("set_id")
     candidates = stored(candidates.join(enough, "set_id"), "candidate-texts")
-    groups = connected_components(near_duplicate_links(candidates, _rare_regions(candidates, common)))
+    groups = connected_components(near_duplicate_links(candidates, _rare_regions(candidates, common), block_documents))
 
     labelled = summaries.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
