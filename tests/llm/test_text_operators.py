@@ -62,6 +62,28 @@ def test_passages(spark, root, rows):
     assert repeats.repeat_report(spark, f"{root[0]}/empty").count() == 0
 
 
+def test_shared_strings_with_other_text_around(spark, monkeypatch):
+    """Strings shorter and longer than a passage in most of many made-up documents: no task gets all their surroundings."""
+    rng = random.Random(11)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = [letters(n) for n in (90, 170, 199, 230)]
+    rows = [(i, "".join(letters(250) + s for s in rng.sample(shared, 3)) + letters(250)) for i in range(80)]
+    limit, arrange = 12_000, repeats._arrange
+
+    def watched(batches, length):
+        batches, sizes = list(batches), Counter()
+        for batch in batches:
+            for anchor, content in zip(batch.column("anchor").to_pylist(), batch.column("content").to_pylist()):
+                sizes[anchor] += len(content)
+        assert max(sizes.values(), default=0) <= limit
+        yield from arrange(iter(batches), length)
+
+    monkeypatch.setattr(repeats, "COLLECTION_BYTES", limit)
+    monkeypatch.setattr(repeats, "_arrange", watched)
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256)).collect()
+    same(found, [(i, removed, spans, kept) for i, _, removed, spans, kept in brute.passages_removed(rows) if removed])
+
+
 def test_suffix_construction_on_random_strings():
     rng = random.Random(3)
     for trial in range(40):

@@ -6,6 +6,11 @@ fragments, runs of passages with one anchor, and only fragments whose anchor
 occurs again can hold a repeat. All fragments with the same anchor meet in one
 task, each distinct one once.
 
+A string that very many documents hold, with other text around it, would bring
+more fragments together than a task can arrange. Those are cut again by longer
+anchors, up to whole passages, until what shares an anchor fits. Equal passages
+have equal anchors of any length, so they still meet.
+
 The task builds the Burrows-Wheeler transform and the common prefixes of its
 fragments column by column: each round puts the next symbol, from the right, of
 every fragment into place, reading the two arrays from files in order and
@@ -31,7 +36,7 @@ from tracewright.llm.words import Texts, blocks, owners, span_hashes
 #: Bytes of a passage; at most 254, since common prefixes are kept in one byte.
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 64
-#: Symbols of the fragments that a task arranges at once, about; those of one anchor stay together.
+#: Symbols of the fragments that a task arranges at once, about. Fragments of one anchor that have more are cut again.
 COLLECTION_BYTES = 1 << 19
 
 _FRAGMENTS = "anchor long, doc_id long, version long, start int, size int, twice boolean"
@@ -47,16 +52,16 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def fragments(texts: Texts, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def fragments(texts: Texts, passage: int = PASSAGE_BYTES, anchor_bytes: int = ANCHOR_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, first byte and size of each fragment of a block, and whether its anchor stands in it twice or more.
 
     Every passage lies in exactly one fragment.
     """
     if len(texts.data) < passage:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, dtype=bool),)
-    at = np.arange(len(texts.data) - ANCHOR_BYTES + 1)
-    hashes = span_hashes(texts.data, at, at + ANCHOR_BYTES, fold_case=False)
-    anchors = _sliding_min(hashes, passage - ANCHOR_BYTES + 1)
+    at = np.arange(len(texts.data) - anchor_bytes + 1)
+    hashes = span_hashes(texts.data, at, at + anchor_bytes, fold_case=False)
+    anchors = _sliding_min(hashes, passage - anchor_bytes + 1)
     last = texts.offsets[1:][owners(texts.offsets)[: len(anchors)]] - passage  # last passage of the text that a byte is in
     inside = np.arange(len(anchors)) <= last
     begins = np.ones(len(anchors) + 1, dtype=bool)
@@ -72,7 +77,7 @@ def fragments(texts: Texts, passage: int = PASSAGE_BYTES) -> tuple[np.ndarray, n
         starts, ends = np.repeat(starts, parts) + number * passage, np.repeat(ends, parts)
         ends = np.minimum(ends, starts + passage)
     sizes = ends - starts + passage - 1
-    spans = sizes - ANCHOR_BYTES + 1
+    spans = sizes - anchor_bytes + 1
     edges = np.cumsum(spans) - spans
     is_anchor = hashes[np.arange(spans.sum()) + np.repeat(starts - edges, spans)] == np.repeat(anchors[starts], spans)
     twice = np.add.reduceat(is_anchor, edges, dtype=np.int64) > 1 if len(edges) else np.zeros(0, dtype=bool)
@@ -192,45 +197,30 @@ def _arrange(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield solved(waiting + group)
 
 
-def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by anchor, those whose anchor stands in another row, or in the same one again."""
-    held, recurs = None, False  # the last row, and whether one before it has its anchor
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        anchor = batch.column("anchor").to_numpy()
-        same = anchor[1:] == anchor[:-1]
-        shared = np.append(same, False) | np.append(False, same) | batch.column("twice").to_numpy(zero_copy_only=False)
-        if held is not None:
-            goes_on = held.column("anchor")[0].as_py() == anchor[0]
-            shared[0] |= goes_on
-            if recurs or goes_on:
-                yield held
-        recurs, held = bool(shared[-1]), batch.slice(batch.num_rows - 1)
-        shared[-1] = False
-        yield batch.filter(pa.array(shared))
-    if held is not None and recurs:
-        yield held
-
-
-def repeated_runs(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
+def _recurring(found: DataFrame) -> DataFrame:
+    """The fragments whose anchor stands in another one, or in the same one again."""
+    found = stored(found, "fragments")
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice")
+    return found.join(anchors.select("anchor"), "anchor", "left_semi")
+
+
+def repeated_runs(texts: DataFrame, passage: int = PASSAGE_BYTES, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """Texts that may hold repeats, with their repeated bytes: ``doc_id``, ``version``, ``text``, ``runs``.
 
-    ``runs`` lists first byte and end of the repeated stretches, as arrays that may
-    overlap. A null or short text has none, repeated rows repeat each other whole.
+    ``texts`` has ``doc_id``, ``version`` and ``text`` as bytes. ``runs`` lists first
+    byte and end of the repeated stretches, as arrays that may overlap. A short text
+    has none, repeated rows repeat each other whole.
     """
-    texts = keyed_texts(docs)
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
         for block in blocks(batch.column("text")):
-            anchor, start, size, twice = fragments(block, passage)
+            anchor, start, size, twice = fragments(block, passage, anchor_bytes)
             own = np.searchsorted(block.offsets, start, side="right") - 1
             rows = block.first + own
             yield {"anchor": anchor, "doc_id": batch.column("doc_id").to_numpy()[rows], "version": batch.column("version").to_numpy()[rows], "start": (start - block.offsets[own]).astype(np.int32), "size": size.astype(np.int32), "twice": twice}
 
     def cut_out(batch: pa.RecordBatch) -> Iterator[dict]:
-        for row, (text, parts) in enumerate(zip(batch.column("text").to_pylist(), batch.column("parts").to_pylist())):
-            raw = text.encode()
+        for row, (raw, parts) in enumerate(zip(batch.column("text").to_pylist(), batch.column("parts").to_pylist())):
             yield {
                 "anchor": pa.array([p["anchor"] for p in parts], pa.int64()),
                 "doc_id": np.full(len(parts), batch.column("doc_id")[row].as_py()),
@@ -239,13 +229,22 @@ def repeated_runs(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
                 "content": pa.array([raw[p["start"] : p["start"] + p["size"]] for p in parts], pa.binary()),
             }
 
-    found = map_arrow(texts, cut, _FRAGMENTS).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_recurring, _FRAGMENTS)
-    parts = found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("parts"))
+    parts = _recurring(map_arrow(texts, cut, _FRAGMENTS)).groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("parts"))
     candidates = stored(texts.join(parts, ["doc_id", "version"]), "repeat-candidates")
     places = map_arrow(candidates, cut_out, "anchor long, doc_id long, version long, start int, content binary").withColumn("fragment", F.xxhash64("content"))
-    distinct = places.groupBy("anchor", "fragment").agg(F.first("content").alias("content"), F.count("*").alias("n"))
-    arranged = distinct.repartition("anchor").sortWithinPartitions("anchor", "fragment").select("anchor", "fragment", "content", "n")
-    repeated = stored(arranged.mapInArrow(lambda batches: _arrange(batches, passage), "anchor long, fragment long, runs array<int>").where(F.size("runs") > 0), "repeated-fragments")
+    distinct = stored(places.groupBy("anchor", "fragment").agg(F.first("content").alias("content"), F.count("*").alias("n")), "distinct-fragments")
+    large = stored(distinct.groupBy("anchor").agg(F.sum(F.octet_length("content")).alias("size")).where(F.col("size") > COLLECTION_BYTES).select("anchor"), "large-anchors")
+    cut_again = anchor_bytes < passage and not large.isEmpty()  # fragments of one whole passage are few
+
+    together = distinct.join(large, "anchor", "left_anti") if cut_again else distinct
+    arranged = together.repartition("anchor").sortWithinPartitions("anchor", "fragment").select("anchor", "fragment", "content", "n")
+    repeated = arranged.mapInArrow(lambda batches: _arrange(batches, passage), "anchor long, fragment long, runs array<int>").where(F.size("runs") > 0)
+    if cut_again:
+        crowded = distinct.join(large, "anchor")
+        whole = crowded.where("n > 1").select("anchor", "fragment", F.array(F.lit(0), F.octet_length("content")).alias("runs"))
+        inner = repeated_runs(crowded.select(F.col("anchor").alias("doc_id"), F.col("fragment").alias("version"), F.col("content").alias("text")), passage, passage - (passage - anchor_bytes) // 4)
+        repeated = repeated.unionByName(whole).unionByName(inner.select(F.col("doc_id").alias("anchor"), F.col("version").alias("fragment"), "runs"))
+    repeated = stored(repeated, "repeated-fragments")
     runs = places.drop("content").join(repeated, ["anchor", "fragment"]).select("doc_id", "version", F.transform("runs", lambda x: x + F.col("start")).alias("runs"))
     return candidates.select("doc_id", "version", "text").join(runs.groupBy("doc_id", "version").agg(F.flatten(F.collect_set("runs")).alias("runs")), ["doc_id", "version"])
 
@@ -256,7 +255,7 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
     def removed(batch: pa.RecordBatch) -> Iterator[dict]:
         n_removed, n_spans, kept = [], [], []
         for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs")):
-            raw = np.frombuffer(text.encode(), np.uint8)
+            raw = np.frombuffer(text, np.uint8)
             edges = np.asarray(runs.values, dtype=np.int64)
             change = np.bincount(edges[::2], minlength=len(raw) + 1) - np.bincount(edges[1::2], minlength=len(raw) + 1)
             gone = np.cumsum(change)[:-1] > 0
@@ -265,7 +264,8 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
             kept.append(raw[~gone].tobytes())
         yield {"doc_id": batch.column("doc_id"), "version": batch.column("version"), "n_removed": pa.array(n_removed, pa.int64()), "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary())}
 
-    return map_arrow(repeated_runs(docs, passage), removed, "doc_id long, version long, n_removed long, n_spans long, kept binary")
+    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    return map_arrow(repeated_runs(texts, passage), removed, "doc_id long, version long, n_removed long, n_spans long, kept binary")
 
 
 def repeat_report(spark: SparkSession, root: str) -> DataFrame:
