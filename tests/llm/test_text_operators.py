@@ -122,6 +122,18 @@ def test_many_edited_copies(spark, block_documents):
     same(found, brute.near_groups(rows))
 
 
+def test_one_of_each_group(spark):
+    """Made-up rows that repeat, share an id or have none."""
+    text = " ".join(f"word{i}" for i in range(60))
+    near, other = text + " end", "quite another text that has nothing in common with the first"
+    rows = [(1, text, "b"), (1, text, "a"), (1, near, "c"), (2, text, "d"), (1, other, "e"), (None, other + " one", "f"), (None, "alone without any id at all here", "g"), (None, "alone without any id at all here", "g"), (3, "", "h"), (3, None, "h"), (4, "", "i"), (5, "a text of its own, once", "j")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = [tuple(r) for r in jaccard_join.one_of_each_group(docs).collect()]
+    first = [r for r in found if r[1] in (text, near)]
+    assert first in ([(1, text, "a")], [(1, near, "c")])
+    same([r for r in found if r not in first], [(None, other + " one", "f"), (None, "alone without any id at all here", "g"), (3, "", "h"), (4, "", "i"), (5, "a text of its own, once", "j")])
+
+
 def test_repetition(spark, docs, no_docs, rows):
     found = quality.repetition_measures(docs)
     same(found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed").collect(), brute.repetition(rows))

@@ -272,11 +272,11 @@ def near_duplicate_links(texts: DataFrame, regions: DataFrame, block_documents:
 
 
 def near_duplicates(docs: DataFrame, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``version``, ``n_shingles`` and ``component_id``.
+    """Per row of ``docs``: ``doc_id``, ``version``, ``n_shingles``, ``component`` and ``component_id``.
 
     ``component_id`` is the smallest id that links lead to, the document itself
-    included. Documents without words are linked with nothing, equal ones
-    neither. ``doc_id`` and ``component_id`` are numbers from
+    included. Groups that share that id differ in ``component``. Documents without
+    words are linked with nothing, equal ones neither. ``doc_id`` and ``component_id`` are numbers from
     :func:`~tracewright.llm.frames.id_key`.
     """
     texts = keyed_texts(docs)
@@ -296,14 +296,25 @@ def near_duplicates(docs: DataFrame, block_documents: int = BLOCK_DOCUMENTS) ->
     labelled = summaries.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     own = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return labelled.join(least, "component", "left").select("doc_id", "version", "n_shingles", own.alias("component_id"))
+    return labelled.join(least, "component", "left").select("doc_id", "version", "n_shingles", "component", own.alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, of the smallest id in each group of near duplicates; of repeated rows one."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_copy_id"), F.col("version").alias("_copy_version")).distinct()
+    """One row of ``docs``, with all its columns, of each group of near duplicates; of repeated rows one.
+
+    It is the one of the smallest id. Of several texts with that id the one with the
+    smallest hash stays, and of rows that differ only in other columns the first by these.
+    """
+    group = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.xxhash64("doc_id", "version"))  # texts without words only repeat themselves
+    rows = near_duplicates(docs).groupBy((F.col("n_shingles") > 0).alias("has_words"), group.alias("group"), "doc_id", "version").agg(F.count("*").alias("n"))
+    first = rows.groupBy("has_words", "group").agg(F.min(F.struct("doc_id", "version", "n")).alias("first"))
+    kept = stored(first.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.version").alias("_kept_version"), F.col("first.n").alias("_n")), "first-of-groups")
+
     version = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
-    return docs.join(copies, (id_key() == F.col("_copy_id")) & (version == F.col("_copy_version")), "left_anti")
+    same = (id_key() == F.col("_kept_id")) & (version == F.col("_kept_version"))
+    others = F.to_json(F.struct(*[F.col(c) for c in docs.columns if c != "text"]))
+    repeated = docs.join(kept.where("_n > 1"), same).groupBy("_kept_id", "_kept_version").agg(F.min_by(F.struct(*docs.columns), F.struct(F.col("text").isNull(), others)).alias("_row"))
+    return docs.join(kept.where("_n = 1"), same, "left_semi").unionByName(repeated.select("_row.*"))
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
