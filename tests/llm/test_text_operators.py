@@ -219,14 +219,15 @@ def test_scores(spark, docs, no_docs, rows):
 
 
 def test_captures_are_judged_as_of_their_time(spark):
-    entries = [("spam", "bad.example", "2024-01-10", True), ("spam", "bad.example", "2024-02-10", False), ("spam", "bad.example", "2024-02-10", False), ("adult", "ok.example/x", "2024-01-01", True), ("odd", None, "2024-01-01", True)]
+    entries = [("spam", "bad.example", "2024-01-10", True), ("spam", "bad.example", "2024-02-10", False), ("spam", "bad.example", "2024-02-10", False), ("adult", "ok.example/x", "2024-01-01", True), ("deep", "ok.example/p/q/r", "2024-01-01", True), ("odd", None, "2024-01-01", True)]
     captures = [
         (1, "https://www.BAD.example/a?b", "2024-01-09"), (2, "http://bad.example:80", "2024-01-10"), (3, "https://u:p@a.b.bad.example#f", "2024-02-09"), (4, "https://bad.example/", "2024-02-10"),
-        (5, "https://ok.example/x/y", "2024-05-01"), (6, "https://ok.example/xy", "2024-05-01"), (7, None, "2024-05-01"), (8, "not an address", "2024-05-01"), (9, "https://bad.example/", None), (3, "https://u:p@a.b.bad.example#f", "2024-02-09"),
+        (5, "https://ok.example/x/y", "2024-05-01"), (6, "https://ok.example/xy", "2024-05-01"), (7, None, "2024-05-01"), (8, "not an address", "2024-05-01"), (9, "https://bad.example/", None),
+        (10, "https://www.ok.example/p/Q/r/s.html?t=/u", "2024-05-01"), (11, "https://ok.example/p/q/r/", "2024-05-01"), (12, "https://ok.example/p/q/rs", "2024-05-01"), (13, "https://ok.example/p/q?/r", "2024-05-01"), (3, "https://u:p@a.b.bad.example#f", "2024-02-09"),
     ]
     found = url_filters.judge_captures(
         spark.createDataFrame(captures, "page_id int, url string, fetched_at string").withColumn("fetched_at", F.to_timestamp("fetched_at")).withColumn("pattern", F.lit("own")),
         spark.createDataFrame(entries, "list_name string, pattern string, changed_at string, listed boolean").withColumn("changed_at", F.to_timestamp("changed_at")),
     )
-    same(found.select("page_id", "block_lists", "blocked").collect(), [(i, {2: "spam", 3: "spam", 5: "adult"}.get(i, ""), i in (2, 3, 5)) for i, *_ in captures])
+    same(found.select("page_id", "block_lists", "blocked").collect(), [(i, {2: "spam", 3: "spam", 5: "adult", 10: "deep", 11: "deep"}.get(i, ""), i in (2, 3, 5, 10, 11)) for i, *_ in captures])
     assert found.where("pattern = 'own'").count() == len(captures)

@@ -5,10 +5,11 @@ site or a part of one. They become validity intervals, and an as-of join finds
 the entries active at each capture's fetch time. Later changes to a list never
 rewrite old verdicts.
 
-Captures far outnumber sites. Entries are matched with the distinct sites first,
-which gives each site a short timeline; a capture then looks up its moment in
-its own site's timeline. A site with a large share of all captures has one row on
-the timeline side, so the join can split its captures over many tasks.
+Pages are captured again and again. Entries are matched with the distinct
+addresses first, which gives each address a short timeline; a capture then looks
+up its moment in its own address's timeline. An address with a large share of all
+captures has one row on the timeline side, so the join can split its captures over
+many tasks.
 """
 
 from __future__ import annotations
@@ -18,21 +19,22 @@ from pyspark.sql import functions as F
 
 #: Scheme, optional user, then host; anything else isn't a web address.
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)"
-_SECTION = r"^[^:]+://[^/?#]+/([^/?#]+)"
+_PATH = r"^[^:]+://[^/?#]+([^?#]*)"
 
 
-def site(url: str) -> Column:
-    """Host of an address in small letters, and the first part of its path if there is one: ``host/part``."""
-    host, section = F.regexp_extract(url, _HOST, 1), F.regexp_extract(url, _SECTION, 1)
-    return F.when(host != "", F.concat(F.lower(host), F.when(section != "", F.concat(F.lit("/"), section)).otherwise("")))
+def address(url: str) -> Column:
+    """Host of an address in small letters with its path, if there is one: ``host/part/part``."""
+    host, path = F.regexp_extract(url, _HOST, 1), F.regexp_extract(url, _PATH, 1)
+    return F.when(host != "", F.concat(F.lower(host), F.regexp_replace(path, "/+(?=/|$)", "")))
 
 
 def _patterns(name: Column) -> Column:
-    """All entries that would cover a site: its host and parent domains, each alone and with the path part."""
-    host, section = F.split_part(name, F.lit("/"), F.lit(1)), F.split_part(name, F.lit("/"), F.lit(2))
-    labels = F.split(host, r"\.")
+    """All entries that would cover an address: its host and parent domains, each alone and with every beginning of the path."""
+    parts = F.split(name, "/")
+    labels = F.split(parts[0], r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    return F.when(section == "", domains).otherwise(F.concat(domains, F.transform(domains, lambda d: F.concat(d, F.lit("/"), section))))
+    paths = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.concat(F.array(F.lit("")), F.slice(parts, 2, n - 1)), "/"))
+    return F.flatten(F.transform(domains, lambda d: F.transform(paths, lambda p: F.concat(d, p))))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -54,18 +56,18 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     named like a result. A capture with a null, or whose address has no host,
     matches nothing. ``block_lists`` is sorted and comma-joined.
     """
-    sites = captures.select(F.lower(site("url")).alias("site")).where("site is not null").distinct()
+    addresses = captures.select(F.lower(address("url")).alias("address")).where("address is not null").distinct()
     timelines = (
-        sites.select("site", F.explode(_patterns(F.col("site"))).alias("pattern"))
+        addresses.select("address", F.explode(_patterns(F.col("address"))).alias("pattern"))
         .join(validity_intervals(entries), "pattern")
-        .groupBy("site").agg(F.collect_list(F.struct("valid_from", "valid_to", "list_name")).alias("timeline"))
-        .withColumnRenamed("site", "_site").withColumnRenamed("timeline", "_timeline")
+        .groupBy("address").agg(F.collect_list(F.struct("valid_from", "valid_to", "list_name")).alias("timeline"))
+        .withColumnRenamed("address", "_address").withColumnRenamed("timeline", "_timeline")
     )
     active = F.filter("_timeline", lambda e: (e["valid_from"] <= F.col("fetched_at")) & (e["valid_to"].isNull() | (F.col("fetched_at") < e["valid_to"])))
     n_entries = F.coalesce(F.when(F.col("fetched_at").isNotNull(), F.size(active)), F.lit(0)).cast("long")
     lists = F.array_join(F.array_sort(F.array_distinct(F.transform(active, lambda e: e["list_name"]))), ",")
     return (
-        captures.join(timelines, F.lower(site("url")) == F.col("_site"), "left")
+        captures.join(timelines, F.lower(address("url")) == F.col("_address"), "left")
         .withColumns({"n_entries": n_entries, "block_lists": F.coalesce(lists, F.lit("")), "blocked": n_entries > 0})
-        .drop("_site", "_timeline")
+        .drop("_address", "_timeline")
     )
