@@ -105,32 +105,38 @@ def repetition(rows):
         yield doc_id, len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), repeated, len(covered), failed
 
 
-def katz(rows, held_out, discounts):
-    """Scores by a pair model, evaluated token by token."""
-    tokens = [[*WORD.findall((text or "").translate(LOWER)), None] for _, text in rows]
+def katz(rows, held_out, discounts, order):
+    """Scores by a backoff model, evaluated token by token."""
+    tokens = [["\n", *WORD.findall((text or "").translate(LOWER)), None] for _, text in rows]
     training = [t for t, out in zip(tokens, held_out) if not out]
-    words = Counter(w for t in training for w in t)
-    pairs = Counter(p for t in training for p in zip(["\n", *t[:-1]], t))
+    words = Counter(w for t in training for w in t[1:])
     total = sum(words.values())
-    by_word, by_pair = discounts(Counter(words.values())), discounts(Counter(pairs.values()))
+    by_word = discounts(Counter(words.values()))
     single = {w: n * by_word.get(n, 1) / (total + 1) for w, n in words.items()}
     unknown = 1 - sum(single.values())
-    seen, kept, covered = Counter(), Counter(), Counter()
-    for (context, word), n in pairs.items():
-        seen[context] += n
-        kept[context] += n * by_pair.get(n, 1)
-        covered[context] += single[word]
-    for context in seen:
-        seen[context] += seen[context] - kept[context] < 1e-6
+    own, free, covered = {}, {(): unknown}, Counter()
 
     def probability(context, word):
-        if (context, word) in pairs:
-            return pairs[context, word] * by_pair.get(pairs[context, word], 1) / seen[context]
-        weight = (1 - kept[context] / seen[context]) / max(1 - covered[context], unknown) if context in seen else 1
-        return weight * single.get(word, unknown)
-
-    for context in list(seen)[:20]:
-        assert math.isclose(sum(probability(context, w) for w in words) + probability(context, "\n never"), 1, rel_tol=1e-9)
+        if not context:
+            return single.get(word, unknown)
+        if (context, word) in own:
+            return own[context, word]
+        weight = free[context] / max(1 - covered[context], free[context[1:]]) if context in free else 1
+        return weight * probability(context[1:], word)
+
+    for size in range(1, order):
+        grams = Counter((tuple(t[i - size : i]), t[i]) for t in training for i in range(size, len(t)))
+        factors, seen, kept = discounts(Counter(grams.values())), Counter(), Counter()
+        for (context, word), n in grams.items():
+            seen[context] += n
+            kept[context] += n * factors.get(n, 1)
+            covered[context] += probability(context[1:], word)
+        for context in seen:
+            seen[context] += seen[context] - kept[context] < 1e-6
+            free[context] = 1 - kept[context] / seen[context]
+        own |= {(context, word): n * factors.get(n, 1) / seen[context] for (context, word), n in grams.items()}
+        for context in list(seen)[:20]:
+            assert math.isclose(sum(probability(context, w) for w in words) + probability(context, "\n never"), 1, rel_tol=1e-9)
     for t in tokens:
-        base = sum(math.log10((words[w] + 0.5) / (total + 0.5 * (len(words) + 1))) for w in t)
-        yield len(t), sum(words[w] > 0 for w in t), total, base, sum(math.log10(probability(c, w)) for c, w in zip(["\n", *t[:-1]], t))
+        base = sum(math.log10((words[w] + 0.5) / (total + 0.5 * (len(words) + 1))) for w in t[1:])
+        yield len(t) - 1, sum(words[w] > 0 for w in t[1:]), total, base, sum(math.log10(probability(tuple(t[max(0, i - order + 1) : i]), t[i])) for i in range(1, len(t)))

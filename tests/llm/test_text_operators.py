@@ -208,10 +208,11 @@ def test_permutation(total):
     assert total < 17 or order.tolist() != training_order.permute(np.arange(total), total, key=6).tolist()
 
 
-def test_scores(spark, docs, no_docs, rows):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores(spark, docs, no_docs, rows, order):
     out = [i is not None and i % 3 == 0 for i, _ in rows]
-    found = katz.score_documents(docs, F.coalesce(id_value() % 3 == 0, F.lit(False))).collect()
-    expected = [(i, o, *scores) for (i, _), o, scores in zip(rows, out, brute.katz(rows, out, katz.discounts))]
+    found = katz.score_documents(docs, F.coalesce(id_value() % 3 == 0, F.lit(False)), order).collect()
+    expected = [(i, o, *scores) for (i, _), o, scores in zip(rows, out, brute.katz(rows, out, katz.discounts, order))]
     order = lambda r: (repr(r[0]), r[2], r[3], round(r[5], 6))
     for a, b in zip(sorted(map(tuple, found), key=order), sorted(expected, key=order), strict=True):
         assert a[:5] == b[:5] and a[5:] == pytest.approx(b[5:], rel=1e-9)

@@ -1,21 +1,22 @@
-"""Score texts with a Katz backoff model of word pairs, trained on the corpus itself.
+"""Score texts with a Katz backoff model of word n-grams, trained on the corpus itself.
 
-The model keeps the counts of all word pairs of the training documents, in
-tables partitioned by word. Counts up to five are lowered by Good-Turing
+The model keeps the counts of all runs of two words up to its order in the
+training documents, in a table for each size. Counts up to five are lowered by Good-Turing
 discounts; what that frees in a context goes to the words never seen there, in
-proportion to their own discounted frequency. The backoff weight of each context
+proportion to their probability after the context without its first word. The backoff weight of each context
 is computed from all its continuations, so that its probabilities sum to one.
 Words that training lacks share one entry for the unknown word.
 
-A token's probability is that of its pair if training has it, and else the
-context's weight times the word's own. Documents are scored with two joins: one
-for each document's words, as if every pair backed off, and one for its pairs
-that the model has, which puts the difference right.
+A token's probability is that of its longest run if training has it, and else the
+context's weight times that of the next shorter run. Documents are scored with
+joins: for their words and contexts, as if every run backed off, and for the runs
+that the model has, which put the difference right.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.llm.frames import documents, id_value, keyed_texts, map_arrow, stored
-from tracewright.llm.words import blocks, find_words
+from tracewright.llm.words import blocks, find_words, ngram_hashes
 
+#: Words of the longest runs that are counted.
+ORDER = 3
 #: Larger counts are taken as they are.
 LARGEST_DISCOUNTED = 5
 #: Stand for a text's end, which is a token, and for its beginning, which is only a context.
 END, BEGIN = np.uint64(0), np.uint64(1)
 
-_PAIRS = "doc long, training boolean, context long, word long, n long"
+_GRAMS = "doc long, training boolean, context long, shorter long, word long, n long"
 
 
 def discounts(count_of_counts: dict[int, int], largest: int = LARGEST_DISCOUNTED) -> dict[int, float]:
@@ -56,19 +59,23 @@ def _discounted(count: Column, table: DataFrame) -> Column:
     return count * factor
 
 
-def _document_pairs(batch: pa.RecordBatch) -> Iterator[dict]:
-    """How often each document has each pair of neighbouring tokens."""
+def _document_grams(batch: pa.RecordBatch, size: int) -> Iterator[dict]:
+    """How often each document has each run of ``size`` tokens: the last one, and the others as its context."""
     for texts in blocks(batch.column("text")):
         words = find_words(texts)
-        size = np.diff(words.offsets)
-        ends = words.offsets[1:]
-        word = np.insert(np.maximum(words.hashes, np.uint64(2)), ends, END)
-        begins = np.cumsum(size + 1) - size - 1
-        context = np.roll(word, 1)
-        context[begins] = BEGIN
-        doc = np.repeat(np.arange(len(texts)), size + 1)
+        length = np.diff(words.offsets) + 2
+        ends = np.cumsum(length)
+        token = np.zeros(length.sum(), np.uint64)
+        inner = np.ones(len(token), dtype=bool)
+        inner[ends - length] = inner[ends - 1] = False
+        token[inner] = np.maximum(words.hashes, np.uint64(2))
+        token[ends - length], token[ends - 1] = BEGIN, END
+
+        at = np.flatnonzero(np.arange(len(token)) - np.repeat(ends - length, length) >= size - 1)
+        doc, word = np.repeat(np.arange(len(texts)), length)[at], token[at]
+        context, shorter = (_contexts(token, n)[at - n] for n in (size - 1, size - 2))
         order = np.lexsort((word, context, doc))
-        word, context, doc = word[order], context[order], doc[order]
+        word, context, shorter, doc = word[order], context[order], shorter[order], doc[order]
         new = np.ones(len(word), dtype=bool)
         new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1]) | (doc[1:] != doc[:-1])
         at = np.flatnonzero(new)
@@ -77,50 +84,69 @@ def _document_pairs(batch: pa.RecordBatch) -> Iterator[dict]:
             "doc": batch.column("doc").to_numpy()[rows],
             "training": batch.column("training").to_numpy(zero_copy_only=False)[rows],
             "context": context[at].view(np.int64),
+            "shorter": shorter[at].view(np.int64),
             "word": word[at].view(np.int64),
             "n": np.diff(np.append(at, len(word))),
         }
 
 
+def _contexts(token: np.ndarray, n: int) -> np.ndarray:
+    """A number for the ``n`` tokens from each place on: a single token's own, and 0 for none."""
+    return ngram_hashes(token, n) if n > 1 else token if n else np.zeros(len(token) + 1, np.uint64)
+
+
 class KatzModel:
-    """Stored tables ``words`` (count, log10 probability, log10 backoff weight) and ``pairs`` (log10 gain over backing off)."""
+    """Stored tables ``words`` (count, log10 probability, log10 backoff weight), ``weights`` of longer contexts and ``grams`` (log10 gain over backing off)."""
 
-    def __init__(self, training: DataFrame) -> None:
-        """Count the rows of ``training``: ``context``, ``word`` and ``n``."""
-        pairs = stored(training.groupBy("context", "word").agg(F.sum("n").alias("n")), "pair-counts")
-        words = stored(pairs.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    def __init__(self, training: list[DataFrame]) -> None:
+        """Count the rows of ``training``, a table for each size from pairs on: ``context``, ``shorter``, ``word`` and ``n``."""
+        counts = [stored(grams.groupBy("context", "shorter", "word").agg(F.sum("n").alias("n")), "gram-counts") for grams in training]
+        words = stored(counts[0].groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
         total, distinct = words.agg(F.sum("n"), F.count("*")).first()
         self.tokens, self.distinct = total or 0, distinct
         words = words.withColumn("p", _discounted(F.col("n"), words) / (self.tokens + 1))  # the extra token leaves the unknown word a share in any case
         self.unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
 
-        taken = pairs.withColumn("kept", _discounted(F.col("n"), pairs)).join(words.select("word", "p"), "word")
-        contexts = taken.groupBy("context").agg(F.sum("n").alias("seen"), F.sum("kept").alias("kept"), F.sum("p").alias("covered"))
-        seen = F.col("seen") + F.when(F.col("seen") - F.col("kept") < 1e-6, 1).otherwise(0)  # without a discount, one more count stands for unseen words
-        contexts = stored(contexts.select("context", seen.alias("seen"), F.log10((1 - F.col("kept") / seen) / F.greatest(1 - F.col("covered"), F.lit(self.unknown))).alias("weight")), "contexts")
-        self.pairs = stored(taken.join(contexts, "context").select("context", "word", (F.log10(F.col("kept") / F.col("seen")) - F.col("weight") - F.log10("p")).alias("gain")), "pair-gains")
-        self.words = words.select("word", "n", F.log10("p").alias("p")).join(contexts.select(F.col("context").alias("word"), "weight"), "word", "full")
-
-    def score(self, pairs: DataFrame) -> DataFrame:
-        """``score``, ``base_score`` and ``n_known`` of each ``doc``, from its ``context``, ``word`` and ``n``."""
+        lower = words.select(F.lit(0).cast("long").alias("shorter"), "word", "p", F.lit(self.unknown).alias("free"))
+        weights, gains = [], []
+        for grams in counts:
+            taken = grams.withColumn("kept", _discounted(F.col("n"), grams)).join(lower, ["shorter", "word"])  # training has the end of each of its runs, too
+            contexts = taken.groupBy("context").agg(F.sum("n").alias("seen"), F.sum("kept").alias("kept"), F.sum("p").alias("covered"), F.max("free").alias("least"))
+            seen = F.col("seen") + F.when(F.col("seen") - F.col("kept") < 1e-6, 1).otherwise(0)  # without a discount, one more count stands for unseen words
+            free = 1 - F.col("kept") / seen
+            contexts = stored(contexts.select("context", seen.alias("seen"), free.alias("free"), F.log10(free / F.greatest(1 - F.col("covered"), "least")).alias("weight")), "contexts")
+            own = F.col("kept") / F.col("seen")
+            found = stored(taken.drop("free").join(contexts, "context").select("context", "word", own.alias("own"), "free", (F.log10(own) - F.col("weight") - F.log10("p")).alias("gain")), "gram-gains")
+            lower = found.select(F.col("context").alias("shorter"), "word", F.col("own").alias("p"), "free")
+            weights.append(contexts.select("context", "weight"))
+            gains.append(found.select("context", "word", "gain"))
+        self.grams, self.weights = gains, weights[1:]
+        self.words = words.select("word", "n", F.log10("p").alias("p")).join(weights[0].withColumnRenamed("context", "word"), "word", "full")
+
+    def score(self, grams: list[DataFrame]) -> DataFrame:
+        """``score``, ``base_score`` and ``n_known`` of each ``doc``, from its ``context``, ``word`` and ``n`` of each size."""
         both = F.explode(F.array(F.struct(F.col("word"), F.col("n").alias("as_word"), F.lit(0).cast("long").alias("as_context")), F.struct(F.col("context").alias("word"), F.lit(0).cast("long").alias("as_word"), F.col("n").alias("as_context"))))
-        own = pairs.select("doc", both.alias("w")).select("doc", "w.*").groupBy("doc", "word").agg(F.sum("as_word").alias("as_word"), F.sum("as_context").alias("as_context"))
+        own = grams[0].select("doc", both.alias("w")).select("doc", "w.*").groupBy("doc", "word").agg(F.sum("as_word").alias("as_word"), F.sum("as_context").alias("as_context"))
         count = F.coalesce("n", F.lit(0))
-        backed_off = own.join(self.words, "word", "left").select(
+        parts = [own.join(self.words, "word", "left").select(
             "doc",
             (F.col("as_word") * F.coalesce("p", F.log10(F.lit(self.unknown))) + F.col("as_context") * F.coalesce("weight", F.lit(0.0))).alias("score"),
             (F.col("as_word") * F.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))).alias("base_score"),
             F.when(count > 0, F.col("as_word")).otherwise(0).alias("n_known"),
-        )
+        )]
+        changes = [(found.join(known, ["context", "word"]), "gain") for found, known in zip(grams, self.grams)]
+        changes += [(found.join(known, "context"), "weight") for found, known in zip(grams[1:], self.weights)]
         nothing = F.lit(0)
-        gains = pairs.join(self.pairs, ["context", "word"]).select("doc", (F.col("n") * F.col("gain")).alias("score"), nothing.cast("double").alias("base_score"), nothing.cast("long").alias("n_known"))
-        sums = [part.groupBy("doc").agg(*[F.sum(c).alias(c) for c in ("score", "base_score", "n_known")]) for part in (backed_off, gains)]
-        return sums[0].unionByName(sums[1]).groupBy("doc").agg(*[F.sum(c).alias(c) for c in ("score", "base_score", "n_known")])
+        parts += [rows.select("doc", (F.col("n") * F.col(change)).alias("score"), nothing.cast("double").alias("base_score"), nothing.cast("long").alias("n_known")) for rows, change in changes]
+        sums = [part.groupBy("doc").agg(*[F.sum(c).alias(c) for c in ("score", "base_score", "n_known")]) for part in parts]
+        return reduce(DataFrame.unionByName, sums).groupBy("doc").agg(*[F.sum(c).alias(c) for c in ("score", "base_score", "n_known")])
 
 
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """Train on the rows of ``docs`` where ``held_out`` is false and score all rows.
 
+    ``order`` is the size of the longest runs of words in the model, two at least.
+
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` (add-half word frequencies) and ``score``. A null or empty text
     is its end alone. Repeated rows train as often as they stand there and get
@@ -128,11 +154,11 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     texts = keyed_texts(docs.select("doc_id", "text")).withColumn("doc", F.xxhash64("doc_id", "version"))
     texts = texts.withColumn("training", ~held_out)
-    pairs = map_arrow(texts.select("doc", "training", "text"), _document_pairs, _PAIRS)
-    model = KatzModel(pairs.where("training"))
+    grams = [map_arrow(texts.select("doc", "training", "text"), partial(_document_grams, size=size), _GRAMS) for size in range(2, order + 1)]
+    model = KatzModel([found.where("training") for found in grams])
     sizes = map_arrow(texts.select("doc_id", "doc", "training", "text"), _sizes, "doc_id long, doc long, held_out boolean, n_tokens long")
     copies = sizes.groupBy("doc").agg(F.count("*").alias("copies"))
-    scores = model.score(pairs).join(copies, "doc")
+    scores = model.score(grams).join(copies, "doc")
     return sizes.join(scores, "doc").select(
         id_value().alias("doc_id"),
         "held_out",
