@@ -5,55 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sketch accuracy used to bracket the exact value; rank error is about n / accuracy.
-BRACKET_ACCURACY = 10_000
+from tracewright.operators.ranges import in_ranges, range_starts, same_keys
 
 
-def _join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join on ``key`` where a NULL key matches a NULL key (NULL is a group of its own)."""
-    other = right.withColumnRenamed(key, "_rkey")
-    return left.join(other, left[key].eqNullSafe(other["_rkey"])).drop("_rkey")
-
-
-def lower_median_by(df: DataFrame, key: str, value: str, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+def lower_median_by(df: DataFrame, key: str, value: str) -> DataFrame:
     """Per ``key``: the lower median of ``value`` (position ceil(n/2) in ascending order), exactly.
 
-    A quantile sketch brackets the median within a few multiples of its rank
-    error; counting the values below the bracket gives the median's position
-    inside it, and only the bracket's values (a sliver of each group) are
-    ranked with a window. Should a bracket miss, the groups fall back to an
-    exact ``percentile_disc``. NULL values are ignored.
+    Equal values are counted first, so ties cost one row. The counted values are
+    dealt to tasks by ranges of (key, value); the sums of the ranges tell which one
+    holds a key's median, and only that range's values of the key are summed up one
+    by one. NULL values are ignored; a NULL key is a group of its own.
     """
-    values = df.select(key, value).where(F.col(value).isNotNull())
-    margin = 4.0 / accuracy
-    stats = values.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"),
-    ).select(
-        key,
-        F.ceil(F.col("_n") / F.lit(2)).cast("bigint").alias("_pos"),
-        F.col("_q")[0].alias("_lo"),
-        F.col("_q")[1].alias("_hi"),
-    )
-    joined = _join_on_key(values, stats, key)
-    inside = (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
-    counts = joined.groupBy(key).agg(
-        F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
-        F.count_if(inside).alias("_inside"),
-    )
-    checked = _join_on_key(stats, counts, key).select(
-        key,
-        (F.col("_pos") - F.col("_below")).alias("_target"),
-        ((F.col("_below") < F.col("_pos")) & (F.col("_pos") <= F.col("_below") + F.col("_inside"))).alias("_ok"),
-    )
-    if checked.where(~F.col("_ok")).isEmpty():
-        w = Window.partitionBy(key).orderBy(value)
-        bracket = joined.where(inside).select(key, value, F.row_number().over(w).alias("_rn"))
-        return (
-            _join_on_key(bracket, checked, key)
-            .where(F.col("_rn") == F.col("_target"))
-            .select(key, F.col(value).alias("median"))
-        )
-    return values.groupBy(key).agg(
-        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value})").alias("median")
-    )
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = in_ranges(counts, [F.col(key).asc_nulls_first(), F.col(value).asc()])
+    middle = F.ceil(F.col("_total") / F.lit(2))
+    holding = range_starts(ordered, [key], F.col("_n")).where((F.col("_before") < middle) & (middle <= F.col("_before") + F.col("_amount")))
+    near = ordered.join(holding, same_keys(ordered, holding, {"_at": "_range", key: f"_in_{key}"}))
+    reached = F.col("_before") + F.sum("_n").over(Window.partitionBy(key).orderBy(value))
+    return near.select(key, value, middle.alias("_middle"), reached.alias("_reached")).where(F.col("_reached") >= F.col("_middle")).groupBy(key).agg(F.min(value).alias("median"))

@@ -7,9 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many rows, a top-k first narrows the input with an approximate
-# quantile, so no single task has to merge k rows from every partition.
-DIRECT_LIMIT = 100_000
+from tracewright.operators.ranges import with_positions
 
 
 def ranked(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -33,29 +31,32 @@ def fraction_size(n_rows: int, fraction: float) -> int:
     return int(math.floor(n_rows * fraction))
 
 
-def top_by_metric(
-    df: DataFrame, metric: str, tie_break: list[str], k: int, rank_col: str | None = None
-) -> DataFrame:
-    """The k rows with the largest ``metric`` (NULL last), ties by ``tie_break`` ascending.
+def metric_order(metric: str, tie_break: list[str]) -> list[Column]:
+    """Largest ``metric`` first, NULL last, ties by ``tie_break`` ascending."""
+    return [F.col(metric).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_break]]
 
-    For large k the input is first cut to rows at or above an approximate
-    quantile of the metric. The cut is exact: it is used only when at least k
-    rows survive it, and then every row of the true top k is among them.
-    Otherwise the whole input is ranked.
+
+def top_by_metric(df: DataFrame, metric: str, tie_break: list[str], k: int, rank_col: str | None = None) -> DataFrame:
+    """The k rows with the largest ``metric``, ranked by :func:`metric_order`; k is a fixed size of the report.
+
+    For a k that grows with the data use :func:`top_fraction`.
+    """
+    order = metric_order(metric, tie_break)
+    return ranked(df, order, k, rank_col) if rank_col else top_k(df, order, k)
+
+
+def top_fraction(df: DataFrame, metric: str, tie_break: list[str], fraction: float, rank_col: str = "rank") -> tuple[DataFrame, int, int]:
+    """The top ``fraction`` of distinct rows by :func:`metric_order` with their ranks, k and the row count.
+
+    k grows with the data, so the rows are ranked across tasks. An approximate
+    quantile first drops rows that cannot be among them: its error is at most half
+    of ``fraction``, and it is taken twice as deep, so k rows or more always remain.
     """
-    order = [F.col(metric).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_break]]
-    if k <= 0:
-        out = df.limit(0)
-        return out.withColumn(rank_col, F.lit(0).cast("bigint")) if rank_col else out
-    source = df
-    if k > DIRECT_LIMIT:
-        n_values = df.where(F.col(metric).isNotNull()).count()
-        if n_values > 2 * k:
-            q = max(0.0, 1.0 - 2.0 * k / n_values)
-            (cut,) = df.approxQuantile(metric, [q], 0.1 * k / n_values)
-            narrowed = df.where(F.col(metric) >= F.lit(cut))
-            if narrowed.count() >= k:
-                source = narrowed
-    if rank_col:
-        return ranked(source, order, k, rank_col)
-    return top_k(source, order, k)
+    n_rows = df.count()
+    k = fraction_size(n_rows, fraction)
+    if not k:
+        return df.limit(0).withColumn(rank_col, F.lit(0).cast("bigint")), 0, n_rows
+    value = F.coalesce(F.col(metric).cast("double"), F.lit(float("-inf")))
+    (cut,) = df.select(value.alias("_value")).approxQuantile("_value", [max(0.0, 1 - 2 * fraction)], fraction / 2)
+    placed = with_positions(df.where(value >= cut), metric_order(metric, tie_break), position="_position", size="_size")
+    return placed.where(F.col("_position") < k).select(*df.columns, (F.col("_position") + 1).alias(rank_col)), k, n_rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.operators import tasks as per_task
-from tracewright.operators.topk import DIRECT_LIMIT, fraction_size, top_by_metric
+from tracewright.operators.topk import top_by_metric, top_fraction
 from tracewright.schemas import EVICT, TASK_KEY
 from tracewright.sources.tables import reliable_checkpoint
 
@@ -22,16 +22,12 @@ def hot_rate_pairs(task_usage: DataFrame, fraction: float = HOT_PAIR_FRACTION) -
     """The top ``fraction`` of distinct (machine, CPU rate) pairs, with k and the pair count.
 
     Pairs are de-duplicated first and then ordered by rate descending (NULL
-    last) and machine ascending, so the cut is deterministic. k grows with the
-    data, so it is computed from one count of the distinct pairs; the pairs
-    are written once to the shared work folder, since the count, the
-    quantile cut and the ranking all read them.
+    last) and machine ascending, so the cut is deterministic. The pairs are
+    written once to the shared work folder, since the count, the quantile cut
+    and the ranking all read them.
     """
     pairs = reliable_checkpoint(rate_pairs(task_usage), "rate_pairs")
-    n_pairs = pairs.count()
-    k = fraction_size(n_pairs, fraction)
-    hot = top_by_metric(pairs, "cpu_rate", ["machine_id"], k, rank_col="rank")
-    return hot, k, n_pairs
+    return top_fraction(pairs, "cpu_rate", ["machine_id"], fraction)
 
 
 def hot_machine_rate_pairs(task_usage: DataFrame, fraction: float = HOT_PAIR_FRACTION) -> DataFrame:
@@ -49,24 +45,17 @@ SELECT rank, machine_id, cpu_rate FROM r WHERE rank <= (SELECT k FROM k)
 """
 
 
-def _hot_evictions(task_events: DataFrame, hot: DataFrame, k: int) -> DataFrame:
-    """Eviction rows with a flag for a hot machine.
-
-    The hot machines are at most k distinct ids (and never more than the
-    machines of the cluster); they are broadcast only when k is small enough to
-    bound the broadcast, otherwise the planner picks the join.
-    """
+def _hot_evictions(task_events: DataFrame, hot: DataFrame) -> DataFrame:
+    """Eviction rows with a flag for a hot machine; the planner picks the join by the size of both sides."""
     machines = hot.select("machine_id").distinct().withColumn("_hot", F.lit(True))
-    if k <= DIRECT_LIMIT:
-        machines = F.broadcast(machines)
     evictions = task_events.where(F.col("event_type") == EVICT).select(*TASK_KEY, "machine_id")
     return evictions.join(machines, "machine_id", "left")
 
 
 def hot_machine_evicted_tasks(task_events: DataFrame, task_usage: DataFrame, fraction: float = HOT_PAIR_FRACTION) -> DataFrame:
     """Distinct evicted (job, task, machine) triples on machines that hold a hot CPU-rate pair."""
-    hot, k, _ = hot_rate_pairs(task_usage, fraction)
-    flagged = _hot_evictions(task_events, hot, k)
+    hot, _, _ = hot_rate_pairs(task_usage, fraction)
+    flagged = _hot_evictions(task_events, hot)
     return flagged.where(F.col("_hot")).select(*TASK_KEY, "machine_id").distinct()
 
 
@@ -86,7 +75,7 @@ def hot_machine_evictions(task_events: DataFrame, task_usage: DataFrame, fractio
     eviction rows, joined to the hot machines without multiplying rows.
     """
     hot, k, n_pairs = hot_rate_pairs(task_usage, fraction)
-    flagged = _hot_evictions(task_events, hot, k)
+    flagged = _hot_evictions(task_events, hot)
     return flagged.agg(
         F.lit(k).cast("bigint").alias("n_hot_pairs"),
         F.lit(n_pairs).cast("bigint").alias("n_pairs"),
@@ -140,14 +129,12 @@ def top_consumer_overlap(task_usage: DataFrame, k_cpu: int = 1000, k_memory: int
     """How many tasks are both in the top k by mean CPU rate and the top k by mean canonical memory.
 
     One per-task aggregate, stored, feeds both rankings; each top set holds at most k
-    rows, so their join is bounded by k and broadcast.
+    rows, so their join is small.
     """
     means = per_task.task_mean_usage(task_usage).select(*TASK_KEY, "mean_cpu_rate", "mean_canonical_memory")
     means = reliable_checkpoint(means, "task_means")
     top_cpu = top_by_metric(means, "mean_cpu_rate", TASK_KEY, k_cpu).select(*TASK_KEY)
     top_mem = top_by_metric(means, "mean_canonical_memory", TASK_KEY, k_memory).select(*TASK_KEY)
-    if k_memory <= DIRECT_LIMIT:
-        top_mem = F.broadcast(top_mem)
     both = top_cpu.join(top_mem, TASK_KEY, "inner")
     return both.agg(
         F.lit(k_cpu).cast("bigint").alias("k_cpu"),
