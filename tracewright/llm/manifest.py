@@ -8,7 +8,7 @@ Trees are computed time-forward: every node has a label, higher levels later, an
 sends its digest to its parent through a priority queue ordered by label, so a node
 is computed when all its children's digests stand at the head of the queue. A
 second sweep in reverse hands each node's proof on to its children. A task does this for
-``BLOCK`` neighbouring nodes at a time. Between blocks the queue is a table that Spark
+a block of neighbouring nodes at a time. Between blocks the queue is a table that Spark
 sorts and keeps on shared storage, so no tree has to fit into a task.
 """
 
@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from tracewright.llm.frames import stored
 from tracewright.operators.ranges import with_positions
 
+#: Levels of a tree that are computed at a time, so a block has 4,096 nodes.
 LEVELS = 12
-#: Neighbouring nodes that one call folds into one.
-BLOCK = 1 << LEVELS
 #: Bytes of a digest in a proof.
 DIGEST = 32
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
@@ -72,35 +71,35 @@ def fold_block(digests: list[str], levels: int) -> tuple[str, list[bytes]]:
     return queue[0][3], [proofs[0, i] for i in range(len(digests))]
 
 
-def _fold_blocks(nodes: DataFrame) -> DataFrame:
+def _fold_blocks(nodes: DataFrame, levels: int) -> DataFrame:
     """``nodes`` (tree, position, size, digest) with the digest ``top`` of each one's block and its ``proof`` up to there."""
 
     def folded(block: pa.Table) -> pa.Table:
         block = block.sort_by("position")
-        top, proofs = fold_block(block["digest"].to_pylist(), min(LEVELS, height(block["size"][0].as_py())))
+        top, proofs = fold_block(block["digest"].to_pylist(), min(levels, height(block["size"][0].as_py())))
         return block.append_column("top", pa.array([top] * len(proofs))).append_column("proof", pa.array(proofs, pa.binary()))
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in nodes.schema.fields)
-    return nodes.groupBy("tree", F.shiftright("position", LEVELS)).applyInArrow(folded, f"{fields}, top string, proof binary")
+    return nodes.groupBy("tree", F.shiftright("position", levels)).applyInArrow(folded, f"{fields}, top string, proof binary")
 
 
-def hash_trees(leaves: DataFrame) -> DataFrame:
+def hash_trees(leaves: DataFrame, levels: int) -> DataFrame:
     """``leaves`` (tree, position, size, digest and others) with the root of each one's tree, ``top``, and its ``proof``."""
-    layers = [stored(_fold_blocks(leaves), "tree-layer")]
-    while (layers[-1].agg(F.max("size").alias("size")).first().size or 0) > BLOCK:
-        firsts = layers[-1].where(F.col("position") % BLOCK == 0)
-        above = firsts.select("tree", F.shiftright("position", LEVELS).alias("position"), F.ceil(F.col("size") / BLOCK).alias("size"), F.col("top").alias("digest"))
-        layers.append(stored(_fold_blocks(above), "tree-layer"))
+    layers = [stored(_fold_blocks(leaves, levels), "tree-layer")]
+    while (layers[-1].agg(F.max("size").alias("size")).first().size or 0) > 1 << levels:
+        firsts = layers[-1].where(F.col("position") % (1 << levels) == 0)
+        above = firsts.select("tree", F.shiftright("position", levels).alias("position"), F.ceil(F.col("size") / (1 << levels)).alias("size"), F.col("top").alias("digest"))
+        layers.append(stored(_fold_blocks(above, levels), "tree-layer"))
     found = layers.pop()
     while layers:
         below = layers.pop()
         above = found.select("tree", F.col("position").alias("_block"), F.col("top").alias("_top"), F.col("proof").alias("_rest"))
-        joined = below.withColumn("_block", F.shiftright("position", LEVELS)).join(above, ["tree", "_block"])
+        joined = below.withColumn("_block", F.shiftright("position", levels)).join(above, ["tree", "_block"])
         found = joined.select(*[c for c in below.columns if c not in ("top", "proof")], F.col("_top").alias("top"), F.concat("proof", "_rest").alias("proof"))
     return found
 
 
-def build_manifest(docs: DataFrame, claimed: Column | None = None) -> DataFrame:
+def build_manifest(docs: DataFrame, claimed: Column | None = None, levels: int = LEVELS) -> DataFrame:
     """One row for every row of ``docs``: its place in the trees, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
     A proof holds the siblings of a leaf and of the nodes above it, 32 bytes each, from
@@ -113,11 +112,11 @@ def build_manifest(docs: DataFrame, claimed: Column | None = None) -> DataFrame:
     leaf = leaf_digest()
     leaves = stored(docs.select("doc_id", tree.alias("tree"), leaf.alias("digest"), (leaf if claimed is None else claimed).alias("claimed")), "leaves")
     placed = with_positions(leaves, [F.col("doc_id").asc_nulls_first(), F.col("digest").asc()], ["tree"], ties=True, size="size")
-    rows = hash_trees(placed)
+    rows = hash_trees(placed, levels)
 
     subroots = stored(rows.where("position = 0").select("tree", F.col("top").alias("digest")), "subroots")
     ordered = with_positions(subroots, [F.col("tree").asc()], size="size")
-    last = hash_trees(ordered.withColumnRenamed("tree", "language").withColumn("tree", F.lit("")))
+    last = hash_trees(ordered.withColumnRenamed("tree", "language").withColumn("tree", F.lit("")), levels)
     above = last.select(F.col("language").alias("tree"), F.col("position").alias("tree_position"), F.col("size").alias("n_trees"), F.col("top").alias("root"), F.col("proof").alias("_rest"))
     return rows.join(above, "tree").select(
         "doc_id", "position", "size", "tree_position", "n_trees", F.col("digest").alias("leaf"), F.col("top").alias("subroot"), "root", F.concat("proof", "_rest").alias("proof"), "claimed"
