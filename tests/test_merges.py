@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tracewright.plans import constraints, ingest, machines
+from tracewright.plans import backfill, constraints, ingest, machines
+from tracewright.schemas import SCHEMAS
 from tracewright.sources.tables import read_table
 from tracewright.sources.versioned import committed_versions, read_latest
 
@@ -17,20 +19,34 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_machine_state_merge_equals_single_batch(spark, data_dir):
+def batches_of(table):
+    """The rows in four batches: the latest first, some twice, the earliest last."""
+    late, early = table.where("time > 0"), table.where("time = 0")
+    thirds = [late.where(F.pmod(F.hash("machine_id", "time"), F.lit(3)) == i) for i in range(3)]
+    return [thirds[0], thirds[1].unionByName(thirds[0]), thirds[2], early, thirds[1]]
+
+
+def test_machine_state_table_in_any_batches(spark, data_dir, tmp_path):
     events = read_table(spark, os.path.join(data_dir, "odd"), "machine_events")
-    cut = events.agg(F.percentile_approx("time", 0.5)).first()[0]
-    state = machines.machine_state_table(events.where(F.col("time") <= cut))
-    merged = machines.merge_machine_state(state, events.where(F.col("time") > cut))
-    assert_same_rows(rows(machines.current_from_state(merged)), rows(machines.machine_state_current(events)))
+    for batch in batches_of(events):
+        merged = machines.land_machine_events(spark, str(tmp_path / "state"), batch)
+    assert_same_rows(rows(merged), rows(machines.machine_state_current(events)))
+
 
+def test_attribute_table_in_any_batches(spark, data_dir, tmp_path):
+    events = read_table(spark, os.path.join(data_dir, "odd"), "machine_attributes")
+    for batch in batches_of(events):
+        merged = constraints.land_attributes(spark, str(tmp_path / "attributes"), batch)
+    assert_same_rows(rows(merged), rows(constraints.machine_attribute_snapshot(events)))
 
-def test_attribute_snapshot_merge_equals_single_batch(spark, data_dir):
-    attrs = read_table(spark, os.path.join(data_dir, "odd"), "machine_attributes")
-    cut = attrs.agg(F.percentile_approx("time", 0.5)).first()[0]
-    snap = constraints.machine_attribute_snapshot(attrs.where(F.col("time") <= cut))
-    merged = constraints.merge_attribute_snapshot(snap, attrs.where(F.col("time") > cut))
-    assert_same_rows(rows(merged), rows(constraints.machine_attribute_snapshot(attrs)))
+
+def test_late_set_does_not_undo_a_deletion(spark, tmp_path):
+    schema = "time long, machine_id long, attribute_name string, attribute_value string, attribute_deleted boolean"
+    land = lambda *events: rows(constraints.land_attributes(spark, str(tmp_path / "attributes"), spark.createDataFrame(events, schema)))
+    assert land((5, 1, "disk", "2", False)) == [(1, "disk", "2", 5)]
+    assert land((9, 1, "disk", None, True)) == []
+    assert land((7, 1, "disk", "3", False)) == []
+    assert land((10, 1, "disk", "4", False), (7, 1, "disk", "3", False)) == [(1, "disk", "4", 10)]
 
 
 def test_versioned_merge_is_idempotent(spark, data_dir):
@@ -56,3 +72,34 @@ def test_uncommitted_version_is_ignored(spark, data_dir):
     # A folder left by a run that died before committing: no _SUCCESS marker.
     os.makedirs(os.path.join(table, "version=999999999999999-dead"))
     assert len(committed_versions(spark, table)) == 1
+
+
+def test_usage_lands_in_any_batches_and_after_a_failure(spark, data_dir, tmp_path, monkeypatch):
+    root = os.path.join(data_dir, "odd")
+    usage, lines = read_table(spark, root, "task_usage"), read_table(spark, root, "trace_lines").where("source = 'task_usage'")
+    whole = rows(backfill.land_usage(spark, str(tmp_path / "whole"), usage, lines))
+    assert sum(r[5] for r in whole) > 0
+
+    table, part = str(tmp_path / "parts"), F.pmod(F.hash("shard", "line_number"), F.lit(3))
+    assert_same_rows(rows(backfill.land_usage(spark, table, usage)), rows(backfill.daily_usage(usage, usage.limit(0))))
+    backfill.land_usage(spark, table, usage, lines.where(part == 2))
+    with monkeypatch.context() as broken:
+        broken.setattr(backfill, "daily_usage", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            backfill.land_usage(spark, table, usage, lines.where(part == 0))
+    backfill.land_usage(spark, table, usage, lines.where(part < 0))
+    backfill.land_usage(spark, table, usage, lines.where(part >= 1))
+    assert_same_rows(rows(backfill.land_usage(spark, table, usage, lines.where(part == 1))), whole)
+
+
+def test_landed_lines_rewrite_only_their_days(spark, tmp_path):
+    """Made-up usage of one job on two days, and one late line for the second."""
+    day = 86_400_000_000
+    usage = spark.createDataFrame([(start, start + 10_000_000, 1, task, 7, 0.5, *[None] * 13, None) for start, task in [(0, 0), (0, 0), (5 * day, 0), (5 * day, 1)]], SCHEMAS["task_usage"])
+    line = f"{5 * day + 1},{5 * day + 2_000_001},1,2,7,0.25" + "," * 14
+    lines = spark.createDataFrame([(1, "task_usage", "part-0", 1, line), (2, "task_usage", "part-0", 1, line)], SCHEMAS["trace_lines"])
+    found = backfill.land_usage(spark, str(tmp_path), usage, lines)
+    assert_same_rows(rows(found), [(1, 0, 5.0, 1, 1, 0), (1, 5, 10.5, 3, 3, 1)])
+    first, second = committed_versions(spark, str(tmp_path / "daily"))
+    parts = lambda version: sorted(name for name in os.listdir(version.removeprefix("file:")) if name.startswith("day="))
+    assert (parts(first), parts(second)) == (["day=0", "day=5"], ["day=5"])

@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 from tracewright import jobs
 from tracewright.sources import lines
 from tracewright.streaming import windows
-from tracewright.plans import capacity, classes, constraints, correlations, lifecycle, machines, placement, rankings, usage
+from tracewright.plans import attempts, backfill, capacity, classes, constraints, correlations, interference, lifecycle, machines, placement, rankings, usage
 
 CASES = {
     "cpu_capacity_distribution": capacity.CPU_CAPACITY_DISTRIBUTION_SQL,
@@ -47,6 +47,12 @@ CASES = {
     "task_lifecycle": lifecycle.TASK_LIFECYCLE_SQL,
     "task_resubmission_chains": lifecycle.TASK_RESUBMISSION_CHAINS_SQL,
     "job_outcomes": lifecycle.JOB_OUTCOMES_SQL,
+    "late_usage_backfill": backfill.LATE_USAGE_BACKFILL_SQL,
+    "cpu_seconds_by_outcome": attempts.CPU_SECONDS_BY_OUTCOME_SQL,
+    "machine_failure_ratio": attempts.MACHINE_FAILURE_RATIO_SQL,
+    "cluster_utilization_hourly": attempts.CLUSTER_UTILIZATION_HOURLY_SQL,
+    "placement_constraint_audit": constraints.PLACEMENT_CONSTRAINT_AUDIT_SQL,
+    "cpi_interference_suspects": interference.CPI_INTERFERENCE_SUSPECTS_SQL,
     "scheduling_delay_by_class": lifecycle.SCHEDULING_DELAY_BY_CLASS_SQL,
     "job_duration_histogram": lifecycle.JOB_DURATION_HISTOGRAM_SQL,
     "logical_job_reruns": lifecycle.LOGICAL_JOB_RERUNS_SQL,

@@ -54,6 +54,21 @@ def parse_long(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
+def integer_key(text: Column) -> Column:
+    """A key that sorts and compares base-10 integers of any size by value; NULL when the text is not one.
+
+    That is the number of digits and the digits, for negative numbers the digits'
+    complements and a count below zero.
+    """
+    digits = F.regexp_replace(text, r"^[+-]?0*(?=[0-9])", "")
+    negative = text.startswith("-") & (digits != "0")
+    key = F.struct(
+        F.when(negative, -F.length(digits)).otherwise(F.length(digits)).alias("length"),
+        F.when(negative, F.translate(digits, "0123456789", "9876543210")).otherwise(digits).alias("digits"),
+    )
+    return F.when(text.rlike(INTEGER_PATTERN), key)
+
+
 def parse_double(text: Column) -> Column:
     """A decimal number (exponent allowed) from text; NULL when the text is not one."""
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))

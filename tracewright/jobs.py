@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracewright.plans import (
     approx,
+    attempts,
+    backfill,
     capacity,
     classes,
     constraints,
     ingest,
     correlations,
+    interference,
     learning,
     lifecycle,
     machines,
@@ -38,6 +41,11 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _new_table(spark: SparkSession, name: str) -> str:
+    """A folder of its own for a table that a run keeps; a deployment passes a lasting one to the plan function."""
+    return f"{work_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
+
+
 # Machine capacity.
 def cpu_capacity_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Machine-event rows and distinct machines per CPU capacity; NULL capacity is one group."""
@@ -222,8 +230,8 @@ def logical_job_reruns(spark: SparkSession, root: str) -> DataFrame:
 
 # Machine state.
 def machine_state_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of every machine: up or removed, latest capacities and platform, removals."""
-    return machines.machine_state_current(_t(spark, root, "machine_events"))
+    """Current state of every machine, from a state table that the machine events are merged into."""
+    return machines.land_machine_events(spark, _new_table(spark, "machine_state"), _t(spark, root, "machine_events"))
 
 
 def machine_state_history(spark: SparkSession, root: str) -> DataFrame:
@@ -304,8 +312,8 @@ def task_run_segments(spark: SparkSession, root: str) -> DataFrame:
 
 # Attributes and constraints.
 def machine_attribute_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The attributes each machine holds at the end of the trace, after all sets and deletions."""
-    return constraints.machine_attribute_snapshot(_t(spark, root, "machine_attributes"))
+    """The attributes each machine holds in the end, from a table that the attribute events are merged into."""
+    return constraints.land_attributes(spark, _new_table(spark, "machine_attributes"), _t(spark, root, "machine_attributes"))
 
 
 def constraint_counts_by_operator(spark: SparkSession, root: str) -> DataFrame:
@@ -356,6 +364,37 @@ def merge_landed_task_events(spark: SparkSession, root: str) -> DataFrame:
     return ingest.merge_landed_task_events(_t(spark, root, "task_events"), _t(spark, root, "trace_lines"))
 
 
+def late_usage_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Daily CPU use per job: the days of the usage table, then those rewritten that late lines touch."""
+    return backfill.land_usage(spark, _new_table(spark, "daily_usage"), _t(spark, root, "task_usage"), _t(spark, root, "trace_lines"))
+
+
+# Placements: what they cost, how they end and whether they should have been made.
+def cpu_seconds_by_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """CPU time by first scheduling class and by how the placement ended."""
+    return attempts.cpu_seconds_by_outcome(_t(spark, root, "task_events"), _t(spark, root, "task_usage"))
+
+
+def machine_failure_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Failed placements per machine against the number expected from its tasks' priorities."""
+    return attempts.machine_failure_ratio(_t(spark, root, "task_events"))
+
+
+def cluster_utilization_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Capacity, requests in force and use of CPU and memory in every hour."""
+    return attempts.cluster_utilization_hourly(_t(spark, root, "machine_events"), _t(spark, root, "task_events"), _t(spark, root, "task_usage"))
+
+
+def placement_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    """For every placement of a constrained task, how many constraints the machine failed at that moment."""
+    return constraints.placement_constraint_audit(_t(spark, root, "task_events"), _t(spark, root, "task_constraints"), _t(spark, root, "machine_attributes"))
+
+
+def cpi_interference_suspects(spark: SparkSession, root: str) -> DataFrame:
+    """Unusually slow usage windows, each with the neighbour that used the most CPU."""
+    return interference.cpi_interference_suspects(_t(spark, root, "task_usage"))
+
+
 # Streams: each run ingests everything available under the root into a fresh
 # sink and checkpoint below the session's shared work folder, then reads back.
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -539,4 +578,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "platform_removal_rates": platform_removal_rates,
     "job_task_stragglers": job_task_stragglers,
     "hourly_load_eviction_correlation": hourly_load_eviction_correlation,
+    "late_usage_backfill": late_usage_backfill,
+    "cpu_seconds_by_outcome": cpu_seconds_by_outcome,
+    "machine_failure_ratio": machine_failure_ratio,
+    "cluster_utilization_hourly": cluster_utilization_hourly,
+    "placement_constraint_audit": placement_constraint_audit,
+    "cpi_interference_suspects": cpi_interference_suspects,
 }

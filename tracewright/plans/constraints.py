@@ -2,40 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracewright.functions.columns import parse_long
+from tracewright.functions.columns import integer_key
 from tracewright.plans.machines import MACHINE_STATE_CURRENT_SQL, machine_state_current
+from tracewright.plans.lifecycle import TASK_RESUBMISSION_CHAINS_SQL, task_resubmission_chains
 from tracewright.schemas import TASK_KEY
+from tracewright.sources.versioned import merge_into
 
 # Comparison operator codes of a placement constraint.
 EQUAL, NOT_EQUAL, LESS_THAN, GREATER_THAN = 0, 1, 2, 3
 
 
+# Order of the rows of one attribute on one machine; the last one holds.
+def _attribute_order() -> Column:
+    return F.struct("time", "attribute_deleted", F.col("attribute_value").isNotNull().alias("present"), "attribute_value")
+
+
+def attribute_state(machine_attributes: DataFrame) -> DataFrame:
+    """Per machine and attribute the last row by (time, deleted, value with NULL first), deletions included."""
+    latest = machine_attributes.groupBy("machine_id", "attribute_name").agg(F.max(_attribute_order()).alias("last"))
+    return latest.select("machine_id", "attribute_name", "last.time", "last.attribute_deleted", "last.attribute_value")
+
+
+def held_attributes(state: DataFrame) -> DataFrame:
+    """The attributes that machines hold by a table from :func:`attribute_state`."""
+    return state.where(~F.col("attribute_deleted")).select("machine_id", "attribute_name", "attribute_value", F.col("time").alias("set_time"))
+
+
 def machine_attribute_snapshot(machine_attributes: DataFrame) -> DataFrame:
-    """The attributes each machine holds at the end of the trace, after all sets and deletions.
+    """The attributes each machine holds at the end of the trace, after all sets and deletions."""
+    return held_attributes(attribute_state(machine_attributes))
+
+
+def land_attributes(spark: SparkSession, table_dir: str, machine_attributes: DataFrame) -> DataFrame:
+    """Merge landed attribute events into the table at ``table_dir`` and return what machines hold now.
 
-    Per (machine, attribute) the last row by (time, deleted, value with NULL
-    first) decides; a deletion removes the pair.
+    The table keeps deletions as rows, so an older set that lands late does not
+    bring an attribute back. A state is a short log of events with the same
+    outcome; batches can land late, in any split and more than once.
     """
-    order = F.struct(
-        F.col("time"),
-        F.col("attribute_deleted"),
-        F.col("attribute_value").isNotNull(),
-        F.col("attribute_value"),
-    )
-    last = F.max_by(
-        F.struct(F.col("attribute_value").alias("value"), F.col("attribute_deleted").alias("deleted"), F.col("time").alias("time")),
-        order,
-    )
-    latest = machine_attributes.groupBy("machine_id", "attribute_name").agg(last.alias("_last"))
-    return latest.where(~F.col("_last.deleted")).select(
-        "machine_id",
-        "attribute_name",
-        F.col("_last.value").alias("attribute_value"),
-        F.col("_last.time").alias("set_time"),
-    )
+    return held_attributes(merge_into(spark, table_dir, machine_attributes, attribute_state, attribute_state))
 
 
 MACHINE_ATTRIBUTE_SNAPSHOT_SQL = """
@@ -48,23 +56,6 @@ WHERE NOT v.deleted
 """
 
 
-def merge_attribute_snapshot(snapshot: DataFrame, new_attributes: DataFrame) -> DataFrame:
-    """Fold newly landed attribute events into a snapshot.
-
-    A snapshot row is the pair's last set event, so the snapshot together with
-    the new events is a shorter log with the same outcome; folding it again
-    gives the new snapshot. Exact when batches land in time order.
-    """
-    as_events = snapshot.select(
-        F.col("set_time").alias("time"),
-        "machine_id",
-        "attribute_name",
-        "attribute_value",
-        F.lit(False).alias("attribute_deleted"),
-    )
-    return machine_attribute_snapshot(as_events.unionByName(new_attributes.select(*as_events.columns)))
-
-
 def constraint_counts_by_operator(task_constraints: DataFrame) -> DataFrame:
     """How often each attribute is used in constraints, per comparison operator.
 
@@ -91,10 +82,8 @@ GROUP BY comparison_operator, attribute_name
 
 def _value_key(value: Column) -> Column:
     """Equality key of an attribute value: integers compare by value, other text exactly."""
-    as_int = parse_long(value)
-    return F.when(as_int.isNotNull(), F.concat(F.lit("i:"), as_int.cast("string"))).otherwise(
-        F.concat(F.lit("s:"), value)
-    )
+    number = integer_key(value)
+    return F.when(number.isNotNull(), F.concat_ws(":", F.lit("i"), number["length"], number["digits"])).otherwise(F.concat(F.lit("s:"), value))
 
 
 def constraint_eligible_machines(
@@ -120,7 +109,7 @@ def constraint_eligible_machines(
     )
 
     machine_ints = (
-        attrs.select("attribute_name", parse_long(F.col("attribute_value")).alias("v"))
+        attrs.select("attribute_name", integer_key(F.col("attribute_value")).alias("v"))
         .where(F.col("v").isNotNull())
         .groupBy("attribute_name", "v")
         .agg(F.count(F.lit(1)).alias("cnt"))
@@ -132,7 +121,7 @@ def constraint_eligible_machines(
         .distinct()
         .select(
             "attribute_name",
-            parse_long(F.col("attribute_value")).alias("v"),
+            integer_key(F.col("attribute_value")).alias("v"),
             F.lit(0).cast("bigint").alias("cnt"),
             "attribute_value",
             F.lit(1).alias("is_c"),
@@ -204,3 +193,63 @@ SELECT k.comparison_operator, k.attribute_name, k.attribute_value,
        k.n_tasks
 FROM k
 """
+
+
+def satisfies(operator: Column, wanted: Column, holds: Column, value: Column) -> Column:
+    """Whether a machine that ``holds`` an attribute with ``value`` meets a constraint; unknown operators are never met."""
+    equal = holds & F.coalesce(wanted.isNull() | (_value_key(value) == _value_key(wanted)), F.lit(False))
+    less, greater = integer_key(value) < integer_key(wanted), integer_key(value) > integer_key(wanted)
+    met = F.when(operator == EQUAL, equal).when(operator == NOT_EQUAL, ~equal).when(operator == LESS_THAN, holds & less).when(operator == GREATER_THAN, holds & greater)
+    return F.coalesce(met, F.lit(False))
+
+
+def attribute_intervals(machine_attributes: DataFrame) -> DataFrame:
+    """When each machine held which value of an attribute: from ``valid_from`` until before ``valid_to`` (NULL: for good).
+
+    Of several rows at one time the last in their order holds. The table describes the cluster, so
+    a window holds what happened to one attribute of one machine.
+    """
+    moments = machine_attributes.groupBy("machine_id", "attribute_name", F.col("time").alias("valid_from")).agg(F.max(_attribute_order()).alias("last"))
+    until = F.lead("valid_from").over(Window.partitionBy("machine_id", "attribute_name").orderBy("valid_from"))
+    held = moments.withColumn("valid_to", until).where(~F.col("last.attribute_deleted"))
+    return held.select("machine_id", "attribute_name", "valid_from", "valid_to", F.col("last.attribute_value").alias("held_value"))
+
+
+def placement_constraint_audit(task_events: DataFrame, task_constraints: DataFrame, machine_attributes: DataFrame) -> DataFrame:
+    """For every placement of a constrained task, how many of its constraints the chosen machine failed at that moment.
+
+    An as-of join: each constraint of a placement meets the one interval of the
+    machine's attribute that covers the placement's start, if there is one.
+    """
+    placed = task_resubmission_chains(task_events).where(F.col("machine_id").isNotNull()).select(*TASK_KEY, "attempt", "machine_id", "start_time")
+    wanted = task_constraints.select(*TASK_KEY, "comparison_operator", "attribute_name", "attribute_value").distinct()
+    asked = placed.join(wanted, TASK_KEY)
+    held = attribute_intervals(machine_attributes)
+    at_start = (
+        (asked["machine_id"] == held["machine_id"])
+        & (asked["attribute_name"] == held["attribute_name"])
+        & (held["valid_from"] <= asked["start_time"])
+        & (held["valid_to"].isNull() | (held["valid_to"] > asked["start_time"]))
+    )
+    met = satisfies(asked["comparison_operator"], asked["attribute_value"], held["valid_from"].isNotNull(), held["held_value"])
+    judged = asked.join(held, at_start, "left").select(*TASK_KEY, "attempt", asked["machine_id"], "start_time", met.alias("met"))
+    return judged.groupBy(*TASK_KEY, "attempt", "machine_id", "start_time").agg(F.count(F.lit(1)).alias("n_constraints"), F.count_if(~F.col("met")).alias("n_unmet"))
+
+
+PLACEMENT_CONSTRAINT_AUDIT_SQL = f"""
+WITH p AS (SELECT * FROM ({TASK_RESUBMISSION_CHAINS_SQL}) WHERE machine_id IS NOT NULL),
+k AS (SELECT DISTINCT job_id, task_index, comparison_operator AS op, attribute_name, attribute_value AS cv FROM task_constraints),
+s AS (SELECT p.job_id, p.task_index, attempt, p.machine_id, p.start_time, op, k.attribute_name, cv,
+             arg_max_null({{'value': a.attribute_value, 'held': NOT a.attribute_deleted}},
+                          (a.time, a.attribute_deleted, a.attribute_value IS NOT NULL, coalesce(a.attribute_value, ''))) AS v
+      FROM p JOIN k USING (job_id, task_index) LEFT JOIN machine_attributes a
+           ON a.machine_id = p.machine_id AND a.attribute_name = k.attribute_name AND a.time <= p.start_time GROUP BY ALL),
+m AS (SELECT *, coalesce(v.held, false) AS held, v.value AS mv,
+             regexp_full_match(coalesce(cv, ''), '[+-]?[0-9]+') AND regexp_full_match(coalesce(v.value, ''), '[+-]?[0-9]+') AS ints FROM s),
+e AS (SELECT *, held AND coalesce(cv IS NULL OR CASE WHEN ints THEN TRY_CAST(cv AS HUGEINT) = TRY_CAST(mv AS HUGEINT) ELSE cv = mv END, false) AS eq FROM m)
+SELECT job_id, task_index, attempt, machine_id, start_time, count(*) AS n_constraints,
+       count(*) FILTER (WHERE NOT CASE op WHEN 0 THEN eq WHEN 1 THEN NOT eq
+                        WHEN 2 THEN held AND ints AND TRY_CAST(mv AS HUGEINT) < TRY_CAST(cv AS HUGEINT)
+                        WHEN 3 THEN held AND ints AND TRY_CAST(mv AS HUGEINT) > TRY_CAST(cv AS HUGEINT) END) AS n_unmet
+FROM e GROUP BY ALL
+"""

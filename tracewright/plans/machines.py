@@ -8,7 +8,7 @@ the same values returns exactly to where it started.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracewright.schemas import (
@@ -20,6 +20,7 @@ from tracewright.schemas import (
     TASK_KEY,
     TERMINAL_EVENTS,
 )
+from tracewright.sources.versioned import merge_into
 
 EXACT = "decimal(38,18)"
 
@@ -39,7 +40,7 @@ def machine_state_table(machine_events: DataFrame) -> DataFrame:
 
     Each "last" value is taken with ``max_by`` over the row order, which is one
     hash aggregate per machine; the order key of every chosen value is kept so
-    that two partial states combine exactly (see ``merge_machine_state``).
+    that two partial states combine exactly (see ``combine_machine_states``).
     """
     order = _order_struct(STATE_ORDER)
 
@@ -53,18 +54,17 @@ def machine_state_table(machine_events: DataFrame) -> DataFrame:
         last_present("cpus").alias("_cpus"),
         last_present("memory").alias("_memory"),
         last_present("platform_id").alias("_platform"),
-        F.count_distinct(F.when(F.col("event_type") == MACHINE_REMOVE, F.col("time"))).alias("n_removals"),
+        F.array_sort(F.collect_set(F.when(F.col("event_type") == MACHINE_REMOVE, F.col("time")))).alias("removal_times"),
     )
 
 
-def merge_machine_state(state: DataFrame, new_events: DataFrame) -> DataFrame:
-    """Fold newly landed machine events into a state table from ``machine_state_table``.
+def combine_machine_states(both: DataFrame) -> DataFrame:
+    """One state per machine from the rows of several state tables.
 
-    The later of two chosen rows wins for each value, so the result equals a
-    single run over all events. Removal counts add, which is exact when the
-    batches cover disjoint spans of time, as landed batches do.
+    The later of two chosen rows wins for each value, and removals are told apart
+    by their times, so events that land late, in any split or twice give the state
+    that a single run over all of them gives.
     """
-    both = state.unionByName(machine_state_table(new_events))
 
     def later(c: str) -> Column:
         return F.max_by(F.col(c), F.col(c).getField("o"))
@@ -74,10 +74,15 @@ def merge_machine_state(state: DataFrame, new_events: DataFrame) -> DataFrame:
         later("_cpus").alias("_cpus"),
         later("_memory").alias("_memory"),
         later("_platform").alias("_platform"),
-        F.sum("n_removals").cast("bigint").alias("n_removals"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("removal_times")))).alias("removal_times"),
     )
 
 
+def land_machine_events(spark: SparkSession, table_dir: str, machine_events: DataFrame) -> DataFrame:
+    """Merge landed machine events into the state table at ``table_dir`` and return the machines' current state."""
+    return current_from_state(merge_into(spark, table_dir, machine_events, machine_state_table, combine_machine_states))
+
+
 def current_from_state(state: DataFrame) -> DataFrame:
     """Public columns of a machine state table."""
     return state.select(
@@ -87,7 +92,7 @@ def current_from_state(state: DataFrame) -> DataFrame:
         F.col("_memory.v").alias("memory"),
         F.col("_platform.v").alias("platform_id"),
         F.col("_last.t").alias("last_event_time"),
-        "n_removals",
+        F.size("removal_times").cast("bigint").alias("n_removals"),
     )
 
 
@@ -151,13 +156,13 @@ FROM o
 """
 
 
-def _last_hour(machine_events: DataFrame) -> Column:
+def last_event_hour(machine_events: DataFrame) -> Column:
     """floor(T / hour) for T the largest time in the table, as a scalar subquery."""
     return machine_events.select(F.floor(F.max("time") / F.lit(MICROS_PER_HOUR)).cast("bigint")).scalar()
 
 
-def cluster_capacity_hourly(machine_events: DataFrame) -> DataFrame:
-    """Machines up and their total CPU and memory capacity at the start of every hour.
+def cluster_capacity_hourly(machine_events: DataFrame, last_hour: Column | None = None) -> DataFrame:
+    """Machines up and their total CPU and memory capacity at the start of every hour up to ``last_hour``, by default that of the last event.
 
     Each state interval [valid_from, valid_to) of an up machine adds its
     capacity at the first hour boundary inside it and removes it at the first
@@ -165,7 +170,7 @@ def cluster_capacity_hourly(machine_events: DataFrame) -> DataFrame:
     the trace length, not the data) and accumulated over the hours in order.
     """
     hist = machine_state_history(machine_events).where(F.col("is_up"))
-    last_hour = _last_hour(machine_events)
+    last_hour = last_event_hour(machine_events) if last_hour is None else last_hour
     first = F.ceil(F.col("valid_from") / F.lit(MICROS_PER_HOUR)).cast("bigint")
     until = F.ceil(F.col("valid_to") / F.lit(MICROS_PER_HOUR)).cast("bigint")
     cpus = F.coalesce(F.col("cpus"), F.lit(0)).cast(EXACT)
