@@ -48,7 +48,7 @@ def work_dir(spark: SparkSession) -> str:
     )
 
 
-def reliable_checkpoint(df: DataFrame, name: str = "intermediate") -> DataFrame:
+def reliable_checkpoint(df: DataFrame, name: str = "intermediate", compression: str = "snappy") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
     Used where one intermediate result feeds several passes (counts, sketches
@@ -59,5 +59,5 @@ def reliable_checkpoint(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return spark.read.parquet(path)
