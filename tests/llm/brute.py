@@ -88,21 +88,30 @@ def near_groups(rows):
         yield doc_id, len(sets[i]), least[top(i)]
 
 
-def repetition(rows):
+def repetition(rows, ngram_limits, line_limit):
     for doc_id, text in rows:
         text = text or ""
-        words = [w.translate(LOWER) for w in WORD.findall(text)]
-        windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
-        times, covered, seen, repeated = Counter(windows), set(), set(), 0
-        for i, window in enumerate(windows):
-            if times[window] > 1:
-                covered |= set(range(i, i + 5))
-        for line in text.split("\n"):
-            if WORD.search(line):
-                repeated += line in seen
-                seen.add(line)
-        failed = len(words) < 10 or 100 * len(covered) > 20 * len(words)
-        yield doc_id, len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), repeated, len(covered), failed
+        words = WORD.findall(text)
+        chars = max(1, sum(map(len, words)))
+        repeated_words, ngram_shares, kept = set(), [], True
+        for n, limit in ngram_limits.items():
+            windows, seen, copied = [tuple(words[i : i + n]) for i in range(len(words) - n + 1)], set(), set()
+            for i, window in enumerate(windows):
+                copied |= set(range(i, i + n)) if window in seen else set()
+                seen.add(window)
+            times = Counter(windows)
+            if n == 5:
+                repeated_words = {i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(5)}
+            ngram_shares.append(sum(len(words[i]) for i in copied) / chars)
+            kept &= ngram_shares[-1] <= limit
+        lines, seen, repeated, line_chars = [line for line in text.split("\n") if WORD.search(line)], set(), 0, 0
+        for line in lines:
+            if line in seen:
+                repeated, line_chars = repeated + 1, line_chars + sum(map(len, WORD.findall(line)))
+            seen.add(line)
+        failed = len(words) < 10 or 100 * len(repeated_words) > 20 * len(words)
+        kept &= not failed and line_chars / chars <= line_limit
+        yield doc_id, len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), repeated, len(repeated_words), failed, kept, max(ngram_shares), line_chars / chars
 
 
 def katz(rows, held_out, discounts, order):

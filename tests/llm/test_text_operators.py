@@ -135,11 +135,21 @@ def test_one_of_each_group(spark):
 
 
 def test_repetition(spark, docs, no_docs, rows):
-    found = quality.repetition_measures(docs)
-    same(found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed").collect(), brute.repetition(rows))
-    assert found.where("base_failed and kept").count() == 0
+    rng = random.Random(12)
+    some = lambda n: " ".join(f"w{rng.randrange(400)}" for _ in range(n))
+    passage, line = " ".join("long" * 5 + str(i) for i in range(11)), some(9)
+    copied = [f"{some(150)} {passage} {some(times)} {passage}" for times in range(0, 120, 8)] + [f"{some(60)}\n" + f"{line}\n" * times + some(40) for times in range(1, 9)]
+    case = [f"{some(30)} One two three four five {some(10)} {again}" for again in ("One two three four five", "one two three four five")]
+    rows = [*rows, *[(200 + i, text) for i, text in enumerate(copied + case)]]
+    found = quality.repetition_measures(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = {repr(r[:8]): r[8:] for r in brute.repetition(rows, quality.NGRAM_LIMITS, quality.LINE_LIMIT)}
+    assert len(found) == len(rows) and {repr(tuple(r)[:8]) for r in found} == set(expected)
+    assert all(tuple(r)[8:] == pytest.approx(expected[repr(tuple(r)[:8])]) for r in found)
+    verdicts = {(r.base_failed, r.kept) for r in found}
+    assert verdicts == {(True, False), (False, False), (False, True)}
+    assert [r.n_repeat_words for r in sorted((r for r in found if r.doc_id and r.doc_id >= 200 + len(copied)), key=lambda r: r.doc_id)] == [10, 0]
     kept = quality.keep_good(docs)
-    assert kept.columns == docs.columns and kept.count() == found.where("kept").count() > 30
+    assert kept.columns == docs.columns and kept.count() == quality.repetition_measures(docs).where("kept").count() > 30
     assert quality.keep_good(no_docs).count() == 0
 
 
@@ -201,6 +211,22 @@ def test_training_order_round_trip(spark, docs, no_docs, rows, tmp_path):
     assert training_order.write_training_order(no_docs, tokenizer("byte_bpe_50k.json"), str(tmp_path / "none")) == 0
 
 
+def test_training_order_survives_spills(spark, tmp_path):
+    """Every sequence stands in the slot of its number even if no sort fits into memory."""
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(3000)], "doc_id long, text string").repartition(3).cache()
+    settings, spills = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    before = settings.get(spills, str(2**31 - 1))
+    settings.set(spills, "50")
+    try:
+        path, file = str(tmp_path / "shards"), tokenizer("byte_bpe_50k.json")
+        total = training_order.write_training_order(docs, file, path, key=4, length=8, shard_size=300)
+        found = {r.slot: r.ids for r in training_order.read_records(spark, path, 2, length=8, shard_size=300).collect()}
+    finally:
+        settings.set(spills, before)
+    numbered = training_order.token_sequences(docs, file, 8).orderBy("task", "number").collect()
+    assert [found[slot] for slot in training_order.permute(np.arange(total), total, key=4)] == [r.ids for r in numbered]
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 17, 1000])
 def test_permutation(total):
     order = training_order.permute(np.arange(total), total, key=5)

@@ -66,7 +66,7 @@ def _running(values: np.ndarray) -> np.ndarray:
 
 def measure(texts: Texts) -> dict[str, np.ndarray]:
     """All measures and verdicts for a block of texts."""
-    words = find_words(texts)
+    words = find_words(texts, fold_case=False)
     chars = _running((texts.data & 0xC0) != 0x80)
     word_size = chars[words.ends] - chars[words.starts]
     sizes = _running(word_size)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,9 +54,8 @@ def permute(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
 def token_sequences(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Documents' ids one after the other, an end id behind each, cut every ``length`` ids.
 
-    Returns ``task``, ``number`` (from 0 in each task) and ``ids``, compressed
-    unsigned numbers of two bytes, or four for vocabularies beyond 65,536. Only
-    the last sequence of a task is filled up, with end ids. Store the result before
+    Returns ``task``, ``number`` (from 0 in each task) and ``ids``, unsigned
+    numbers of two bytes, or four for vocabularies beyond 65,536. Only the last sequence of a task is filled up, with end ids. Store the result before
     using it twice, since another run may deal documents to tasks differently.
     """
     definition = load_definition(tokenizer_path)
@@ -71,7 +69,7 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE
 
         def rows(ids: np.ndarray) -> pa.RecordBatch:
             nonlocal number
-            records = [zlib.compress(x.tobytes(), 1) for x in ids.astype(f"<u{width}").reshape(-1, length)]
+            records = [x.tobytes() for x in ids.astype(f"<u{width}").reshape(-1, length)]
             numbers = np.arange(number, number + len(records))
             number += len(records)
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(records), task, np.int32)), pa.array(numbers), pa.array(records, pa.binary())], names=["task", "number", "ids"])
@@ -103,7 +101,7 @@ def write_training_order(docs: DataFrame, tokenizer_path: str, path: str, key: i
 
     Shard ``k`` is the one file in ``path/shard=k``. An empty table writes nothing; a null or empty text is an end id.
     """
-    sequences = stored(token_sequences(docs, tokenizer_path, length), "token-sequences")
+    sequences = stored(token_sequences(docs, tokenizer_path, length), "token-sequences", "zstd")
     counts = dict(sequences.groupBy("task").count().collect())  # one number for each task
     total = sum(counts.values())
     if not total:
@@ -112,16 +110,22 @@ def write_training_order(docs: DataFrame, tokenizer_path: str, path: str, key: i
     for task in sorted(counts):
         first[task], before = before, before + counts[task]
 
+    size = length * id_width(load_definition(tokenizer_path))
+
     def slotted(batch: pa.RecordBatch) -> Iterator[dict]:
-        offsets = np.array([first[task] for task in batch.column("task").to_pylist()], np.int64)
+        offsets, codec = np.array([first[task] for task in batch.column("task").to_pylist()], np.int64), pa.Codec("zstd")
         slots = permute(offsets + batch.column("number").to_numpy(), total, key)
-        yield {"shard": slots // shard_size, "slot": slots, "ids": batch.column("ids")}
+        yield {"shard": slots // shard_size, "slot": slots, "ids": pa.array([codec.compress(x, asbytes=True) for x in batch.column("ids").to_pylist()], pa.binary())}
 
     def unpacked(batch: pa.RecordBatch) -> Iterator[dict]:
-        yield {"shard": batch.column("shard"), "record": pa.array([zlib.decompress(x) for x in batch.column("ids").to_pylist()], pa.binary())}
-
-    ordered = map_arrow(sequences, slotted, "shard long, slot long, ids binary").repartitionByRange("shard").sortWithinPartitions("slot")
-    records = map_arrow(ordered, unpacked, "shard long, record binary").select("shard", F.col("record").cast("string").alias("record"))
+        codec = pa.Codec("zstd")
+        records = pa.array([codec.decompress(x, size, asbytes=True) for x in batch.column("ids").to_pylist()], pa.binary())
+        yield {"shard": batch.column("shard"), "slot": batch.column("slot"), "record": records}
+
+    dealt = map_arrow(sequences, slotted, "shard long, slot long, ids binary").repartitionByRange("shard")
+    # The writer needs rows by shard and keeps this order; another one would make it sort again, by shard alone.
+    ordered = map_arrow(dealt, unpacked, "shard long, slot long, record binary").sortWithinPartitions("shard", "slot")
+    records = ordered.select("shard", F.col("record").cast("string").alias("record"))
     records.write.partitionBy("shard").option("lineSep", "\0" * TRAILER).text(path)
     return total
 

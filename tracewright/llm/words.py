@@ -133,10 +133,10 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return cuts[:-1][kept], cuts[1:][kept]
 
 
-def find_words(texts: Texts, kind: np.ndarray = NON_SPACE, seed: int = 0) -> Words:
-    """Words of a block: runs of the bytes in ``kind``, hashed with A-Z as a-z."""
+def find_words(texts: Texts, kind: np.ndarray = NON_SPACE, seed: int = 0, fold_case: bool = True) -> Words:
+    """Words of a block: runs of the bytes in ``kind``, hashed with A-Z as a-z unless ``fold_case`` is off."""
     starts, ends = runs(kind[texts.data], texts.offsets)
-    return Words(starts, ends, span_hashes(texts.data, starts, ends, seed=seed), np.searchsorted(starts, texts.offsets))
+    return Words(starts, ends, span_hashes(texts.data, starts, ends, fold_case, seed), np.searchsorted(starts, texts.offsets))
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
