@@ -8,6 +8,7 @@ repeated rows get equal results and different texts never mix.
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tracewright.sources.tables import reliable_checkpoint, work_dir
 
+_LIBC = ctypes.CDLL(None)
+
 #: Stands for a null id inside the operators.
 NO_ID = -(1 << 63)
 
@@ -49,10 +52,18 @@ def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict]
         for batch in batches:
             for columns in function(batch):
                 yield pa.RecordBatch.from_arrays([_array(values) for values in columns.values()], names=list(columns))
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def give_back_memory() -> None:
+    """Return what a task has freed to the system. Workers outlive their tasks and would keep it beside the next one's."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):
+        _LIBC.malloc_trim(0)
+
+
 def _array(values) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)
 

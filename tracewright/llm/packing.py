@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewright.llm.frames import documents, map_arrow, stored
+from tracewright.llm.frames import documents, give_back_memory, map_arrow, stored
 from tracewright.llm.tokens import load_definition, worker_encoder
 from tracewright.llm.words import blocks
 
@@ -125,6 +125,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN
             task = batch.column(task_at)[0].as_py()
             columns = [*batch.columns[:-2], pa.array((task << 40) + places[:, 0]), pa.array(places[:, 1])]
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+        give_back_memory()
 
     return numbered.mapInArrow(placed, numbered.schema)
 

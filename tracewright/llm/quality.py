@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewright.llm.frames import documents, map_arrow
+from tracewright.llm.frames import documents, give_back_memory, map_arrow
 from tracewright.llm.words import STEP, Texts, blocks, find_words, mix, ngram_hashes, owners, runs, span_hashes, within
 
 #: Largest share of word characters inside later copies of an n-gram, by its length in words.
@@ -135,6 +135,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
             verdicts = [measure(texts)["kept"] for texts in blocks(batch.column("text"))]
             if verdicts:
                 yield batch.filter(pa.array(np.concatenate(verdicts)))
+        give_back_memory()
 
     return docs.mapInArrow(kept, docs.schema)
 

@@ -22,6 +22,10 @@ _PLAIN[[*range(0x21, 0x7F), *range(0xC3, 0xE0), *range(0xE4, 0xF5)]] = True
 _PLAIN[ord("<")] = False
 
 
+#: A cache that holds more token ids than this is emptied, so that a worker keeps some 50 MB at most.
+MOST_IDS = 1 << 23
+
+
 def load_definition(path: str) -> str:
     """The text of a tokenizer's JSON file, to be sent to the workers."""
     with open(path, encoding="utf-8") as file:
@@ -49,7 +53,7 @@ class Encoder:
     """Encodes blocks of texts with a direct-mapped cache of ``2**bits`` pieces."""
 
     definition: str
-    bits: int = 21
+    bits: int = 20
     keys: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
@@ -85,7 +89,7 @@ class Encoder:
 
     def lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each piece, where its ids begin in the pool and how many there are."""
-        if self.used > 1 << 24:
+        if self.used > MOST_IDS:
             self._clear()
         slots = (hashes & np.uint64(len(self.keys) - 1)).astype(np.int64)
         first, count = self.first[slots], self.count[slots]
