@@ -211,6 +211,15 @@ def test_training_order_round_trip(spark, docs, no_docs, rows, tmp_path):
     assert training_order.write_training_order(no_docs, tokenizer("byte_bpe_50k.json"), str(tmp_path / "none")) == 0
 
 
+@pytest.mark.parametrize("width, most", [(2, 60_000), (4, 200_000)])
+def test_sequences_pack_and_unpack(width, most):
+    """Ids that the sample lacks, or that lie beyond all of its ids, come back as well."""
+    rng = np.random.default_rng(3)
+    records = [(most * rng.random(50) ** 4).astype(f"<u{width}").tobytes() for _ in range(40)]
+    packer = training_order.SequencePacker(records[:2], width)
+    assert packer.unpack(packer.pack(records), 50) == records
+
+
 def test_training_order_survives_spills(spark, tmp_path):
     """Every sequence stands in the slot of its number even if no sort fits into memory."""
     docs = spark.createDataFrame([(i, f"text number {i}") for i in range(3000)], "doc_id long, text string").repartition(3).cache()

@@ -33,6 +33,8 @@ SHARD_SEQUENCES = 2048
 #: Zero bytes that close each record; the writer puts them between rows.
 TRAILER = 2
 ROUNDS = 6
+#: Sequences by which ids are numbered anew while they are shuffled.
+PACKER_SAMPLE = 1000
 
 
 def permute(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -96,6 +98,40 @@ def end_id(definition: str) -> int:
     return json.loads(definition)["added_tokens"][-1]["id"]
 
 
+class SequencePacker:
+    """Packs sequences for their way to the shards.
+
+    Ids are numbered anew by how common they are in ``sample``, and bytes of equal
+    significance are put together, so that the upper ones are mostly zero. The sample
+    changes the size, never the content.
+    """
+
+    def __init__(self, sample: list[bytes], width: int) -> None:
+        self.kind = np.dtype(f"<u{width}")
+        ids = np.frombuffer(b"".join(sample), self.kind)
+        self.size = int(ids.max()) + 1
+        self.common = np.argsort(-np.bincount(ids), kind="stable").astype(self.kind)
+
+    def pack(self, records: list[bytes]) -> list[bytes]:
+        codec, numbers = pa.Codec("zstd", compression_level=1), np.empty(self.size, self.kind)
+        numbers[self.common] = np.arange(self.size)
+        ids = np.frombuffer(b"".join(records), self.kind)
+        known = ids < self.size  # ids beyond the sample's stay as they are
+        ids = np.where(known, numbers[np.where(known, ids, 0)], ids)
+        return [codec.compress(row.tobytes(), asbytes=True) for row in self._swapped(ids, len(records), -1, self.kind.itemsize)]
+
+    def unpack(self, packed: list[bytes], length: int) -> list[bytes]:
+        codec, width = pa.Codec("zstd"), self.kind.itemsize
+        raw = np.frombuffer(b"".join(codec.decompress(x, length * width, asbytes=True) for x in packed), np.uint8)
+        ids = np.ascontiguousarray(self._swapped(raw, len(packed), width, length)).view(self.kind).ravel()
+        known = ids < self.size
+        return [row.tobytes() for row in np.where(known, self.common[np.where(known, ids, 0)], ids).reshape(len(packed), length)]
+
+    @staticmethod
+    def _swapped(values: np.ndarray, rows: int, first: int, second: int) -> np.ndarray:
+        return values.view(np.uint8).reshape(rows, first, second).transpose(0, 2, 1)
+
+
 def write_training_order(docs: DataFrame, tokenizer_path: str, path: str, key: int = 0, length: int = SEQUENCE_TOKENS, shard_size: int = SHARD_SEQUENCES) -> int:
     """Write all sequences of ``docs`` to shards under ``path`` in the order of ``key``; returns how many there are.
 
@@ -110,17 +146,19 @@ def write_training_order(docs: DataFrame, tokenizer_path: str, path: str, key: i
     for task in sorted(counts):
         first[task], before = before, before + counts[task]
 
-    size = length * id_width(load_definition(tokenizer_path))
+    packer = SequencePacker([row.ids for row in sequences.select("ids").limit(PACKER_SAMPLE).collect()], id_width(load_definition(tokenizer_path)))
 
     def slotted(batch: pa.RecordBatch) -> Iterator[dict]:
-        offsets, codec = np.array([first[task] for task in batch.column("task").to_pylist()], np.int64), pa.Codec("zstd")
+        if not batch.num_rows:
+            return
+        offsets = np.array([first[task] for task in batch.column("task").to_pylist()], np.int64)
         slots = permute(offsets + batch.column("number").to_numpy(), total, key)
-        yield {"shard": slots // shard_size, "slot": slots, "ids": pa.array([codec.compress(x, asbytes=True) for x in batch.column("ids").to_pylist()], pa.binary())}
+        yield {"shard": slots // shard_size, "slot": slots, "ids": pa.array(packer.pack(batch.column("ids").to_pylist()), pa.binary())}
 
     def unpacked(batch: pa.RecordBatch) -> Iterator[dict]:
-        codec = pa.Codec("zstd")
-        records = pa.array([codec.decompress(x, size, asbytes=True) for x in batch.column("ids").to_pylist()], pa.binary())
-        yield {"shard": batch.column("shard"), "slot": batch.column("slot"), "record": records}
+        if batch.num_rows:
+            records = pa.array(packer.unpack(batch.column("ids").to_pylist(), length), pa.binary())
+            yield {"shard": batch.column("shard"), "slot": batch.column("slot"), "record": records}
 
     dealt = map_arrow(sequences, slotted, "shard long, slot long, ids binary").repartitionByRange("shard")
     # The writer needs rows by shard and keeps this order; another one would make it sort again, by shard alone.
