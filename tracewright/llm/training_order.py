@@ -30,6 +30,8 @@ from tracewright.llm.words import blocks, mix
 SEQUENCE_TOKENS = 1024
 #: Records of one shard file.
 SHARD_SEQUENCES = 2048
+#: Most shards that one task writes.
+RANGE_SHARDS = 64
 #: Zero bytes that close each record; the writer puts them between rows.
 TRAILER = 2
 ROUNDS = 6
@@ -160,7 +162,11 @@ def write_training_order(docs: DataFrame, tokenizer_path: str, path: str, key: i
             records = pa.array(packer.unpack(batch.column("ids").to_pylist(), length), pa.binary())
             yield {"shard": batch.column("shard"), "slot": batch.column("slot"), "record": records}
 
-    dealt = map_arrow(sequences, slotted, "shard long, slot long, ids binary").repartitionByRange("shard")
+    # Slots are dense, so equal ranges of shards are known without looking at the rows.
+    shards = -(-total // shard_size)
+    ranges = min(shards, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-shards // RANGE_SHARDS)))
+    own_range = F.floor(F.col("shard") * ranges / shards).cast("int")
+    dealt = map_arrow(sequences, slotted, "shard long, slot long, ids binary").repartitionById(ranges, own_range)
     # The writer needs rows by shard and keeps this order; another one would make it sort again, by shard alone.
     ordered = map_arrow(dealt, unpacked, "shard long, slot long, record binary").sortWithinPartitions("shard", "slot")
     records = ordered.select("shard", F.col("record").cast("string").alias("record"))
