@@ -34,6 +34,8 @@ def test_only_needed_columns_are_read(spark, data_dir):
 
 
 def test_hot_machines_join_is_broadcast(spark, data_dir):
+    """Spark measures the hot machines while it runs and sends them to the evictions, which are not shuffled for the join."""
     df = jobs.hot_machine_evictions(spark, os.path.join(data_dir, "sf0.01"))
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "BROADCAST" in plan.upper()
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin [machine_id" in final and "SortMergeJoin" not in final

@@ -127,8 +127,8 @@ def first_rows(df: DataFrame, order: list[Column], n: int = 20) -> DataFrame:
 
 # Scalar columns.
 def with_numeric(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
-    """Text to a double, white space around it ignored; text that is not a number gives NULL."""
-    return df.withColumn(name or column, parse_double(F.trim(F.col(column), F.lit(" \t\r\n"))))
+    """Text to a double, spaces around it ignored; text that is not a number gives NULL."""
+    return df.withColumn(name or column, parse_double(F.trim(F.col(column))))
 
 
 def with_flag(df: DataFrame, predicate: Column, name: str = "flag") -> DataFrame:
