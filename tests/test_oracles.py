@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 from tracewright import jobs
 from tracewright.sources import lines
 from tracewright.streaming import windows
-from tracewright.plans import attempts, backfill, capacity, classes, constraints, correlations, interference, lifecycle, machines, placement, rankings, usage
+from tracewright.plans import attempts, backfill, capacity, classes, constraints, correlations, facts, interference, lifecycle, machines, placement, programs, rankings, usage
 
 CASES = {
     "cpu_capacity_distribution": capacity.CPU_CAPACITY_DISTRIBUTION_SQL,
@@ -52,6 +52,10 @@ CASES = {
     "machine_failure_ratio": attempts.MACHINE_FAILURE_RATIO_SQL,
     "cluster_utilization_hourly": attempts.CLUSTER_UTILIZATION_HOURLY_SQL,
     "placement_constraint_audit": constraints.PLACEMENT_CONSTRAINT_AUDIT_SQL,
+    "placement_facts": facts.PLACEMENT_FACTS_SQL,
+    "eviction_context": facts.EVICTION_CONTEXT_SQL,
+    "trace_integrity_audit": facts.TRACE_INTEGRITY_AUDIT_SQL,
+    "request_rightsizing": programs.REQUEST_RIGHTSIZING_SQL,
     "cpi_interference_suspects": interference.CPI_INTERFERENCE_SUSPECTS_SQL,
     "scheduling_delay_by_class": lifecycle.SCHEDULING_DELAY_BY_CLASS_SQL,
     "job_duration_histogram": lifecycle.JOB_DURATION_HISTOGRAM_SQL,

@@ -22,6 +22,7 @@ from tracewright.plans import (
     constraints,
     ingest,
     correlations,
+    facts,
     interference,
     learning,
     lifecycle,
@@ -390,6 +391,28 @@ def placement_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     return constraints.placement_constraint_audit(_t(spark, root, "task_events"), _t(spark, root, "task_constraints"), _t(spark, root, "machine_attributes"))
 
 
+def placement_facts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per placement: request, machine, use and end, written as a table for later analyses."""
+    names = ("machine_events", "task_events", "task_constraints", "task_usage")
+    return facts.write_placement_facts(spark, _new_table(spark, "placement_facts"), *[_t(spark, root, n) for n in names])
+
+
+def eviction_context(spark: SparkSession, root: str) -> DataFrame:
+    """For every eviction, how full its machine was and how much of it tasks of higher priority had requested."""
+    return facts.eviction_context(*[_t(spark, root, n) for n in ("machine_events", "task_events", "task_usage")])
+
+
+def trace_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How many records refer to jobs, tasks, machines or placements that the other tables don't know; the records are kept as a table."""
+    names = ("machine_events", "machine_attributes", "job_events", "task_events", "task_constraints", "task_usage")
+    return facts.trace_integrity_audit(spark, _new_table(spark, "trace_integrity"), *[_t(spark, root, n) for n in names])
+
+
+def request_rightsizing(spark: SparkSession, root: str) -> DataFrame:
+    """For every run of a recurring program, the requests that its earlier runs suggest."""
+    return programs.request_rightsizing(*[_t(spark, root, n) for n in ("job_events", "task_events", "task_usage")])
+
+
 def cpi_interference_suspects(spark: SparkSession, root: str) -> DataFrame:
     """Unusually slow usage windows, each with the neighbour that used the most CPU."""
     return interference.cpi_interference_suspects(_t(spark, root, "task_usage"))
@@ -584,4 +607,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cluster_utilization_hourly": cluster_utilization_hourly,
     "placement_constraint_audit": placement_constraint_audit,
     "cpi_interference_suspects": cpi_interference_suspects,
+    "placement_facts": placement_facts,
+    "eviction_context": eviction_context,
+    "trace_integrity_audit": trace_integrity_audit,
+    "request_rightsizing": request_rightsizing,
 }

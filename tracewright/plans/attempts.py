@@ -18,25 +18,35 @@ from tracewright.schemas import FAIL, LOST, MICROS_PER_HOUR, SCHEDULE, TASK_KEY
 from tracewright.sources.tables import reliable_checkpoint
 
 
-def cpu_seconds_by_outcome(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
-    """CPU time per first scheduling class and way in which the placement ended.
+def usage_per_attempt(attempts: DataFrame, task_usage: DataFrame) -> DataFrame:
+    """What each attempt used: ``n_windows``, ``cpu_seconds`` and ``peak_memory`` of the windows from its start to the next attempt.
 
-    A usage window belongs to its task's last attempt that began by the window's
-    start. Windows are summed per task and start first; together with the task's
+    Windows are summed per task and start first; together with the task's
     attempts they form one timeline, along which a running "last attempt" is
-    carried forward, so usage is never joined to attempts pair by pair.
+    carried forward, so usage is never joined to attempts pair by pair. What was used before a
+    task's first attempt has the attempt NULL.
     """
     used = (
         task_usage.distinct()
         .where(F.col("end_time") > F.col("start_time"))
         .groupBy(*TASK_KEY, "start_time")
-        .agg(F.sum(cpu_seconds()).alias("cpu_seconds"))
+        .agg(F.count(F.lit(1)).alias("n_windows"), F.sum(cpu_seconds()).alias("cpu_seconds"), F.max("maximum_memory_usage").alias("peak_memory"))
     )
-    attempts = task_resubmission_chains(task_events).select(*TASK_KEY, "start_time", F.struct("attempt", "end_event_type").alias("began"))
-    line = attempts.unionByName(used, allowMissingColumns=True)
+    began = attempts.select(*TASK_KEY, "start_time", F.struct("attempt", "end_event_type").alias("began"))
+    line = began.unionByName(used, allowMissingColumns=True)
     by_time = Window.partitionBy(*TASK_KEY).orderBy("start_time", F.col("began").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     owned = line.withColumn("began", F.last("began", ignorenulls=True).over(by_time)).where(F.col("cpu_seconds").isNotNull())
-    per_attempt = owned.groupBy(*TASK_KEY, F.col("began.attempt").alias("attempt"), F.col("began.end_event_type").alias("end_event_type")).agg(F.sum("cpu_seconds").alias("cpu_seconds"))
+    return owned.groupBy(*TASK_KEY, F.col("began.attempt").alias("attempt"), F.col("began.end_event_type").alias("end_event_type")).agg(
+        F.sum("n_windows").alias("n_windows"), F.sum("cpu_seconds").alias("cpu_seconds"), F.max("peak_memory").alias("peak_memory")
+    )
+
+
+def cpu_seconds_by_outcome(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
+    """CPU time per first scheduling class and way in which the placement ended.
+
+    A usage window belongs to its task's last attempt that began by the window's start.
+    """
+    per_attempt = usage_per_attempt(task_resubmission_chains(task_events), task_usage)
     classes = task_summary(task_events).select(*TASK_KEY, "first_class")
     sums = (
         per_attempt.join(classes, TASK_KEY, "left")
@@ -94,6 +104,24 @@ FROM r GROUP BY machine_id
 REQUEST = "decimal(19,15)"
 
 
+def attempts_in_force(task_events: DataFrame) -> DataFrame:
+    """Every attempt with its machine, the time ``until`` which it is in force (NULL: for good) and its ``cpu`` and ``memory`` requests.
+
+    An attempt whose end is unknown lasts until the task's next one. Requests are the
+    greatest made when it was placed, 0 if there is none; later updates don't count.
+    """
+    attempts = task_resubmission_chains(task_events).select(*TASK_KEY, "attempt", "machine_id", "start_time", "end_time")
+    next_start = F.lead("start_time").over(Window.partitionBy(*TASK_KEY).orderBy("attempt"))
+    requests = requests_when_placed(task_events).select(*TASK_KEY, "start_time", *[F.coalesce(f"{r}_request", F.lit(0.0)).cast(REQUEST).alias(r) for r in ("cpu", "memory")])
+    return attempts.withColumn("until", F.coalesce("end_time", next_start)).drop("end_time").join(requests, [*TASK_KEY, "start_time"])
+
+
+def requests_when_placed(task_events: DataFrame) -> DataFrame:
+    """The greatest CPU and memory request of each task at each time when it was placed."""
+    placed = task_events.where(F.col("event_type") == SCHEDULE).groupBy(*TASK_KEY, F.col("time").alias("start_time"))
+    return placed.agg(*[F.max(r).alias(r) for r in ("cpu_request", "memory_request")])
+
+
 def requested_hourly(task_events: DataFrame) -> DataFrame:
     """How the requests in force change the total of each hour: running sums of the two columns over the hours are the requests.
 
@@ -101,14 +129,6 @@ def requested_hourly(task_events: DataFrame) -> DataFrame:
     to the next hour; its end takes both away in the same manner. So an attempt costs up to
     four rows however long it lasts, and they are summed per hour at once.
     """
-    attempts = task_resubmission_chains(task_events).select(*TASK_KEY, "attempt", "start_time", "end_time")
-    next_start = F.lead("start_time").over(Window.partitionBy(*TASK_KEY).orderBy("attempt"))
-    spans = attempts.withColumn("until", F.coalesce("end_time", next_start))
-    requests = (
-        task_events.where(F.col("event_type") == SCHEDULE)
-        .groupBy(*TASK_KEY, F.col("time").alias("start_time"))
-        .agg(*[F.coalesce(F.max(f"{r}_request"), F.lit(0.0)).cast(REQUEST).alias(r) for r in ("cpu", "memory")])
-    )
     hour = F.lit(MICROS_PER_HOUR)
 
     def changes(moment: str, sign: int) -> list:
@@ -116,7 +136,7 @@ def requested_hourly(task_events: DataFrame) -> DataFrame:
         return [F.struct(h.alias("hour"), (sign * part).cast("decimal(10,0)").alias("micros")) for h, part in ((first, hour - into), (first + 1, into))]
 
     begun, ended = F.array(*changes("start_time", 1)), F.when(F.col("until").isNotNull(), F.array(*changes("until", -1))).otherwise(F.array())
-    moved = spans.join(requests, [*TASK_KEY, "start_time"]).select("cpu", "memory", F.explode(F.concat(begun, ended)).alias("change"))
+    moved = attempts_in_force(task_events).select("cpu", "memory", F.explode(F.concat(begun, ended)).alias("change"))
     return moved.groupBy("change.hour").agg(*[F.sum(F.col(r) * F.col("change.micros")).alias(r) for r in ("cpu", "memory")])
 
 
