@@ -95,6 +95,21 @@ def test_suffix_construction_on_random_strings():
         assert [f.tolist() for f in found] == [[i for i in range(len(s) - 4) if times[s[i : i + 5]] > 1] for s in strings]
 
 
+def test_only_fragments_that_may_repeat_are_arranged(monkeypatch):
+    """Made-up fragments around one string: two share a passage, one shares a passage with a copied one, the others share less."""
+    rng = random.Random(5)
+    letters = lambda n: bytes(rng.choice(b"abcdefgh ") for _ in range(n))
+    anchor, passage, copied = letters(64), letters(136), letters(260)
+    contents = [letters(20) + anchor + passage, anchor + passage + letters(30), copied, copied[:230], anchor + letters(150), letters(150) + anchor, letters(136) + anchor]
+    copies = [1, 1, 3, 1, 1, 1, 2]
+    arranged, construct = [], repeats.repeated_starts
+    monkeypatch.setattr(repeats, "repeated_starts", lambda strings, *rest: arranged.extend(strings) or construct(strings, *rest))
+    batch = pa.RecordBatch.from_pydict({"anchor": [1] * 7, "fragment": list(range(7)), "content": contents, "n": copies})
+    found = {row["fragment"]: row["runs"] for out in repeats._arrange(iter([batch]), 200) for row in out.to_pylist()}
+    assert found == {0: [20, 220], 1: [0, 200], 2: [0, 260], 3: [0, 230], 4: [], 5: [], 6: [0, 200]}
+    assert arranged == contents[:4]
+
+
 def test_leaks(spark, root, rows):
     same(decontamination.decontamination_report(spark, f"{root[0]}/full").collect(), brute.leaks(rows, root[1]))
     assert decontamination.decontamination_report(spark, f"{root[0]}/empty").count() == 0

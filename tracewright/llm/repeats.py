@@ -16,7 +16,8 @@ fragments column by column: each round puts the next symbol, from the right, of
 every fragment into place, reading the two arrays from files in order and
 writing them anew. The result is the suffix array of the collection in implicit
 form. A passage is repeated where the common prefix with a neighbour reaches
-200 bytes.
+200 bytes. Most fragments that share an anchor differ within every passage;
+hashes of their passages tell which these are, and they are left out beforehand.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +96,16 @@ def _least_between(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.
     return found
 
 
+def _merged(values: np.ndarray, old: np.ndarray, file: BinaryIO) -> np.ndarray:
+    """``values`` by way of ``file`` at the places that are ``old``, and 0 at the others."""
+    file.seek(0)
+    file.write(values)
+    file.seek(0)
+    grown = np.zeros(len(old), np.uint8)
+    grown[old] = np.frombuffer(file.read(len(values)), np.uint8)
+    return grown
+
+
 def repeated_starts(strings: list[bytes], length: int, folder: str) -> list[np.ndarray]:
     """For each string, the places where ``length`` bytes start that also start elsewhere in ``strings``.
 
@@ -103,43 +115,41 @@ def repeated_starts(strings: list[bytes], length: int, folder: str) -> list[np.n
     sizes = np.fromiter(map(len, strings), np.int64, n_strings)
     text = np.frombuffer(b"".join(b"\xff" + s for s in strings), np.uint8) + np.uint8(1)  # UTF-8 has no byte 255; 0 marks a string's start
     ends = np.cumsum(sizes + 1) - 1
-    prefix_file, symbol_file = os.path.join(folder, "prefixes"), os.path.join(folder, "symbols")
 
     symbols, prefixes = text[ends], np.zeros(n_strings, np.uint8)
     places, own = np.arange(n_strings), np.arange(n_strings)  # of each string's newest suffix, in order
-    for done in range(1, int(sizes.max()) + 2):
-        order = np.argsort(symbols, kind="stable")
-        ranked = symbols[order]
-        shift = n_strings - int(np.searchsorted(ranked, 1))
-        active = symbols[places] != 0
-        if not active.any():
-            break
-        newest = np.zeros(len(symbols), dtype=bool)
-        newest[places[active]] = True
-        new = np.flatnonzero(newest[order])
-        own = own[active][np.argsort(symbols[places[active]], kind="stable")]
-        places = new + shift
-
-        touched = np.union1d(new, new[new + 1 < len(order)] + 1)
-        touched = touched[touched > 0]
-        touched = touched[ranked[touched] == ranked[touched - 1]]
-        common = np.minimum(_least_between(prefixes, order[touched - 1] + 1, order[touched] + 1), 254) + np.uint8(1) if len(touched) else np.zeros(0, np.uint8)
-
-        old = np.ones(len(symbols) + len(new), dtype=bool)
-        old[places] = False
-        for file, values in ((symbol_file, symbols), (prefix_file, prefixes)):
-            values.tofile(file)
-        grown = np.empty(len(old), np.uint8)
-        grown[old] = np.fromfile(symbol_file, np.uint8)
-        grown[places] = text[ends[own] - done]
-        symbols = grown
-        grown = np.zeros(len(old), np.uint8)
-        grown[old] = np.fromfile(prefix_file, np.uint8)
-        grown[touched + shift] = common
-        prefixes = grown
+    kind, bits = (np.uint32, 23) if len(text) < 1 << 23 else (np.uint64, 55)
+    numbers = np.arange(len(text), dtype=kind) << 1
+    with open(os.path.join(folder, "symbols"), "w+b", 0) as symbol_file, open(os.path.join(folder, "prefixes"), "w+b", 0) as prefix_file:
+        for done in range(1, int(sizes.max()) + 2):
+            shift = n_strings - np.count_nonzero(symbols == 0)
+            latest = symbols[places]
+            active = latest != 0
+            if not active.any():
+                break
+            order = (symbols.astype(kind) << (bits + 1)) | numbers[: len(symbols)]  # symbol, place and whether it is a newest one
+            order[places[active]] |= 1
+            order.sort()
+            new = np.flatnonzero(order & 1)
+            own = own[active][np.argsort(latest[active], kind="stable")]
+            places = new + shift
+
+            touched = np.sort(np.concatenate([new, new + 1]), kind="stable")
+            touched = touched[np.append(True, touched[1:] != touched[:-1]) & (touched > 0) & (touched < len(order))]
+            low, high = (((order[at] >> 1) & ((1 << bits) - 1)).astype(np.int64) for at in (touched - 1, touched))
+            same = symbols[low] == symbols[high]
+            touched, low, high = touched[same], low[same], high[same]
+            common = np.minimum(_least_between(prefixes, low + 1, high + 1), 254) + np.uint8(1) if len(touched) else np.zeros(0, np.uint8)
+
+            old = np.ones(len(symbols) + len(new), dtype=bool)
+            old[places] = False
+            symbols = _merged(symbols, old, symbol_file)
+            symbols[places] = text[ends[own] - done]
+            prefixes = _merged(prefixes, old, prefix_file)
+            prefixes[touched + shift] = common
 
     before = np.empty(len(symbols), np.int64)  # place of the suffix that is one symbol longer
-    before[order] = np.arange(len(order))
+    before[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
     repeated = prefixes >= length
     repeated[:-1] |= repeated[1:]
     found = np.zeros(len(text), dtype=bool)
@@ -151,6 +161,28 @@ def repeated_starts(strings: list[bytes], length: int, folder: str) -> list[np.n
     return [np.flatnonzero(found[e - n + 1 : e + 1]) for e, n in zip(ends.tolist(), sizes.tolist())]
 
 
+def may_repeat(strings: list[bytes], settled: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``strings`` the construction needs to find what repeats in those that aren't ``settled``.
+
+    These are the strings with a passage whose hash stands at two places or more,
+    one of them in a string that isn't settled. Equal passages have equal hashes,
+    so no repeat is lost.
+    """
+    ends = np.cumsum(np.fromiter(map(len, strings), np.int64, len(strings)))
+    counts = np.maximum(np.diff(ends, prepend=0) - length + 1, 0)
+    own = np.repeat(np.arange(len(strings)), counts)
+    at = np.arange(len(own)) + np.repeat(np.append(0, ends[:-1]) - (np.cumsum(counts) - counts), counts)
+    hashes = span_hashes(np.frombuffer(b"".join(strings), np.uint8), at, at + length, fold_case=False)
+    order = np.argsort(hashes)
+    hashes, own = hashes[order], own[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+    needed = np.zeros(len(strings), dtype=bool)
+    if len(first):
+        times = np.diff(first, append=len(hashes))
+        needed[own[np.repeat((times > 1) & np.logical_or.reduceat(~settled[own], first), times)]] = True
+    return needed
+
+
 def _runs(starts: np.ndarray, length: int) -> list[int]:
     """Bytes covered by passages at ``starts`` (rising), as first, end, first, end and so on."""
     if not len(starts):
@@ -170,9 +202,14 @@ def _arrange(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(runs, pa.list_(pa.int32()))], names=["anchor", "fragment", "runs"])
 
     def solved(rows: list[tuple]) -> pa.RecordBatch:
-        with tempfile.TemporaryDirectory() as folder:
-            starts = repeated_starts([row[2] for row in rows], length, folder)
-        return result(rows, [[0, len(row[2])] if row[3] > 1 else _runs(found, length) for row, found in zip(rows, starts)])
+        runs = [[0, len(row[2])] if row[3] > 1 else [] for row in rows]
+        needed = np.flatnonzero(may_repeat([row[2] for row in rows], np.array([row[3] > 1 for row in rows]), length)).tolist()
+        if needed:
+            with tempfile.TemporaryDirectory() as folder:
+                starts = repeated_starts([rows[i][2] for i in needed], length, folder)
+            for i, found in zip(needed, starts):
+                runs[i] = runs[i] or _runs(found, length)
+        return result(rows, runs)
 
     waiting: list[tuple] = []
     group: list[tuple] = []
