@@ -11,6 +11,7 @@ import tempfile
 import pytest
 
 from tests.compare import assert_same_rows
+from tracewright.sources import shards
 from tracewright.sources.shards import read_shards, write_shards
 from tracewright.sources.tables import read_table
 
@@ -41,6 +42,17 @@ def test_plain_twin_beside_gzip_is_read_once(spark, data_dir, scratch):
     assert read_shards(spark, scratch, "machine_events").count() == src.count()
 
 
+def test_shards_grow_in_number_not_in_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_ROWS", 100)
+    columns = ["id AS time", "id AS machine_id", "0 AS event_type", "'p' AS platform_id", "0.5D AS cpus", "0.5D AS memory"]
+    for n_rows in (250, 2500):
+        root = f"{scratch}/{n_rows}"
+        write_shards(spark.range(0, n_rows, 1, 2).selectExpr(*columns), root, "machine_events", compression="gzip")
+        sizes = [len(gzip.open(path).readlines()) for path in glob.glob(f"{root}/machine_events/*.csv.gz")]
+        assert sum(sizes) == n_rows and max(sizes) <= 100
+        assert read_shards(spark, root, "machine_events").distinct().count() == n_rows
+
+
 def test_booleans_from_digits_and_words(spark, scratch):
     folder = os.path.join(scratch, "machine_attributes")
     os.makedirs(folder)

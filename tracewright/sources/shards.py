@@ -20,6 +20,9 @@ from tracewright.schemas import REQUIRED, SCHEMAS, schema
 #: Reads unquoted empty fields as NULL and leaves quoted ones empty; no field can hold it.
 _NO_VALUE = "\0"
 
+#: Rows of a shard at most, where no number of shards is asked for: some 100 MB of text.
+SHARD_ROWS = 1_000_000
+
 
 def _one_line(name: str) -> Column:
     """A text column, failing on a line break, which would split a row of a shard in two."""
@@ -73,8 +76,12 @@ def read_shards(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_csv(spark, shard_files(spark, root, name), name)
 
 
-def write_shards(df: DataFrame, root: str, name: str, n_shards: int, compression: str | None = None) -> str:
-    """Write a table as ``n_shards`` headerless CSV shards under ``<root>/<name>/``.
+def write_shards(df: DataFrame, root: str, name: str, n_shards: int | None = None, compression: str | None = None) -> str:
+    """Write a table as headerless CSV shards under ``<root>/<name>/``.
+
+    There are ``n_shards`` of them, or by default as many as the table needs for
+    none to exceed ``SHARD_ROWS``. A gzip shard is read by one task, so a fixed
+    number suits only tables whose size is known.
 
     Booleans are written as 0 and 1 and NULL as an empty field, as in the
     trace. Returns the folder written.
@@ -84,7 +91,10 @@ def write_shards(df: DataFrame, root: str, name: str, n_shards: int, compression
         {"boolean": F.col(f.name).cast("int"), "string": _one_line(f.name)}.get(f.dataType.typeName(), F.col(f.name)).alias(f.name)
         for f in SCHEMAS[name].fields
     ]
-    writer = df.select(*cols).repartition(n_shards).write.mode("errorifexists").option("header", "false")
+    rows = df.select(*cols)
+    writer = (rows.repartition(n_shards) if n_shards else rows).write.mode("errorifexists").option("header", "false")
+    if not n_shards:
+        writer = writer.option("maxRecordsPerFile", SHARD_ROWS)
     writer = writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if compression:
         writer = writer.option("compression", compression)
