@@ -95,6 +95,20 @@ def test_suffix_construction_on_random_strings():
         assert [f.tolist() for f in found] == [[i for i in range(len(s) - 4) if times[s[i : i + 5]] > 1] for s in strings]
 
 
+def test_long_passages_take_few_rounds(tmp_path, monkeypatch):
+    """Columns are as wide as the passage allows, and repeats at any distance from a string's end are still found."""
+    rng = random.Random(4)
+    letters = lambda n: bytes(rng.choice(b"abcdefgh ") for _ in range(n))
+    passages = [letters(n) for n in (200, 207, 230)]
+    strings = [letters(rng.randint(0, 90)) + rng.choice(passages) + letters(rng.randint(0, 90)) for _ in range(12)] + [letters(199), b"", b"ab" * 150]
+    merged, rounds = repeats._merged, []
+    monkeypatch.setattr(repeats, "_merged", lambda *arrays: rounds.append(1) or merged(*arrays))
+    found = repeats.repeated_starts(strings, 200, str(tmp_path))
+    times = Counter(s[i : i + 200] for s in strings for i in range(len(s) - 199))
+    assert [f.tolist() for f in found] == [[i for i in range(len(s) - 199) if times[s[i : i + 200]] > 1] for s in strings]
+    assert 0 < len(rounds) <= 2 * max(map(len, strings)) / 10  # two arrays a round
+
+
 def test_only_fragments_that_may_repeat_are_arranged(monkeypatch):
     """Made-up fragments around one string: two share a passage, one shares a passage with a copied one, the others share less."""
     rng = random.Random(5)

@@ -14,7 +14,8 @@ have equal anchors of any length, so they still meet.
 The task builds the Burrows-Wheeler transform and the common prefixes of its
 fragments column by column: each round puts the next symbol, from the right, of
 every fragment into place, reading the two arrays from files in order and
-writing them anew. The result is the suffix array of the collection in implicit
+writing them anew. A symbol is several bytes, and each fragment takes part once
+for each way to divide it into symbols, so that few rounds reach every byte. The result is the suffix array of the collection in implicit
 form. A passage is repeated where the common prefix with a neighbour reaches
 200 bytes. Most fragments that share an anchor differ within every passage;
 hashes of their passages tell which these are, and they are left out beforehand.
@@ -101,64 +102,117 @@ def _merged(values: np.ndarray, old: np.ndarray, file: BinaryIO) -> np.ndarray:
     file.seek(0)
     file.write(values)
     file.seek(0)
-    grown = np.zeros(len(old), np.uint8)
-    grown[old] = np.frombuffer(file.read(len(values)), np.uint8)
+    grown = np.zeros(len(old), values.dtype)
+    grown[old] = np.frombuffer(file.read(values.nbytes), values.dtype)
     return grown
 
 
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """The rank of each value among the distinct ones, from 0 on."""
+    order = np.argsort(values)
+    ranks = np.zeros(len(values), np.uint32)
+    ranks[1:] = np.cumsum(values[order[1:]] != values[order[:-1]], dtype=np.uint32)
+    numbers = np.empty(len(values), np.uint32)
+    numbers[order] = ranks
+    return numbers
+
+
+def _columns(strings: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings as rows of symbols of ``width`` bytes, once for each way to align these with a string's end.
+
+    Returns the symbols of all rows, numbered in their order from 1 on, with a 0
+    before each row; the byte where each symbol starts in the joined strings; and
+    the number of symbols in each row. Every ``width`` bytes of a string are one
+    symbol of one row.
+    """
+    lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+    left = lengths[:, None] - np.arange(width)  # bytes up to where the row's last symbol ends
+    sizes = np.maximum(left // width, 0).ravel()
+    firsts = ((np.cumsum(lengths) - lengths)[:, None] + left % width).ravel()
+    marks = np.cumsum(sizes + 1) - sizes - 1
+    at = np.repeat(firsts - width * (marks + 1), sizes + 1) + width * np.arange(len(sizes) + sizes.sum())
+    at[marks] = 0
+    numbers, span = np.frombuffer(b"".join(strings), np.uint8), 1
+    while span < width:  # as many numbers as fit stand for a longer piece together; the last two may overlap
+        bits = max(1, int(numbers.max(initial=0)).bit_length())
+        steps = [min(i * span, width - span) for i in range(min(64 // bits, -(-width // span)))]
+        count = max(0, len(numbers) - steps[-1])
+        values = np.zeros(count, np.uint64)
+        for step in steps:
+            values = (values << np.uint64(bits)) | numbers[step : step + count]
+        numbers, span = _numbered(values), steps[-1] + span
+    text = np.append(numbers, np.zeros(width, np.uint32))[at] + np.uint32(1)
+    text[marks] = 0
+    return text, at, sizes
+
+
 def repeated_starts(strings: list[bytes], length: int, folder: str) -> list[np.ndarray]:
     """For each string, the places where ``length`` bytes start that also start elsewhere in ``strings``.
 
+    A column is several bytes wide, a tenth of ``length`` at most, so that there are fewer rounds.
     ``folder`` takes the two files of the arrays while they grow.
     """
-    n_strings = len(strings)
-    sizes = np.fromiter(map(len, strings), np.int64, n_strings)
-    text = np.frombuffer(b"".join(b"\xff" + s for s in strings), np.uint8) + np.uint8(1)  # UTF-8 has no byte 255; 0 marks a string's start
-    ends = np.cumsum(sizes + 1) - 1
-
-    symbols, prefixes = text[ends], np.zeros(n_strings, np.uint8)
-    places, own = np.arange(n_strings), np.arange(n_strings)  # of each string's newest suffix, in order
-    kind, bits = (np.uint32, 23) if len(text) < 1 << 23 else (np.uint64, 55)
-    numbers = np.arange(len(text), dtype=kind) << 1
+    width = next(n for n in range(max(1, length // 10), 0, -1) if length % n == 0)
+    text, at, sizes = _columns(strings, width)
+    n_rows = len(sizes)
+    last = np.cumsum(sizes + 1) - 1
+    ends = last.copy()
+
+    symbols, prefixes = text[ends], np.zeros(n_rows, np.uint8)
+    places, own = np.arange(n_rows), np.arange(n_rows)  # of each row's newest suffix, in order
+    bits = len(text).bit_length()
+    place = (1 << bits) - 1
+    order, spare = np.empty((2, len(text)), np.int64)  # all symbols but the newest, each with its place, sorted; and room for the next such list
+    n_sorted = 0
     with open(os.path.join(folder, "symbols"), "w+b", 0) as symbol_file, open(os.path.join(folder, "prefixes"), "w+b", 0) as prefix_file:
-        for done in range(1, int(sizes.max()) + 2):
-            shift = n_strings - np.count_nonzero(symbols == 0)
-            latest = symbols[places]
-            active = latest != 0
-            if not active.any():
+        while True:
+            newest = (symbols[places].astype(np.int64) << bits) | places
+            by_symbol = np.argsort(newest)
+            newest = newest[by_symbol]
+            new = np.searchsorted(order[:n_sorted], newest) + np.arange(len(newest))
+            old = np.ones(len(symbols), dtype=bool)
+            old[new] = False
+            spare[: len(old)][old] = order[:n_sorted]
+            spare[new] = newest
+            order, spare, n_sorted = spare, order, len(old)
+            ended = np.searchsorted(newest, place, side="right")  # rows whose start was reached
+            new, own = new[ended:], own[by_symbol[ended:]]
+            if not len(new):
                 break
-            order = (symbols.astype(kind) << (bits + 1)) | numbers[: len(symbols)]  # symbol, place and whether it is a newest one
-            order[places[active]] |= 1
-            order.sort()
-            new = np.flatnonzero(order & 1)
-            own = own[active][np.argsort(latest[active], kind="stable")]
+            shift = n_rows - np.searchsorted(order[:n_sorted], place, side="right")
             places = new + shift
 
-            touched = np.sort(np.concatenate([new, new + 1]), kind="stable")
-            touched = touched[np.append(True, touched[1:] != touched[:-1]) & (touched > 0) & (touched < len(order))]
-            low, high = (((order[at] >> 1) & ((1 << bits) - 1)).astype(np.int64) for at in (touched - 1, touched))
-            same = symbols[low] == symbols[high]
-            touched, low, high = touched[same], low[same], high[same]
+            touched = np.zeros(n_sorted + 1, dtype=bool)
+            touched[new] = touched[new + 1] = True
+            touched[0] = touched[-1] = False
+            touched = np.flatnonzero(touched)
+            low, high = order[touched - 1], order[touched]
+            same = low >> bits == high >> bits
+            touched, low, high = touched[same], low[same] & place, high[same] & place
             common = np.minimum(_least_between(prefixes, low + 1, high + 1), 254) + np.uint8(1) if len(touched) else np.zeros(0, np.uint8)
 
             old = np.ones(len(symbols) + len(new), dtype=bool)
             old[places] = False
+            np.bitwise_and(order[:n_sorted], place, out=spare[:n_sorted])
+            order[:n_sorted] += np.flatnonzero(old).astype(np.int32)[spare[:n_sorted]] - spare[:n_sorted]
             symbols = _merged(symbols, old, symbol_file)
-            symbols[places] = text[ends[own] - done]
+            ends[own] -= 1
+            symbols[places] = text[ends[own]]
             prefixes = _merged(prefixes, old, prefix_file)
             prefixes[touched + shift] = common
 
     before = np.empty(len(symbols), np.int64)  # place of the suffix that is one symbol longer
-    before[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
-    repeated = prefixes >= length
+    before[order & place] = np.arange(len(symbols))
+    repeated = prefixes >= length // width
     repeated[:-1] |= repeated[1:]
-    found = np.zeros(len(text), dtype=bool)
-    places, own = np.arange(n_strings), np.arange(n_strings)
+    found = np.zeros(sum(map(len, strings)), dtype=bool)
+    places, own = np.arange(n_rows), np.arange(n_rows)
     for done in range(1, int(sizes.max()) + 1):
         going = sizes[own] >= done
         places, own = before[places[going]], own[going]
-        found[ends[own] - done + 1] = repeated[places]
-    return [np.flatnonzero(found[e - n + 1 : e + 1]) for e, n in zip(ends.tolist(), sizes.tolist())]
+        found[at[last[own] - done + 1]] = repeated[places]
+    ends = np.cumsum(np.fromiter(map(len, strings), np.int64, len(strings)))
+    return [np.flatnonzero(found[end - len(s) : end]) for end, s in zip(ends.tolist(), strings)]
 
 
 def may_repeat(strings: list[bytes], settled: np.ndarray, length: int) -> np.ndarray:
@@ -224,7 +278,7 @@ def _arrange(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
                     waiting += group
                     size += sum(len(r[2]) for r in group)
                 group = []
-                if size >= COLLECTION_BYTES:
+                if size >= COLLECTION_BYTES // 4:  # small collections stay in a core's cache
                     yield solved(waiting)
                     waiting, size = [], 0
             group.append(row)
