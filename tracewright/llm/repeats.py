@@ -39,7 +39,7 @@ from tracewright.llm.words import Texts, blocks, owners, span_hashes
 #: Bytes of a passage; at most 254, since common prefixes are kept in one byte.
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 64
-#: Symbols of the fragments that a task arranges at once, about. Fragments of one anchor that have more are cut again.
+#: Bytes of the fragments that a task arranges at once, at most, about. Fragments of one anchor that have more are cut again; those of several anchors are arranged from a quarter of it on.
 COLLECTION_BYTES = 1 << 19
 
 _FRAGMENTS = "anchor long, doc_id long, version long, start int, size int, twice boolean"
