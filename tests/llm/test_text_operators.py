@@ -7,6 +7,7 @@ import random
 import tempfile
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from tracewright.llm import decontamination, jaccard_join, katz, line_dedup, pac
 from tracewright.llm.frames import id_value
 from tracewright.llm.tokens import Encoder, load_definition
 from tracewright.llm.words import blocks
+from tracewright.sources.tables import work_dir
 
 
 def tokenizer(name: str) -> str:
@@ -283,6 +285,25 @@ def test_scores(spark, docs, no_docs, rows, order):
     assert katz.score_documents(no_docs, F.lit(False)).count() == 0
 
 
+def test_scores_store_less_than_the_texts(spark):
+    """Hardly any run of these words, which are made up, stands there twice; stored as rows, they would take many times the room."""
+    numbers = np.random.default_rng(3).integers(100000, 109999, (500, 200))
+    texts = spark.createDataFrame([(i, " ".join(map(str, row))) for i, row in enumerate(numbers.tolist())], "doc_id long, text string")
+    size = lambda: sum(f.stat().st_size for f in Path(work_dir(spark).removeprefix("file:")).rglob("*") if f.is_file())
+    before = size()
+    assert katz.score_documents(texts, id_value() % 5 == 1).count() == 500
+    assert size() - before < 7 * numbers.size
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_in_many_parts(spark, docs, order):
+    """Frequent words have more followers than a task may take at once, so that these are divided."""
+    held_out = F.coalesce(id_value() % 3 == 0, F.lit(False))
+    whole, divided = (sorted(map(tuple, katz.score_documents(docs, held_out, order, size).collect()), key=lambda r: (repr(r[0]), r[2], r[3], round(r[5], 6))) for size in (katz.SLICE_TOKENS, 20))
+    for a, b in zip(whole, divided, strict=True):
+        assert a[:5] == b[:5] and a[5:] == pytest.approx(b[5:], rel=1e-9)
+
+
 def test_captures_are_judged_as_of_their_time(spark):
     entries = [("spam", "bad.example", "2024-01-10", True), ("spam", "bad.example", "2024-02-10", False), ("spam", "bad.example", "2024-02-10", False), ("adult", "ok.example/x", "2024-01-01", True), ("deep", "ok.example/p/q/r", "2024-01-01", True), ("odd", None, "2024-01-01", True)]
     captures = [
