@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -295,6 +296,34 @@ def test_scores_store_less_than_the_texts(spark):
     assert size() - before < 7 * numbers.size
 
 
+def test_slices_are_about_equally_large(spark):
+    """A few words are far more frequent than the rest, as in any language; these are made up."""
+    frequency = 1 / np.arange(1, 5001)
+    numbers = np.random.default_rng(5).choice(5000, (400, 250), p=frequency / frequency.sum())
+    texts = spark.createDataFrame([(i, " ".join(map(str, row))) for i, row in enumerate(numbers.tolist())], "doc_id long, text string")
+    layout = katz.Layout.of(texts, 3, 4000)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(400)), "training": [True] * 400, "text": [" ".join(map(str, row)) for row in numbers.tolist()]})
+    sizes = sum(np.bincount(place, minlength=layout.parts * katz.SLICES) for *_, place, _ in layout.buffers(iter([batch])))
+    assert sizes.sum() == numbers.size + 400 and sizes.max() < 2 * 4000
+
+
+def test_scoring_tasks_end_without_their_arrays(monkeypatch):
+    """Workers stay after a task. What it still holds when it gives memory back would stand beside the next one's."""
+    numbers = np.random.default_rng(4).integers(100000, 999999, (500, 200))  # made-up words
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(500)), "training": [True] * 500, "text": [" ".join(map(str, row)) for row in numbers.tolist()]})
+    layout = katz.Layout(token_counts.LengthTable(np.zeros(0, np.uint64), np.zeros(0, np.int64)), np.ones(3, np.int64), 4, 3, np.zeros(3, np.int64))
+    held = []
+    monkeypatch.setattr(katz, "give_back_memory", lambda: held.append(tracemalloc.get_traced_memory()[0]))
+    list(layout.counted(iter([batch])))  # tables that are made once
+    tracemalloc.start()
+    try:
+        for _ in layout.counted(iter([batch])):
+            pass
+    finally:
+        tracemalloc.stop()
+    assert held[-1] < numbers.size  # a single column has eight bytes a token
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_scores_in_many_parts(spark, docs, order):
     """Frequent words have more followers than a task may take at once, so that these are divided."""

@@ -18,9 +18,11 @@ words, and the pairs of words so frequent that their tokens are divided further.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from functools import partial, wraps
+from heapq import heapreplace
+from itertools import chain, count, groupby, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +66,17 @@ def discounts(count_of_counts: dict[int, int], largest: int = LARGEST_DISCOUNTED
     return {r: float(f) for r, f in factors.items()} if factors and min(factors.values()) > 0 else {r: 1 - 0.5 / r for r in range(1, largest + 1)}
 
 
+def _gives_back_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Let a task return its memory to the system at its end, when none of its arrays is in use any more."""
+
+    @wraps(task)
+    def run(*args) -> Iterator:
+        yield from task(*args)
+        give_back_memory()
+
+    return run
+
+
 def _packed(*columns: np.ndarray) -> bytes:
     """Equally long columns, of one row at least, compressed byte by byte: first bytes of all values, second bytes, and so on."""
     found = [np.int64(len(columns[0])).tobytes()]
@@ -108,9 +121,10 @@ def _cuts(sorted_values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(sorted_values[1:] != sorted_values[:-1]) + 1, [len(sorted_values)]])
 
 
+@_gives_back_memory
 def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words that a task meets most often, and all its tokens under ``BEGIN``."""
-    words, counts, waiting, tokens = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+    """The words that a task meets most often, all its tokens under ``BEGIN``, and its texts under ``END``."""
+    words, counts, waiting, tokens, ends = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0, 0
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
         new, n = np.unique(np.concatenate(waiting), return_counts=True)
@@ -124,37 +138,52 @@ def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for texts in blocks(batch.column("text")):
             waiting.append(find_words(texts).hashes)
             tokens += len(waiting[-1]) + len(texts)
+            ends += len(texts)
             if sum(map(len, waiting)) >= BUFFER_TOKENS:
                 (words, counts), waiting = merged(), []
     if waiting:
         words, counts = merged()
-    yield pa.RecordBatch.from_arrays([pa.array(np.append(words, BEGIN).view(np.int64)), pa.array(np.append(counts, tokens))], names=["word", "n"])
-    give_back_memory()
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(words, [BEGIN, END]).view(np.int64)), pa.array(np.append(counts, [tokens, ends]))], names=["word", "n"])
 
 
 @dataclass
 class Layout:
-    """How tokens are written and dealt out: word codes, the number of parts, and over how many places a word's followers are spread."""
+    """How tokens are written and dealt out: word codes, into how many shares a word's followers are divided, and the number of parts.
+
+    A place is one slice of one part. Shares of words with a code are given places
+    by their size, so that all slices are about equally large; followers of other
+    words go by hash.
+    """
 
     codes: LengthTable
     shares: np.ndarray
     parts: int
     order: int
+    followers: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.first = np.cumsum(self.shares) - self.shares
+        self.places = np.zeros(self.shares.sum(), np.int32)
+        sizes = np.repeat(self.followers / self.shares, self.shares)
+        filled = [(0.0, place) for place in range(self.parts * SLICES)]
+        for share in np.argsort(-sizes, kind="stable").tolist():  # the largest first, each to the emptiest place
+            size, place = filled[0]
+            self.places[share] = place
+            heapreplace(filled, (size + float(sizes[share]) + 1e-3, place))
 
     @classmethod
     def of(cls, texts: DataFrame, order: int, slice_tokens: int) -> Layout:
         found = texts.select("text").mapInArrow(_frequent_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
         top = found.orderBy(F.desc("n"), "word").limit(CODED_WORDS).toArrow()
         words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-        tokens = int(n[words == BEGIN].sum())
-        n, words = n[words != BEGIN], words[words != BEGIN]
-        shares = np.ones(len(words) + 3, np.int64)
-        shares[3:] += n // (2 * slice_tokens)
-        shares[BEGIN] += tokens // (2 * slice_tokens)  # texts may be short
-        return cls(LengthTable(words, np.arange(len(words)) + 3), shares, tokens // (slice_tokens * SLICES) + 1, order)
+        tokens, texts = (int(n[words == kind].sum()) for kind in (BEGIN, END))
+        n, words = n[words > BEGIN], words[words > BEGIN]
+        followers = np.concatenate([[0, texts, 0], n])
+        shares = np.where(followers > slice_tokens, 4 * followers // slice_tokens, 1)  # small ones, as they differ in size
+        return cls(LengthTable(words, np.arange(len(words)) + 3), shares, tokens // (slice_tokens * SLICES) + 1, order, followers)
 
     def spread(self, word: np.ndarray) -> np.ndarray:
-        """Over how many places the tokens after each ``word`` are divided."""
+        """Into how many shares the tokens after each ``word`` are divided."""
         return self.shares[np.where(word < len(self.shares), word, NOTHING).astype(np.int64)]
 
     def buffers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -174,37 +203,43 @@ class Layout:
                 waiting.append((batch.column("doc_id").to_numpy()[rows], batch.column("training").to_numpy(zero_copy_only=False)[rows], length, ids))
                 held += len(ids)
                 if held >= BUFFER_TOKENS:
-                    yield self._tokens(*map(np.concatenate, zip(*waiting)))
-                    waiting, held = [], 0
+                    yield self._tokens(waiting)
+                    held = 0
         if waiting:
-            yield self._tokens(*map(np.concatenate, zip(*waiting)))
-        give_back_memory()
+            yield self._tokens(waiting)
 
-    def _tokens(self, doc_id: np.ndarray, training: np.ndarray, length: np.ndarray, ids: np.ndarray) -> tuple:
+    def _tokens(self, waiting: list[tuple]) -> tuple:
+        doc_id, training, length, ids = map(np.concatenate, zip(*waiting))
+        waiting.clear()
         first = np.repeat(np.cumsum(length) - length, length)
         at = np.flatnonzero(np.arange(len(ids)) != first)
         first = first[at]
         before = [np.where(at - k >= first, ids[np.maximum(at - k, 0)], NOTHING) for k in range(1, max(self.order, 3))]
-        shares = self.spread(before[0])
-        place = mix(before[0] + STEP)
-        many = shares > 1
-        place[many] = mix(place[many] + mix(before[1][many] + STEP) % shares[many].astype(np.uint64))
-        place = (place % np.uint64(self.parts * SLICES)).astype(np.int64)
         doc = np.repeat(np.arange(len(length)), length - 1)
+        place = (mix(before[0] + STEP) % np.uint64(self.parts * SLICES)).astype(np.int64)
+        coded = np.flatnonzero(before[0] < len(self.shares))
+        word = before[0][coded].astype(np.int64)
+        share, many = self.first[word], np.flatnonzero(self.shares[word] > 1)
+        earlier = np.where(word[many] == BEGIN, doc[coded[many]].astype(np.uint64), before[1][coded[many]])  # first words have no longer context to share
+        share[many] += (mix(earlier + STEP) % self.shares[word[many]].astype(np.uint64)).astype(np.int64)
+        place[coded] = self.places[share]
         return doc_id, training, length - 1, doc, ids[at], place, before[: self.order - 1]
 
+    @_gives_back_memory
     def counted(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How often each part has each word in training, and each pair whose first word is spread over several."""
         coded = np.zeros(len(self.shares), np.int64)
-        for _, training, _, doc, word, place, before in self.buffers(batches):
-            training, part = training[doc], place // SLICES
-            short = word < _HASHED
-            coded += np.bincount(word[short & training].astype(np.int64), minlength=len(coded))
-            many = self.spread(before[0]) > 1
-            for kind, keys, chosen in (("words", word, ~short), ("pairs", _run_keys(before[:1], word)[0][1], many)):
-                yield from self._by_bucket(kind, part[chosen], keys[chosen], training[chosen])
+        yield from chain.from_iterable(starmap(partial(self._counts, coded), self.buffers(batches)))  # keeps no buffer while the next is made
         yield from self._by_bucket("coded", np.full(len(coded), -1), np.arange(len(coded), dtype=np.uint64), coded)
 
+    def _counts(self, coded: np.ndarray, _: np.ndarray, training: np.ndarray, __: np.ndarray, doc: np.ndarray, word: np.ndarray, place: np.ndarray, before: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        training, part = training[doc], place // SLICES
+        short = word < _HASHED
+        coded += np.bincount(word[short & training].astype(np.int64), minlength=len(coded))
+        many = self.spread(before[0]) > 1
+        yield from self._by_bucket("words", part[~short], word[~short], training[~short])
+        yield from self._by_bucket("pairs", part[many], next(_run_keys(before, word))[1][many], training[many])
+
     def _by_bucket(self, kind: str, part: np.ndarray, keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
         if not len(keys):
             return
@@ -217,20 +252,22 @@ class Layout:
         data = [_packed(part[a:b], keys[a:b], n[a:b]) for a, b in zip(cuts, cuts[1:])]
         yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), pa.array([kind] * len(data)), pa.array(data, pa.binary())], names=["bucket", "kind", "data"])
 
+    @_gives_back_memory
     def dealt(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All tokens by part, with the slices of each one after another, and the documents that they belong to."""
-        block = TaskContext.get().partitionId() << 32
-        for doc_id, training, length, doc, word, place, before in self.buffers(batches):
-            order = _ordered(place, before[0])
-            place, columns = place[order], [(2 * doc + training[doc]).astype(np.uint32)[order], word[order], *(b[order] for b in before)]
-            cuts = _cuts(place // SLICES)
-            rows = [(int(mix(np.array([block], np.uint64))[0] % np.uint64(self.parts)), "documents", block, [], _packed(doc_id, length, training))]
-            for a, b in zip(cuts, cuts[1:]):
-                part = int(place[a]) // SLICES
-                starts = np.searchsorted(place[a:b], part * SLICES + np.arange(SLICES + 1))
-                rows.append((part, "tokens", block, starts.tolist(), _packed(*(c[a:b] for c in columns))))
-            yield _batch(rows)
-            block += 1
+        yield from map(self._block, count(TaskContext.get().partitionId() << 32), self.buffers(batches))  # keeps no buffer while the next is made
+
+    def _block(self, block: int, tokens: tuple) -> pa.RecordBatch:
+        doc_id, training, length, doc, word, place, before = tokens
+        order = _ordered(place, before[0])
+        place, columns = place[order], [(2 * doc + training[doc]).astype(np.uint32)[order], word[order], *(b[order] for b in before)]
+        cuts = _cuts(place // SLICES)
+        rows = [(int(mix(np.array([block], np.uint64))[0] % np.uint64(self.parts)), "documents", block, [], _packed(doc_id, length, training))]
+        for a, b in zip(cuts, cuts[1:]):
+            part = int(place[a]) // SLICES
+            starts = np.searchsorted(place[a:b], part * SLICES + np.arange(SLICES + 1))
+            rows.append((part, "tokens", block, starts.tolist(), _packed(*(c[a:b] for c in columns))))
+        return _batch(rows)
 
 
 def _ordered(place: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -245,13 +282,12 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), types.values())], names=list(types))
 
 
-def _run_keys(before: list[np.ndarray], word: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def _run_keys(before: list[np.ndarray], word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of each token's context and of its run, for one preceding word, two, and so on."""
-    context, found = np.zeros(len(word), np.uint64), []
+    context = np.zeros(len(word), np.uint64)
     for previous in before:
         context = mix(context * STEP + previous + np.uint64(1))
-        found.append((context, mix(context * STEP + word + np.uint64(1))))
-    return found
+        yield context, mix(context * STEP + word + np.uint64(1))
 
 
 def _low_counts(counts: np.ndarray) -> np.ndarray:
@@ -292,11 +328,14 @@ class Part:
 
     def slices(self) -> Iterator[tuple]:
         """Blocks with the number of tokens of each; then text, training flag, word and preceding words of each token."""
-        for i in range(SLICES):
-            pieces = [(r.block, _unpacked(bytes(r.data), self.types, r.starts[i], r.starts[i + 1])) for r in self.tokens if r.starts[i] < r.starts[i + 1]]
-            if pieces:
-                doc, word, *before = (np.concatenate(c) for c in zip(*(columns for _, columns in pieces)))
-                yield [(block, len(columns[0])) for block, columns in pieces], doc >> 1, (doc & 1).astype(bool), word, before
+        yield from filter(None, map(self._slice, range(SLICES)))  # keeps no slice while the next is read
+
+    def _slice(self, i: int) -> tuple | None:
+        own = [r for r in self.tokens if r.starts[i] < r.starts[i + 1]]
+        if not own:
+            return None
+        doc, word, *before = (np.concatenate(c) for c in zip(*(_unpacked(bytes(r.data), self.types, r.starts[i], r.starts[i + 1]) for r in own)))
+        return [(r.block, r.starts[i + 1] - r.starts[i]) for r in own], doc >> 1, (doc & 1).astype(bool), word, before
 
     def count(self, kind: str, keys: np.ndarray) -> np.ndarray:
         known, n = self.told[kind]
@@ -306,7 +345,6 @@ class Part:
 def _parts(rows: Iterator, order: int) -> Iterator[Part]:
     for _, own in groupby(sorted(rows, key=lambda r: r.part), key=lambda r: r.part):
         yield Part(list(own), order)
-    give_back_memory()
 
 
 @dataclass
@@ -336,7 +374,7 @@ class KatzModel:
         for _, _, training, word, before in part.slices():
             chosen = training & (self.layout.spread(before[0]) > 1)
             word, context = word[chosen], before[0][chosen]
-            keys = _run_keys([context], word)[0][1]
+            keys = next(_run_keys([context], word))[1]
             group, one = _groups(keys)
             own, total = np.bincount(group), part.count("pairs", keys[one])
             sums = np.stack([own, own / total * self.discounted(1, total), own / total * self.single(part, word[one])[1]])
@@ -348,7 +386,9 @@ class KatzModel:
         count, p = self.single(part, word)
         least = np.full(len(word), self.unknown)
         many = self.layout.spread(before[0]) > 1
-        for size, (context, run) in enumerate(_run_keys(before, word), 1):
+
+        def after(size: int, context: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Probabilities after one more word, and what each context leaves for unseen words."""
             (group, one), (owner, member) = _groups(run), _groups(context)
             n = np.bincount(group, training).astype(np.int64)
             divided = many[one] & (size == 1)
@@ -363,32 +403,33 @@ class KatzModel:
             free = 1 - taken / seen
             weight = np.where(known, free / np.maximum(1 - covered, least[member]), 1.0)
             longer = before[size - 1] != NOTHING
-            p = np.where(longer, np.where(n > 0, kept / seen[of], 0)[group] + (n == 0)[group] * weight[owner] * p, p)
-            least = free[owner]
+            return np.where(longer, np.where(n > 0, kept / seen[of], 0)[group] + (n == 0)[group] * weight[owner] * p, p), free[owner]
+
+        for size, keys in enumerate(_run_keys(before, word), 1):
+            p, least = after(size, *keys)
         return count, p
 
     def scores(self, part: Part) -> Iterator[tuple[int, str, bytes]]:
         """Sums of this part's tokens for each text of each block."""
-        sums: dict[int, np.ndarray] = {}
-        for pieces, doc, training, word, before in part.slices():
-            count, p = self.probabilities(part, training, word, before)
-            values = np.log10(p), np.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))), count > 0, np.ones(len(p))
-            at = 0
-            for block, length in pieces:
-                own = slice(at, at + length)
-                found = np.stack([np.bincount(doc[own], v[own]) for v in values])
-                old = sums.get(block, found[:, :0])
-                if old.shape[1] > found.shape[1]:
-                    old, found = found, old
-                found[:, : old.shape[1]] += old
-                sums[block] = found
-                at += length
-        for block, found in sums.items():
-            rows = np.flatnonzero(found[3])
-            yield block, "sums", _packed(rows.astype(np.uint32), found[0][rows], found[1][rows], found[2][rows].astype(np.uint32))
+        texts = {r.block: np.flatnonzero(np.bincount(_unpacked(bytes(r.data), "u4")[0] >> 1)) for r in part.tokens}
+        sums = {block: np.zeros((3, len(own))) for block, own in texts.items()}  # only of texts with tokens here: a part has few of a large corpus
+        for pieces, doc, values in starmap(partial(self._token_scores, part), part.slices()):
+            ends = np.cumsum([length for _, length in pieces])
+            for (block, length), end in zip(pieces, ends):
+                own = slice(end - length, end)
+                at = np.searchsorted(texts[block], doc[own])
+                for total, value in zip(sums[block], values):
+                    total += np.bincount(at, value[own], len(total))
+            del doc, values  # the next slice needs the room
+        for block, (score, base, known) in sums.items():
+            yield block, "sums", _packed(texts[block].astype(np.uint32), score, base, known.astype(np.uint32))
         for r in part.documents:
             yield r.block, "documents", bytes(r.data)
 
+    def _token_scores(self, part: Part, pieces: list, doc: np.ndarray, training: np.ndarray, word: np.ndarray, before: list[np.ndarray]) -> tuple:
+        count, p = self.probabilities(part, training, word, before)
+        return pieces, doc, (np.log10(p), np.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))), count > 0)
+
 
 def _scored_documents(table: pa.Table) -> pa.Table:
     """Add up what the parts found for the texts of one block."""
@@ -435,6 +476,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, slice
     dealt = texts.mapInArrow(lambda batches: shared.value.dealt(batches), _PARTS).unionByName(totals.where("part >= 0").select("part", "kind", "block", "starts", "data"))
     parts = dealt.repartitionById(layout.parts, "part").rdd  # all passes below read this one shuffle
 
+    @_gives_back_memory
     def low_counts(rows: Iterator) -> Iterator[np.ndarray]:
         found = np.zeros((order, LARGEST_DISCOUNTED + 2), np.int64)
         for part in _parts(rows, order):
@@ -456,9 +498,9 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, slice
     model.unknown = (1 + changed) / (tokens + 1)  # what the discounts and the extra token leave
     if layout.shares.max() > 1:
         first = spark.sparkContext.broadcast(model)
-        model.sums = parts.mapPartitions(lambda rows: (s for part in _parts(rows, order) for s in first.value.divided_sums(part))).reduceByKey(np.add).collectAsMap()  # a few of the most frequent words
+        model.sums = parts.mapPartitions(_gives_back_memory(lambda rows: (s for part in _parts(rows, order) for s in first.value.divided_sums(part)))).reduceByKey(np.add).collectAsMap()  # a few of the most frequent words
     final = spark.sparkContext.broadcast(model)
-    scored = parts.mapPartitions(lambda rows: (s for part in _parts(rows, order) for s in final.value.scores(part)))
+    scored = parts.mapPartitions(_gives_back_memory(lambda rows: (s for part in _parts(rows, order) for s in final.value.scores(part))))
     scores = spark.createDataFrame(scored, "block long, kind string, data binary", verifySchema=False).groupBy("block").applyInArrow(_scored_documents, _SCORES)
     return scores.select(id_value().alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
